@@ -89,18 +89,20 @@ def last_task_key(order: str = "tarea_orden", task: str = "tarea_id") -> Column:
 def case_mart(mart: DataFrame, box: Box = POINT_BOX) -> DataFrame:
     """One row per non-NULL case id, in a single aggregate over the task mart.
 
-    Totals, last-task attributes (max_by over the ranking key) and the latest
-    valid point (max_by with the key NULL where the row has no point) are all
-    partial aggregates, so the skewed case is combined map-side.
+    Totals, last-task attributes (max of (ranking key, attributes)) and the
+    latest valid point (the same over rows with a point) are all partial
+    aggregates, so the skewed case is combined map-side.
     """
     counted = F.col("contar_dias_habiles") == "SI"
     key = last_task_key()
     point = valid_point(box)
+    # Rows tied on the ranking key are settled by the attribute values themselves,
+    # so the result does not depend on partitioning or task order.
     attrs = F.struct(*[F.col(c) for c in LAST_TASK_ATTRIBUTES])
     agg = (mart.where(F.col("tramite_id").isNotNull())
            .withColumn("__point", point)
            .groupBy("tramite_id").agg(
-               F.max_by(attrs, key).alias("__last"),
+               F.max(F.struct(key.alias("k"), attrs.alias("v"))).alias("__last"),
                F.min("fecha_inicio_tramite").alias("fecha_inicio_tramite"),
                F.max("fecha_fin_tramite").alias("fecha_fin_tramite"),
                F.max("fecha_decide").alias("fecha_decide"),
@@ -109,12 +111,13 @@ def case_mart(mart: DataFrame, box: Box = POINT_BOX) -> DataFrame:
                F.sum(F.when(counted, F.col("horas_habiles"))).alias("horas_habiles_sgc"),
                F.sum(F.when(counted, F.col("dias_habiles"))).alias("dias_habiles_sgc"),
                F.sum("horas_habiles").alias("horas_habiles_todas"),
-               F.max_by(F.col("__point"), F.when(F.col("__point").isNotNull(), key)).alias("__pt"),
+               F.max(F.when(F.col("__point").isNotNull(),
+                            F.struct(key.alias("k"), F.col("__point").alias("v")))).alias("__pt"),
            ))
     return agg.select(
-        "tramite_id", *[F.col(f"__last.{c}").alias(c) for c in LAST_TASK_ATTRIBUTES],
+        "tramite_id", *[F.col(f"__last.v.{c}").alias(c) for c in LAST_TASK_ATTRIBUTES],
         "fecha_inicio_tramite", "fecha_fin_tramite", "fecha_decide", "n_tareas", "n_tareas_sgc",
         "horas_habiles_sgc", "dias_habiles_sgc", "horas_habiles_todas",
-        F.col("__pt.lat").alias("latitud"), F.col("__pt.lon").alias("longitud"),
-        F.col("__pt.origin").alias("origen_coordenada"),
+        F.col("__pt.v.lat").alias("latitud"), F.col("__pt.v.lon").alias("longitud"),
+        F.col("__pt.v.origin").alias("origen_coordenada"),
     )
