@@ -80,7 +80,12 @@ def fold(c: Column) -> Column:
 
 def unit_key(c: Column) -> Column:
     """``fold`` with '-' and every other run outside a-z0-9 turned into one space."""
-    return F.trim(F.regexp_replace(fold(c), "[^a-z0-9]+", " "))
+    return key_of_fold(fold(c))
+
+
+def key_of_fold(folded: Column) -> Column:
+    """unit_key from an already folded text."""
+    return F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " "))
 
 
 def tidy_unit(c: Column) -> Column:
@@ -99,6 +104,12 @@ def anchor_key(c: Column) -> Column:
     return F.translate(F.upper(F.trim(F.coalesce(c, F.lit("")))), "ÁÉÍÓÚÜÑ", "AEIOUUN")
 
 
+# Markers: _SEP follows every separator so initcap starts a word there; _KEEP shields
+# a small word from initcap. Both are control characters removed at the end.
+_SEP = "\u0002"
+_KEEP = "\u0001"
+
+
 def title_case(c: Column, small_words: tuple[str, ...] = SMALL_WORDS) -> Column:
     """Spanish title case.
 
@@ -106,24 +117,20 @@ def title_case(c: Column, small_words: tuple[str, ...] = SMALL_WORDS) -> Column:
     Each word is lower-cased with its first character upper-cased, except the
     small words, which stay lower-case unless they are the first word.
     NULL or blank gives NULL.
+
+    Built from initcap, which lower-cases and starts words only after a plain
+    space: small words that follow an earlier word are shielded by a marker,
+    a marker and a space are put after every other separator, initcap runs,
+    and the markers are removed. Every step is a compiled JVM expression.
     """
     s = clean_text(c)
-    tokens = F.split(s, _U + r"(?<=[\s/-])|(?=[\s/-])")
-
-    def is_word(t: Column) -> Column:
-        return t.rlike(_U + r"^[^\s/-]")
-
-    first_word = F.array_position(F.transform(tokens, is_word), True)
-    small = F.array(*[F.lit(w) for w in small_words])
-
-    def fix(t: Column, i: Column) -> Column:
-        low = F.lower(t)
-        cap = F.concat(F.upper(F.substring(low, 1, 1)), F.substring(low, 2, 1 << 30))
-        return (F.when(~is_word(t), t)
-                .when(((i + 1) > first_word) & F.array_contains(small, low), low)
-                .otherwise(cap))
-
-    return F.when(s.isNotNull(), F.array_join(F.transform(tokens, fix), ""))
+    words = "|".join(small_words)
+    low = F.lower(s)
+    shielded = F.regexp_replace(low, _U + r"(?<=[^\s/-])([\s/-]+)(" + words + r")(?=[\s/-]|$)",
+                                "$1" + _KEEP + "$2")
+    marked = F.regexp_replace(shielded, _U + r"([/\-]|[^\S ])", "$1" + _SEP + " ")
+    titled = F.translate(F.replace(F.initcap(marked), F.lit(_SEP + " "), F.lit("")), _KEEP, "")
+    return F.when(s.isNotNull(), titled)
 
 
 def safe_round(c: Column, digits: int) -> Column:

@@ -9,12 +9,13 @@ expressions built from the rule rows, in rule_id order.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseclock.config import NO_GROUP
-from caseclock.functions.text import fold, tidy_unit, unit_key
+from caseclock.functions.text import fold, key_of_fold, tidy_unit, unit_key
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +32,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def _exact_rules(rules: DataFrame, kind: str, key: Column, name: str) -> DataFrame:
-    """One row per folded key of a rule kind; the lowest rule_id wins."""
-    picked = (rules.where(F.col("rule_kind") == kind)
-              .select(key.alias(f"{name}_key"), F.struct("rule_id", "group_name").alias("r"))
-              .groupBy(f"{name}_key").agg(F.min("r").alias("r"))
-              .select(f"{name}_key", F.col("r.group_name").alias(name)))
-    return bounded_broadcast(picked)
-
-
-def _substring_rules(rules: DataFrame, kind: str) -> list[tuple[list[str], str]]:
-    """Substring rules as (parts, group), rule_id order; each part folded like the text it tests."""
-    rows = (rules.where(F.col("rule_kind") == kind)
-            .select("rule_id", "match_text", "group_name").orderBy("rule_id")
-            .limit(MAX_SUBSTRING_RULES + 1).collect())
-    if len(rows) > MAX_SUBSTRING_RULES:
-        raise ValueError(f"more than {MAX_SUBSTRING_RULES} {kind} rules")
-    return [(r["match_text"].split("|"), r["group_name"]) for r in rows]
-
-
 def _contains_all(text: Column, parts: list[str], normaliser) -> Column:
     """True when every normalised part occurs in ``text``."""
     cond = F.lit(True)
@@ -65,65 +47,119 @@ def _first_substring_group(text: Column, rules: list[tuple[list[str], str]], nor
     return out
 
 
-def signer_lookup(roster: DataFrame) -> DataFrame:
+@dataclass
+class RuleSet:
+    """Rule and roster tables prepared once: exact-match lookups and substring rules.
+
+    The size checks (one count per table) decide whether lookups are
+    broadcast; the substring rules, being evaluated as expressions, are read
+    in rule_id order and capped.
+    """
+
+    override: DataFrame
+    fallback: DataFrame
+    alias: DataFrame
+    signers: DataFrame | None
+    unit_contains: list[tuple[list[str], str]]
+    task_contains: list[tuple[list[str], str]]
+
+
+def _exact(rules: DataFrame, kind: str, key: Column, name: str, small: bool) -> DataFrame:
+    """One row per folded key of a rule kind; the lowest rule_id wins."""
+    picked = (rules.where(F.col("rule_kind") == kind)
+              .select(key.alias(f"{name}_key"), F.struct("rule_id", "group_name").alias("r"))
+              .groupBy(f"{name}_key").agg(F.min("r").alias("r"))
+              .select(f"{name}_key", F.col("r.group_name").alias(name)))
+    return F.broadcast(picked) if small else picked
+
+
+def signer_lookup(roster: DataFrame, small: bool = True) -> DataFrame:
     """Folded upper-case signer name -> group of the lowest roster_id."""
     picked = (roster.select(F.upper(fold(F.col("signer_name"))).alias("signer_key"),
                             F.struct("roster_id", "group_name").alias("r"))
               .groupBy("signer_key").agg(F.min("r").alias("r"))
               .select("signer_key", F.col("r.group_name").alias("g_signer")))
-    return bounded_broadcast(picked)
+    return F.broadcast(picked) if small else picked
 
 
-def classify(df: DataFrame, rules: DataFrame, roster: DataFrame | None, task: str = "TAREA",
-             unit: str = "ESTADOSGC", signer: str = "FUNCIONARIO", out: str = "grupo_sgc") -> DataFrame:
+def prepare_rules(rules: DataFrame, roster: DataFrame | None) -> RuleSet:
+    small = rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
+    rows = (rules.where(F.col("rule_kind").isin("unit_contains", "task_contains"))
+            .select("rule_id", "rule_kind", "match_text", "group_name").orderBy("rule_id")
+            .limit(MAX_SUBSTRING_RULES + 1).collect())
+    if len(rows) > MAX_SUBSTRING_RULES:
+        raise ValueError(f"more than {MAX_SUBSTRING_RULES} substring rules")
+    subs = {k: [(r["match_text"].split("|"), r["group_name"]) for r in rows if r["rule_kind"] == k]
+            for k in ("unit_contains", "task_contains")}
+    signers = None
+    if roster is not None:
+        signers = signer_lookup(roster, roster.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES)
+    return RuleSet(
+        override=_exact(rules, "override", fold(F.col("match_text")), "g_override", small),
+        fallback=_exact(rules, "fallback", fold(F.col("match_text")), "g_fallback", small),
+        alias=_exact(rules, "alias", unit_key(F.col("match_text")), "g_alias", small),
+        signers=signers, unit_contains=subs["unit_contains"], task_contains=subs["task_contains"])
+
+
+def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str = "TAREA",
+             unit: str = "ESTADOSGC", signer: str = "FUNCIONARIO", out: str = "grupo_sgc",
+             folded_task: str | None = None) -> DataFrame:
     """Add the work group of every row, first rule found.
 
     Order: override on the folded task; for the signing task, the roster group
-    of the signer (skipped when ``roster`` is None); the unit group from the
-    native unit; fallback on the folded task; task substring rules; else
-    'Sin grupo'. The unit group is none for an empty unit fold, else the first
-    unit substring rule whose parts all occur in the unit key, else an alias
-    equal to the unit key, else the unit text tidied.
+    of the signer (when ``with_signers``); the unit group from the native unit;
+    fallback on the folded task; task substring rules; else 'Sin grupo'. The
+    unit group is none for an empty unit fold, else the first unit substring
+    rule whose parts all occur in the unit key, else an alias equal to the unit
+    key, else the unit text tidied.
+
+    The rules are evaluated once per distinct (task, unit[, signer]) value,
+    a table far smaller than the rows, and joined back on those values (NULL
+    equal to NULL); adaptive execution broadcasts it when it is measured small
+    and splits skewed keys otherwise. ``folded_task`` also returns the folded
+    task name under that column.
     """
-    t = fold(F.col(task))
-    tmp = df.withColumns({"__t": t, "__uk": unit_key(F.col(unit)),
-                          "__ufold": fold(F.col(unit))})
-    tmp = tmp.join(_exact_rules(rules, "override", fold(F.col("match_text")), "g_override"),
-                   F.col("__t") == F.col("g_override_key"), "left")
-    if roster is not None:
-        skey = F.when(F.col("__t") == SIGNING_TASK, F.upper(fold(F.col(signer))))
+    use_signer = with_signers and rules.signers is not None
+    keys = [task, unit] + ([signer] if use_signer else [])
+    combos = df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
+    t_col, u_col = F.col("__k0"), F.col("__k1")
+    tmp = combos.withColumns({"__t": fold(t_col), "__ufold": fold(u_col)})
+    tmp = tmp.withColumn("__uk", key_of_fold(F.col("__ufold")))
+    tmp = tmp.join(rules.override, F.col("__t") == F.col("g_override_key"), "left")
+    if use_signer:
+        skey = F.when(F.col("__t") == SIGNING_TASK, F.upper(fold(F.col("__k2"))))
         tmp = (tmp.withColumn("__skey", skey)
-               .join(signer_lookup(roster), F.col("__skey") == F.col("signer_key"), "left")
+               .join(rules.signers, F.col("__skey") == F.col("signer_key"), "left")
                .drop("__skey", "signer_key"))
     else:
         tmp = tmp.withColumn("g_signer", F.lit(None).cast("string"))
-    tmp = tmp.join(_exact_rules(rules, "alias", unit_key(F.col("match_text")), "g_alias"),
-                   F.col("__uk") == F.col("g_alias_key"), "left")
-    tmp = tmp.join(_exact_rules(rules, "fallback", fold(F.col("match_text")), "g_fallback"),
-                   F.col("__t") == F.col("g_fallback_key"), "left")
-    unit_rules = _substring_rules(rules, "unit_contains")
-    task_rules = _substring_rules(rules, "task_contains")
+    tmp = tmp.join(rules.alias, F.col("__uk") == F.col("g_alias_key"), "left")
+    tmp = tmp.join(rules.fallback, F.col("__t") == F.col("g_fallback_key"), "left")
     unit_group = (F.when(F.col("__ufold") == "", F.lit(None).cast("string"))
-                  .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), unit_rules, unit_key),
-                                        F.col("g_alias"), tidy_unit(F.col(unit)))))
+                  .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains, unit_key),
+                                        F.col("g_alias"), tidy_unit(u_col))))
     group = F.coalesce(F.col("g_override"), F.col("g_signer"), unit_group, F.col("g_fallback"),
-                       _first_substring_group(F.col("__t"), task_rules, fold), F.lit(NO_GROUP))
-    return (tmp.withColumn(out, group)
-            .drop("__t", "__uk", "__ufold", "g_override_key", "g_override", "g_signer",
-                  "g_alias_key", "g_alias", "g_fallback_key", "g_fallback"))
+                       _first_substring_group(F.col("__t"), rules.task_contains, fold), F.lit(NO_GROUP))
+    extra = [F.col("__t").alias(folded_task)] if folded_task else []
+    lookup = tmp.select(*[F.col(f"__k{i}") for i in range(len(keys))], group.alias(out), *extra)
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(lookup[f"__k{i}"])
+        cond = c if cond is None else cond & c
+    return df.join(lookup, cond, "left").drop(*[f"__k{i}" for i in range(len(keys))])
 
 
-def group_map(raw: DataFrame, rules: DataFrame, roster: DataFrame) -> DataFrame:
+def group_map(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Deduplicated (case, order, folded task) -> group, first row in file order.
 
     Keeps only non-personal columns. The first row per key is the minimum of
     (source_file, source_row, group), a partial aggregate, so no group of rows
     is ever collected in one task.
     """
-    classified = classify(raw, rules, roster)
+    classified = classify(raw, rules, folded_task="__norm")
     keyed = classified.select(
         F.col("CODTRAMITE").alias("tramite_id"), F.col("ORDEN").alias("tarea_orden"),
-        fold(F.col("TAREA")).alias("tarea_norm"),
+        F.col("__norm").alias("tarea_norm"),
         F.struct("source_file", "source_row", "grupo_sgc").alias("r"))
     return (keyed.groupBy("tramite_id", "tarea_orden", "tarea_norm").agg(F.min("r").alias("r"))
             .select("tramite_id", "tarea_orden", "tarea_norm", F.col("r.grupo_sgc").alias("grupo_sgc")))
@@ -152,18 +188,19 @@ def store_group_map(gmap: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def attach_groups(tasks: DataFrame, gmap: DataFrame | None, rules: DataFrame) -> DataFrame:
+def attach_groups(tasks: DataFrame, gmap: DataFrame | None, rules: RuleSet) -> DataFrame:
     """Add grupo_lbl to task rows from the stored map, falling back to the rules without signers.
 
     The match is on (case, order, folded task name) with NULL equal to NULL;
     the map holds one row per key, so the row count cannot grow.
     """
-    fallback = classify(tasks, rules, None, task="tarea_nombre", unit="estado_sgc", out="__rule_group")
+    fallback = classify(tasks, rules, with_signers=False, task="tarea_nombre", unit="estado_sgc",
+                        out="__rule_group", folded_task="__norm")
     if gmap is None:
-        return fallback.withColumnRenamed("__rule_group", "grupo_lbl")
+        return fallback.withColumnRenamed("__rule_group", "grupo_lbl").drop("__norm")
     m = gmap.select(F.col("tramite_id").alias("__m_case"), F.col("tarea_orden").alias("__m_order"),
                     F.col("tarea_norm").alias("__m_norm"), F.col("grupo_sgc").alias("__m_group"))
-    keyed = fallback.withColumn("__norm", fold(F.col("tarea_nombre")))
+    keyed = fallback
     cond = (keyed["tramite_id"].eqNullSafe(m["__m_case"]) & keyed["tarea_orden"].eqNullSafe(m["__m_order"])
             & keyed["__norm"].eqNullSafe(m["__m_norm"]))
     joined = keyed.join(m, cond, "left")

@@ -5,158 +5,133 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseclock.config import NO_SIGNER, NO_UNIT
-from caseclock.functions.text import fold, title_case, unit_key
+from caseclock.config import NO_SIGNER
+from caseclock.functions.text import fold, unit_key
 from caseclock.operators import feeds, groups, kpis, labels
-from caseclock.plans import inputs
+from caseclock.plans.context import Pipeline
 from caseclock.session import fresh_folder
-from caseclock.tables import read_table
-
-
-def _rules(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "group_rules")
-
-
-def _roster(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "signer_roster")
-
-
-def _spellings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "label_spellings")
-
-
-def group_map_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return groups.group_map(inputs.raw_tasks(spark, folder), _rules(spark, folder), _roster(spark, folder))
 
 
 def build_group_map(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every raw task, store the deduplicated group map and read it back."""
-    return groups.store_group_map(group_map_rows(spark, folder), fresh_folder(spark, "group_map"))
+    return groups.store_group_map(Pipeline(spark, folder).group_map, fresh_folder(spark, "group_map"))
 
 
 def group_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return groups.group_coverage(group_map_rows(spark, folder))
-
-
-def grouped_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    """Task mart rows with grupo_lbl from the group map (rules without signers as fallback)."""
-    return groups.attach_groups(inputs.task_mart(spark, folder), group_map_rows(spark, folder),
-                                _rules(spark, folder))
+    return groups.group_coverage(Pipeline(spark, folder).group_map)
 
 
 def tasks_with_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Task rows with their work group; fails when the join changes the row count."""
-    mart = inputs.task_mart(spark, folder)
-    gmap = groups.store_group_map(group_map_rows(spark, folder), fresh_folder(spark, "group_map"))
-    out = groups.attach_groups(mart, gmap, _rules(spark, folder))
-    groups.check_row_counts(mart, out, "group map join")
+    p = Pipeline(spark, folder)
+    gmap = groups.store_group_map(p.group_map, fresh_folder(spark, "group_map"))
+    out = groups.attach_groups(p.task_mart, gmap, p.rules)
+    groups.check_row_counts(p.task_mart, out, "group map join")
     return out.select("tramite_id", "tarea_id", "tarea_orden", "tarea_nombre", "contar_dias_habiles", "grupo_lbl")
 
 
 def unit_group_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    raw = inputs.raw_tasks(spark, folder)
-    c = groups.classify(raw, _rules(spark, folder), _roster(spark, folder))
+    p = Pipeline(spark, folder)
+    c = groups.classify(p.raw, p.rules)
     return (c.groupBy(unit_key(F.col("ESTADOSGC")).alias("unidad_clave"), F.col("grupo_sgc").alias("grupo"))
             .agg(F.count(F.lit(1)).alias("filas")))
 
 
 def signing_load_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Signing tasks per roster group and year; no staff name or code leaves this job."""
-    raw = inputs.raw_tasks(spark, folder)
-    signing = raw.where((fold(F.col("TAREA")) == groups.SIGNING_TASK) & F.col("INICIATAREA").isNotNull())
-    keyed = signing.select("CODTRAMITE", "INICIATAREA",
-                           F.upper(fold(F.col("FUNCIONARIO"))).alias("__skey"))
-    matched = keyed.join(groups.signer_lookup(_roster(spark, folder)),
-                         F.col("__skey") == F.col("signer_key"), "left")
+    p = Pipeline(spark, folder)
+    signing = p.raw.where((fold(F.col("TAREA")) == groups.SIGNING_TASK) & F.col("INICIATAREA").isNotNull())
+    keyed = signing.select("CODTRAMITE", "INICIATAREA", F.upper(fold(F.col("FUNCIONARIO"))).alias("__skey"))
+    matched = keyed.join(p.rules.signers, F.col("__skey") == F.col("signer_key"), "left")
     return (matched.groupBy(F.coalesce(F.col("g_signer"), F.lit(NO_SIGNER)).alias("grupo"),
                             F.year("INICIATAREA").alias("anio"))
             .agg(F.count(F.lit(1)).alias("firmas"), F.count_distinct("CODTRAMITE").alias("casos")))
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.display_labels(inputs.staged_tasks(spark, folder))
+    return labels.display_labels(Pipeline(spark, folder).staged)
 
 
 def municipality_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.municipality_labels(inputs.raw_tasks(spark, folder), _spellings(spark, folder))
+    p = Pipeline(spark, folder)
+    return labels.municipality_labels(p.raw, p.spellings)
 
 
 def group_family_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.group_family_labels(inputs.raw_tasks(spark, folder))
+    return labels.group_family_labels(Pipeline(spark, folder).raw)
 
 
 def dominant_group_per_case(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.dominant_group(grouped_tasks(spark, folder))
+    return kpis.dominant_group(Pipeline(spark, folder, store=False).history)
 
 
 def modal_unit_per_case(spark: SparkSession, folder: str) -> DataFrame:
-    staged = inputs.staged_tasks(spark, folder)
-    unit_labels = staged.select("tramite_id", "tarea_orden", "tarea_id",
-                                F.coalesce(title_case(F.col("estado_sgc")), F.lit(NO_UNIT)).alias("sgc_lbl"))
-    return kpis.modal_unit(unit_labels, inputs.case_mart(spark, folder))
+    p = Pipeline(spark, folder, store=False)
+    return kpis.modal_unit(p.history, p.case_mart)
 
 
 def group_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.group_kpis(grouped_tasks(spark, folder), inputs.case_mart(spark, folder))
-
-
-def labelled_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Case mart with its clean municipality label."""
-    return labels.with_municipality_label(inputs.case_mart(spark, folder), "municipio", _spellings(spark, folder))
+    return Pipeline(spark, folder).group_kpis
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.headline_kpis(labelled_cases(spark, folder), inputs.task_mart(spark, folder),
-                              group_kpis(spark, folder))
+    p = Pipeline(spark, folder)
+    return kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
 
 
 def municipality_case_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.municipality_case_kpis(labelled_cases(spark, folder))
+    p = Pipeline(spark, folder, store=False)
+    return kpis.municipality_case_kpis(labels.with_municipality_label(p.case_mart, "municipio", p.spellings))
 
 
 def permit_class_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.permit_class_cycle_time(inputs.case_mart(spark, folder))
+    return kpis.permit_class_cycle_time(Pipeline(spark, folder, store=False).case_mart)
 
 
 def group_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.group_monthly_workload(grouped_tasks(spark, folder))
+    return kpis.group_monthly_workload(Pipeline(spark, folder, store=False).history)
 
 
 def open_task_aging(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.open_task_aging(grouped_tasks(spark, folder))
+    return kpis.open_task_aging(Pipeline(spark, folder, store=False).history)
 
 
 def task_name_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.task_name_hours(inputs.task_mart(spark, folder))
-
-
-def _history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Task mart rows with group and display labels, row for row."""
-    t = grouped_tasks(spark, folder)
-    return t.select(
-        "*",
-        title_case(F.col("tarea_nombre")).alias("nombre_lbl"),
-        F.coalesce(title_case(F.col("agrupacion_sgc")), F.lit(labels.NO_GROUPING)).alias("agr_lbl"),
-        title_case(F.col("proceso")).alias("proceso_lbl"),
-        title_case(F.col("estado_tarea")).alias("estado_lbl"))
+    return kpis.task_name_hours(Pipeline(spark, folder, store=False).task_mart)
 
 
 def task_history(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.task_history(_history_rows(spark, folder))
-
-
-def _case_labels(spark: SparkSession, folder: str) -> DataFrame:
-    cases = labelled_cases(spark, folder)
-    dom = dominant_group_per_case(spark, folder)
-    unit = modal_unit_per_case(spark, folder)
-    return feeds.case_label_columns(cases.join(dom, "tramite_id", "left").join(unit, "tramite_id", "left"))
+    return feeds.task_history(Pipeline(spark, folder, store=False).history)
 
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    cases = labelled_cases(spark, folder)
+    p = Pipeline(spark, folder, store=False)
+    cases = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
     return feeds.dictionary(cases, F.col("label"), F.col("tramite_id"))
 
 
 def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    lab = _case_labels(spark, folder)
+    lab = feeds.case_label_columns(Pipeline(spark, folder).labelled_cases)
     return feeds.case_feed_rows(lab, feeds.case_feed_dictionaries(lab))
+
+
+def _case_feed(p: Pipeline):
+    head = kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
+    return feeds.case_feed(feeds.case_label_columns(p.labelled_cases), p.group_kpis, head, p.history,
+                           F.current_timestamp())
+
+
+def case_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Case feed records, written as JSON Lines per section under ``path`` (a fresh folder if None)."""
+    out, _ = _case_feed(Pipeline(spark, folder))
+    feeds.write_feed(out, path or fresh_folder(spark, "case_feed"))
+    return out
+
+
+def task_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Task feed records sharing the group and grouping dictionaries with the case feed."""
+    p = Pipeline(spark, folder)
+    _, shared = _case_feed(p)
+    out = feeds.task_feed(p.history, shared)
+    feeds.write_feed(out, path or fresh_folder(spark, "task_feed"))
+    return out
