@@ -60,10 +60,13 @@ def safe_key(c) -> F.Column:
 def stage_tasks(raw: DataFrame) -> DataFrame:
     """Select and type the 28 staged task columns; one row per raw row, repeats kept."""
     cols = [F.col(src).alias(dst) for src, dst in TASK_RENAMES]
+    auto = F.col("FECHAAUTOINICIO")
+    # Bronze tables already carry it as a timestamp; raw extracts as a day serial.
+    typed = raw.schema["FECHAAUTOINICIO"].dataType.typeName().startswith("timestamp")
     return raw.select(
         *cols,
         coerce_timestamp(F.col("FECHADECIDE")).alias("fecha_decide"),
-        serial_to_timestamp(F.col("FECHAAUTOINICIO").cast("double")).alias("fecha_auto_inicio"),
+        (auto.cast("timestamp_ntz") if typed else serial_to_timestamp(auto.cast("double"))).alias("fecha_auto_inicio"),
         F.col("ANIODECIDE").alias("anio_decide"),
         F.col("NUMERODECIDE").alias("numero_decide"),
         safe_double(F.col("LONGITUD")).alias("longitud"),

@@ -32,8 +32,11 @@ class Pipeline:
     """Inputs under ``folder`` and the marts derived from them, as of ``as_of``."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
-                 store: bool = True):
+                 store: bool = True, **tables: DataFrame):
+        """``tables`` may supply already built layers (task_mart, case_mart, calendar, ...)."""
         self.spark, self.folder, self.as_of, self.store = spark, folder, as_of, store
+        for name, df in tables.items():
+            self.__dict__[name] = df
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.store else df
