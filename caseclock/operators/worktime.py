@@ -27,6 +27,9 @@ from caseclock.functions.clock import (
 # A dense lookup of 400 years is about 146,000 rows of three small columns,
 # a few megabytes: safe to broadcast. Longer spans are joined without the hint.
 MAX_BROADCAST_DAYS = 400 * 366
+# Up to this span (about 60 years) the running counts travel inside the plan as a
+# literal integer array (tens of kilobytes), so a clock reading is one array index.
+MAX_LITERAL_DAYS = 60 * 366
 
 DURATION_COLUMNS = ("horas_habiles", "horas_habiles_hasta_hoy", "dias_habiles",
                     "dias_habiles_hasta_hoy", "dias_habiles_mix")
@@ -44,6 +47,7 @@ class HolidayIndex:
     table: DataFrame | None
     lo: date | None
     hi: date | None
+    counts: tuple[int, ...] | None = None
 
     def lookup(self) -> DataFrame | None:
         if self.table is None:
@@ -70,6 +74,16 @@ def holiday_index(calendar: DataFrame, date_col: str = "fecha_no_laborable") ->
     if bounds is None or bounds["lo"] is None:
         return HolidayIndex(None, None, None)
     lo, hi = bounds["lo"] - timedelta(days=1), bounds["hi"] + timedelta(days=1)
+    span = (hi - lo).days + 1
+    if span <= MAX_LITERAL_DAYS:
+        # At most one date per day of the span reaches the driver: a proven bound.
+        days = sorted(r["d"] for r in hol.collect())
+        counts, k = [], 0
+        for i in range(span + 1):
+            counts.append(k)
+            if k < len(days) and days[k] == lo + timedelta(days=i):
+                k += 1
+        return HolidayIndex(None, lo, hi, tuple(counts))
     spark = calendar.sparkSession
     dense = spark.range(0, (hi - lo).days + 1).select(
         F.date_add(F.lit(lo), F.col("id").cast("int")).alias("d"))
@@ -87,6 +101,8 @@ def with_clock(df: DataFrame, ts: Column, name: str, index: HolidayIndex,
                shift: Shift = DEFAULT_SHIFT) -> DataFrame:
     """Add column ``name`` = B(ts), the business-clock reading of ``ts``."""
     key = f"__{name}_d"
+    if index.counts is not None:
+        return df.withColumn(name, clock_expression(ts, index, shift))
     lookup = index.lookup()
     if lookup is None:
         return df.withColumn(name, clock_reading(ts, F.lit(0).cast("long"), F.lit(False), shift))
@@ -100,6 +116,17 @@ def with_clock(df: DataFrame, ts: Column, name: str, index: HolidayIndex,
             .drop(key, hb, ih))
 
 
+def clock_expression(ts: Column, index: HolidayIndex, shift: Shift = DEFAULT_SHIFT) -> Column:
+    """B(ts) with the holiday counts read from the literal array (no join)."""
+    # One string literal split into the array: constant-folded to a single array literal.
+    counts = F.split(F.lit(",".join(map(str, index.counts))), ",").cast("array<int>")
+    last = len(index.counts) - 2
+    i = F.least(F.greatest(F.datediff(F.to_date(ts), F.lit(index.lo)), F.lit(0)), F.lit(last))
+    before = F.get(counts, i)
+    listed = (F.get(counts, i + 1) - before) == 1
+    return clock_reading(ts, before.cast("long"), listed, shift)
+
+
 def business_hours(df: DataFrame, start: str, end: str, index: HolidayIndex,
                    hours_col: str = "horas", days_col: str | None = "dias",
                    shift: Shift = DEFAULT_SHIFT) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "caseclock") -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC wall clock.
+    """A session with adaptive execution, skew-join splitting, UTC wall clock and JIT-sized codegen.
 
     On a cluster pass the master through spark-submit instead and size
     spark.sql.shuffle.partitions to the data; AQE coalesces small partitions.
@@ -22,6 +22,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # HotSpot does not JIT methods above 8000 bytes; wide task rows produce such
+        # whole-stage methods, so fall back to per-operator code instead.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
