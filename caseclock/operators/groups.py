@@ -149,6 +149,19 @@ def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str
     return df.join(lookup, cond, "left").drop(*[f"__k{i}" for i in range(len(keys))])
 
 
+def unit_group(df: DataFrame, rules: RuleSet, unit: str, out: str) -> DataFrame:
+    """Add the unit group alone: none for an empty unit fold, else the first unit
+    substring rule, else an alias, else the unit text tidied (per distinct unit)."""
+    units = df.select(F.col(unit).alias("__u")).distinct()
+    tmp = units.withColumn("__ufold", fold(F.col("__u"))).withColumn("__uk", key_of_fold(F.col("__ufold")))
+    tmp = tmp.join(rules.alias, F.col("__uk") == F.col("g_alias_key"), "left")
+    value = (F.when(F.col("__ufold") == "", F.lit(None).cast("string"))
+             .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains, unit_key),
+                                   F.col("g_alias"), tidy_unit(F.col("__u")))))
+    lookup = tmp.select("__u", value.alias(out))
+    return df.join(lookup, df[unit].eqNullSafe(lookup["__u"]), "left").drop("__u")
+
+
 def group_map(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Deduplicated (case, order, folded task) -> group, first row in file order.
 
