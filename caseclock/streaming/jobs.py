@@ -240,6 +240,8 @@ def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: s
         kept = keyed.join(first.select("__line", F.col("__first.source_file").alias("__f"),
                                        F.col("__first.source_row").alias("__r")), "__line")
         kept = kept.where((F.col("source_file") == F.col("__f")) & (F.col("source_row") == F.col("__r")))
+        # Exact repeats share file and row too; they are identical, so keep any one.
+        kept = kept.dropDuplicates(["__line"])
         write_batch(kept.drop("__f", "__r"), out_root, "kept", batch_id)
         write_batch(first.select("__line"), out_root, "seen", batch_id)
 
