@@ -231,11 +231,15 @@ def geometry_json(geom_type: Column, coords: Column) -> Column:
               F.to_json(F.transform(coords, lambda part: F.transform(part, _positions))))
         .when(geom_type == "LineString", F.to_json(_positions(F.element_at(first_part, 1))))
         .when(geom_type == "MultiLineString",
-              F.to_json(F.transform(coords, lambda part: _positions(F.element_at(part, 1)))))
-        .when(geom_type == "Point", F.to_json(F.array(coords["x"], coords["y"]))))
+              F.to_json(F.transform(coords, lambda part: _positions(F.element_at(part, 1))))))
     return F.concat(F.lit('{"type":"'), geom_type, F.lit('","coordinates":'), coordinates, F.lit("}"))
 
 
+def point_json(lon: Column, lat: Column) -> Column:
+    """GeoJSON Point geometry as a JSON string."""
+    return F.concat(F.lit('{"type":"Point","coordinates":'), F.to_json(F.array(lon, lat)), F.lit("}"))
+
+
 def geojson_lines(df: DataFrame, key: str, props: list[str], layer: str | None = None,
                   with_id: bool = False, geom: Column | None = None) -> DataFrame:
     """One GeoJSON Feature per row, as a JSON string column ``value``.

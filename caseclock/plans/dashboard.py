@@ -9,7 +9,7 @@ from caseclock.config import NO_SIGNER
 from caseclock.functions.text import fold, unit_key
 from caseclock.operators import feeds, groups, kpis, labels
 from caseclock.plans.context import Pipeline
-from caseclock.session import fresh_folder
+from caseclock.session import fresh_folder, warehouse_path
 
 
 def build_group_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,11 @@ def task_name_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_history(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.task_history(Pipeline(spark, folder, store=False).history)
+    """Per case, its ordered task list; written as JSON Lines with explicit nulls."""
+    out = feeds.task_history(Pipeline(spark, folder, store=False).history)
+    path = warehouse_path(spark, "task_history")
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(out.schema).json(path)
 
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +115,17 @@ def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded case rows; written with their six dictionaries as compact JSON Lines."""
     lab = feeds.case_label_columns(Pipeline(spark, folder).labelled_cases)
-    return feeds.case_feed_rows(lab, feeds.case_feed_dictionaries(lab))
+    dicts = feeds.case_feed_dictionaries(lab)
+    rows = feeds.case_feed_rows(lab, dicts)
+    records = feeds.records(rows, "t", F.col("id"))
+    for k, d in dicts.items():
+        records = records.unionByName(feeds.dictionary_records(k, d))
+    path = warehouse_path(spark, "case_feed_rows")
+    feeds.write_feed(records, path)
+    t = spark.read.text(f"{path}/section=t")
+    return t.select(F.from_json("value", rows.schema).alias("r")).select("r.*")
 
 
 def _case_feed(p: Pipeline):

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from caseclock.operators import summaries
 from caseclock.plans import inputs
+from caseclock.session import warehouse_path
+from caseclock.sources import calendar as calendar_source
+from caseclock.sources.tables import publish
+from caseclock.tables import read_table
 
 
 def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +19,9 @@ def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_nonworking_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed calendar of non-working dates."""
-    return inputs.calendar(spark, folder)
+    """The typed calendar of non-working dates, replacing the published calendar table."""
+    return calendar_source.load_calendar(read_table(spark, folder, "nonworking_days"),
+                                         warehouse_path(spark, "calendar"))
 
 
 def task_business_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +40,11 @@ def task_counting_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per case: counted business time, counts, last-task attributes and map point."""
-    return inputs.case_mart(spark, folder)
+    """One row per case: counted business time, counts, last-task attributes and map point.
+
+    Published as the gold case table, replacing the previous one.
+    """
+    return publish(inputs.case_mart(spark, folder), warehouse_path(spark, "case_mart"))
 
 
 def hours_summary(spark: SparkSession, folder: str) -> DataFrame:

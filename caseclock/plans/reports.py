@@ -12,7 +12,7 @@ from caseclock.functions.geo import tile_xy, to_web_mercator
 from caseclock.operators import approx, audits, geometry, quality, timeline
 from caseclock.plans import inputs
 from caseclock.plans.context import Pipeline
-from caseclock.session import fresh_folder
+from caseclock.session import fresh_folder, warehouse_path
 from caseclock.sources import extract
 from caseclock.tables import read_table
 
@@ -72,22 +72,50 @@ def grid_vertices_to_lonlat(spark: SparkSession, folder: str) -> DataFrame:
     return geometry.vertices_lonlat(read_table(spark, folder, "boundary_shapes"), NATIONAL_GRID)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Keep a layer as Parquet (it is written twice: as features and as rows)."""
+    path = warehouse_path(df.sparkSession, f"{name}_rows")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def municipality_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return geometry.polygon_layer(read_table(spark, folder, "boundary_shapes"), "municipio",
-                                  ["MpNombre", "MpCodigo"], NATIONAL_GRID)
+    """Municipality polygons; written as GeoJSON features with a 0-based id and the layer name."""
+    layer = _stored(geometry.polygon_layer(read_table(spark, folder, "boundary_shapes"), "municipio",
+                                           ["MpNombre", "MpCodigo"], NATIONAL_GRID), "municipality_layer")
+    geometry.write_features(geometry.geojson_lines(layer, "shape_id", ["MpNombre", "MpCodigo"], "municipio", True),
+                            warehouse_path(spark, "layers/municipios"))
+    return layer
 
 
 def urban_perimeter_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return geometry.polygon_layer(read_table(spark, folder, "boundary_shapes"), "perimetro_urbano",
-                                  ["MUNICIPIO"], NATIONAL_GRID)
+    """Urban perimeter polygons; written as GeoJSON features."""
+    layer = _stored(geometry.polygon_layer(read_table(spark, folder, "boundary_shapes"), "perimetro_urbano",
+                                           ["MUNICIPIO"], NATIONAL_GRID), "urban_perimeter_layer")
+    geometry.write_features(geometry.geojson_lines(layer, "shape_id", ["MUNICIPIO"]),
+                            warehouse_path(spark, "layers/perimetro_urbano"))
+    return layer
 
 
-def river_layer(spark: SparkSession, folder: str) -> DataFrame:
+def _river_rows(spark: SparkSession, folder: str) -> DataFrame:
     return geometry.river_layer(read_table(spark, folder, "river_segments"), BOGOTA_GRID)
 
 
+def river_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """River lines; written as GeoJSON features."""
+    layer = _stored(_river_rows(spark, folder), "river_layer")
+    geometry.write_features(geometry.geojson_lines(layer, "segment_id", ["RIO", "N_QUEBRADA"]),
+                            warehouse_path(spark, "layers/red_hidrica"))
+    return layer
+
+
 def river_label_points(spark: SparkSession, folder: str) -> DataFrame:
-    return geometry.label_points(river_layer(spark, folder))
+    """Label points of named main rivers; written as GeoJSON point features."""
+    labels = _stored(geometry.label_points(_river_rows(spark, folder)), "river_labels")
+    lines = geometry.geojson_lines(labels, "segment_id", ["N_QUEBRADA"],
+                                   geom=geometry.point_json(F.col("lon"), F.col("lat")))
+    geometry.write_features(lines, warehouse_path(spark, "layers/red_hidrica_labels"))
+    return labels
 
 
 def simplify_lines_iterative(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +131,12 @@ def quality_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.run_checks(quality_tables(spark, folder))
+    """Violations per check; the violating rows of failed checks are kept for review."""
+    tables = quality_tables(spark, folder)
+    summary = quality.run_checks(tables)
+    rows = summary.collect()
+    quality.write_violations(tables, rows, warehouse_path(spark, "violations"))
+    return spark.createDataFrame(rows, summary.schema)
 
 
 def hours_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def warehouse_path(spark: SparkSession, name: str) -> str:
+    """Stable path of a published table under the checkpoint root; jobs overwrite it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/warehouse/{name}"
