@@ -104,5 +104,9 @@ def infer_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     for c in numeric:
         v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
         unit = row[c] if row is not None else 0.0
-        converted[c] = serial_to_timestamp(v) if not unit else epoch_to_timestamp(v, unit)
+        if unit:
+            converted[c] = epoch_to_timestamp(v, unit)
+        else:
+            converted[c] = F.timestamp_add("MICROSECOND", F.round(v * 86400e6).try_cast("long"),
+                                           F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return df.withColumns(converted)

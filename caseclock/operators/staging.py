@@ -57,6 +57,13 @@ def safe_key(c) -> F.Column:
     return c.cast("string").try_cast("decimal(38,6)").try_cast("long")
 
 
+def whole_second(ts) -> F.Column:
+    """A timestamp rounded half-up to whole seconds."""
+    shifted = F.timestamp_add("MICROSECOND", F.lit(500000), ts.cast("timestamp_ntz"))
+    return F.make_timestamp_ntz(F.year(shifted), F.month(shifted), F.dayofmonth(shifted), F.hour(shifted),
+                                F.minute(shifted), F.second(shifted))
+
+
 def stage_tasks(raw: DataFrame) -> DataFrame:
     """Select and type the 28 staged task columns; one row per raw row, repeats kept."""
     cols = [F.col(src).alias(dst) for src, dst in TASK_RENAMES]
@@ -66,7 +73,7 @@ def stage_tasks(raw: DataFrame) -> DataFrame:
     return raw.select(
         *cols,
         coerce_timestamp(F.col("FECHADECIDE")).alias("fecha_decide"),
-        (auto.cast("timestamp_ntz") if typed else serial_to_timestamp(auto.cast("double"))).alias("fecha_auto_inicio"),
+        (whole_second(auto) if typed else serial_to_timestamp(auto.cast("double"))).alias("fecha_auto_inicio"),
         F.col("ANIODECIDE").alias("anio_decide"),
         F.col("NUMERODECIDE").alias("numero_decide"),
         safe_double(F.col("LONGITUD")).alias("longitud"),
