@@ -54,9 +54,20 @@ def counting_flag(anchor: Column, order: Column, start: Column, end: Column, dec
             .otherwise(F.lit("NO")))
 
 
+# Per-case anchor tables up to this many cases (two longs each) are broadcast to the
+# task rows, so the rows are not shuffled; larger ones go through a skew-split join.
+MAX_BROADCAST_CASES = 2_000_000
+
+
 def task_mart(task_hours: DataFrame) -> DataFrame:
-    """Task hours plus orden_inicio_conteo, contar_dias_habiles, anio_inicio, mes_inicio."""
-    anchors = anchor_orders(task_hours).withColumnRenamed("tramite_id", "__case")
+    """Task hours plus orden_inicio_conteo, contar_dias_habiles, anio_inicio, mes_inicio.
+
+    The anchor table is computed from three columns only (pruned at the scan)
+    and broadcast when its measured row count allows.
+    """
+    from caseclock.operators.groups import bounded_broadcast
+    anchors = bounded_broadcast(anchor_orders(task_hours).withColumnRenamed("tramite_id", "__case"),
+                                MAX_BROADCAST_CASES)
     joined = task_hours.join(anchors, task_hours["tramite_id"].eqNullSafe(anchors["__case"]), "left")
     return joined.drop("__case").withColumns({
         "contar_dias_habiles": counting_flag(F.col("orden_inicio_conteo"), F.col("tarea_orden"),

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 # without the broadcast hint and substring rules refuse to become expressions.
 MAX_BROADCAST_RULES = 100_000
 MAX_SUBSTRING_RULES = 1_000
+# Distinct (task, unit, signer) values are broadcast back to the rows up to this count.
+MAX_BROADCAST_COMBOS = 1_000_000
 
 SIGNING_TASK = "firmas"
 
@@ -103,7 +105,7 @@ def prepare_rules(rules: DataFrame, roster: DataFrame | None) -> RuleSet:
 
 def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str = "TAREA",
              unit: str = "ESTADOSGC", signer: str = "FUNCIONARIO", out: str = "grupo_sgc",
-             folded_task: str | None = None) -> DataFrame:
+             folded_task: str | None = None, out_without_signer: str | None = None) -> DataFrame:
     """Add the work group of every row, first rule found.
 
     Order: override on the folded task; for the signing task, the roster group
@@ -117,7 +119,8 @@ def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str
     a table far smaller than the rows, and joined back on those values (NULL
     equal to NULL); adaptive execution broadcasts it when it is measured small
     and splits skewed keys otherwise. ``folded_task`` also returns the folded
-    task name under that column.
+    task name under that column, ``out_without_signer`` the group the rules
+    give when the signer rule is skipped.
     """
     use_signer = with_signers and rules.signers is not None
     keys = [task, unit] + ([signer] if use_signer else [])
@@ -141,7 +144,12 @@ def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str
     group = F.coalesce(F.col("g_override"), F.col("g_signer"), unit_group, F.col("g_fallback"),
                        _first_substring_group(F.col("__t"), rules.task_contains, fold), F.lit(NO_GROUP))
     extra = [F.col("__t").alias(folded_task)] if folded_task else []
-    lookup = tmp.select(*[F.col(f"__k{i}") for i in range(len(keys))], group.alias(out), *extra)
+    if out_without_signer:
+        extra.append(F.coalesce(F.col("g_override"), unit_group, F.col("g_fallback"),
+                                _first_substring_group(F.col("__t"), rules.task_contains, fold),
+                                F.lit(NO_GROUP)).alias(out_without_signer))
+    lookup = bounded_broadcast(tmp.select(*[F.col(f"__k{i}") for i in range(len(keys))], group.alias(out), *extra),
+                               MAX_BROADCAST_COMBOS)
     cond = None
     for i, k in enumerate(keys):
         c = df[k].eqNullSafe(lookup[f"__k{i}"])
@@ -158,7 +166,7 @@ def unit_group(df: DataFrame, rules: RuleSet, unit: str, out: str) -> DataFrame:
     value = (F.when(F.col("__ufold") == "", F.lit(None).cast("string"))
              .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains, unit_key),
                                    F.col("g_alias"), tidy_unit(F.col("__u")))))
-    lookup = tmp.select("__u", value.alias(out))
+    lookup = bounded_broadcast(tmp.select("__u", value.alias(out)), MAX_BROADCAST_COMBOS)
     return df.join(lookup, df[unit].eqNullSafe(lookup["__u"]), "left").drop("__u")
 
 

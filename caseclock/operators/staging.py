@@ -64,8 +64,11 @@ def whole_second(ts) -> F.Column:
                                 F.minute(shifted), F.second(shifted))
 
 
-def stage_tasks(raw: DataFrame) -> DataFrame:
-    """Select and type the 28 staged task columns; one row per raw row, repeats kept."""
+def stage_tasks(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select and type the 28 staged task columns; one row per raw row, repeats kept.
+
+    ``keep`` names extra raw columns carried along unchanged after the staged ones.
+    """
     cols = [F.col(src).alias(dst) for src, dst in TASK_RENAMES]
     auto = F.col("FECHAAUTOINICIO")
     # Bronze tables already carry it as a timestamp; raw extracts as a day serial.
@@ -80,7 +83,8 @@ def stage_tasks(raw: DataFrame) -> DataFrame:
         safe_double(F.col("LATITUD")).alias("latitud"),
         decimal_text(F.col("LONGITUDVISITA")).alias("longitud_visita"),
         decimal_text(F.col("LATITUDVISITA")).alias("latitud_visita"),
-    ).select(*STAGED_COLUMNS)
+        *[F.col(k) for k in keep],
+    ).select(*STAGED_COLUMNS, *keep)
 
 
 def _by_upper_name(df: DataFrame, name: str) -> F.Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseclock.config import DEFAULT_AS_OF, NO_GROUPING, NO_UNIT
@@ -80,10 +80,28 @@ class Pipeline:
     def group_map(self) -> DataFrame:
         return groups.group_map(self.raw, self.rules)
 
+    @cached_property
+    def grouped_mart(self) -> DataFrame:
+        """Task mart rows with grupo_lbl, the group the stored map gives their row.
+
+        The map is built from these same raw rows, so each row's map group is the
+        group of the first row (file order) sharing its (case, order, folded
+        task): a window over that key -- one shuffle, spread over the case's
+        orders -- instead of building the map and joining it back.
+        """
+        c = groups.classify(self.raw, self.rules, folded_task="__norm", out="__g",
+                            out_without_signer="__g_nosigner")
+        w = Window.partitionBy("CODTRAMITE", "ORDEN", "__norm")
+        first = F.min(F.struct("source_file", "source_row", "__g")).over(w)["__g"]
+        mapped = F.when(F.trim(first) != "", first)
+        c = c.withColumn("grupo_lbl", F.coalesce(mapped, F.col("__g_nosigner")))
+        staged = staging.stage_tasks(c, keep=("grupo_lbl",))
+        return cases.task_mart(worktime.task_hours(staged, self.holidays, self.as_of))
+
     @cached_property
     def history(self) -> DataFrame:
         """Task mart rows with grupo_lbl and display labels, row for row (stored)."""
-        t = groups.attach_groups(self.task_mart, self.group_map, self.rules)
+        t = self.grouped_mart
         t = t.select(
             "*",
             title_case(F.col("tarea_nombre")).alias("nombre_lbl"),

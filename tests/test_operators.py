@@ -114,3 +114,15 @@ def test_river_layer_invariants(spark, medium_folder):
         for part in r.coords:
             for ring in part:
                 assert len(ring) >= 1
+
+
+def test_window_group_assignment_equals_stored_map_join(spark, small_folder):
+    from collections import Counter
+
+    from caseclock.operators import groups
+    from caseclock.plans.context import Pipeline
+    p = Pipeline(spark, small_folder, store=False)
+    joined = groups.attach_groups(p.task_mart, p.group_map, p.rules)
+    cols = ["tramite_id", "tarea_id", "tarea_orden", "tarea_nombre", "grupo_lbl"]
+    assert Counter(tuple(r) for r in p.grouped_mart.select(*cols).collect()) == \
+        Counter(tuple(r) for r in joined.select(*cols).collect())
