@@ -107,3 +107,16 @@ def tile_corner(x: Column, y: Column, zoom: int) -> tuple[Column, Column]:
 def map_vertices(coords: Column, fn) -> Column:
     """Apply ``fn(vertex) -> struct`` to every vertex of (part, ring, vertex) nested coordinates."""
     return F.transform(coords, lambda part: F.transform(part, lambda ring: F.transform(ring, fn)))
+
+
+def tiles_covering(spark, lon_min: float, lat_min: float, lon_max: float, lat_max: float, zoom: int):
+    """Every tile (x, y) at ``zoom`` that covers part of a lon/lat box, as a DataFrame."""
+    def tile(lon: float, lat: float) -> tuple[int, int]:
+        n = 2 ** zoom
+        x = int(math.floor(n * (lon + 180.0) / 360.0))
+        y = int(math.floor(n * (1.0 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2.0))
+        return x, y
+    x0, y0 = tile(lon_min, lat_max)
+    x1, y1 = tile(lon_max, lat_min)
+    return (spark.range(1).select(F.explode(F.sequence(F.lit(x0), F.lit(x1))).alias("x"))
+            .select("x", F.explode(F.sequence(F.lit(y0), F.lit(y1))).alias("y")))

@@ -166,3 +166,29 @@ def task_hours(tasks: DataFrame, index: HolidayIndex, as_of: datetime = DEFAULT_
     })
     out = out.withColumn("dias_habiles_mix", F.coalesce("dias_habiles", "dias_habiles_hasta_hoy"))
     return out.drop("__bs", "__be", "__ba", "__asof_end")
+
+
+def holidays_before(d: Column, index: HolidayIndex) -> Column:
+    """Weekday calendar dates strictly before date ``d`` (0 for an empty calendar).
+
+    Only for indexes that carry their counts in the plan (spans up to about 60 years).
+    """
+    if index.counts is None:
+        if index.lo is None:
+            return F.lit(0).cast("long")
+        raise ValueError("calendar span too long for an in-plan lookup; use with_clock")
+    counts = F.split(F.lit(",".join(map(str, index.counts))), ",").cast("array<int>")
+    i = F.least(F.greatest(F.datediff(d, F.lit(index.lo)), F.lit(0)), F.lit(len(index.counts) - 2))
+    return F.get(counts, i).cast("long")
+
+
+def is_business_day(d: Column, index: HolidayIndex) -> Column:
+    """Monday to Friday and not a listed calendar date."""
+    listed = holidays_before(F.date_add(d, 1), index) - holidays_before(d, index) == 1
+    return is_weekday(day_number(d)) & ~listed
+
+
+def holidays_between(d0: Column, d1: Column, index: HolidayIndex) -> Column:
+    """Weekday calendar dates strictly between two dates; 0 when either is NULL or none lie between."""
+    n = holidays_before(d1, index) - holidays_before(F.date_add(d0, 1), index)
+    return F.when(d0.isNull() | d1.isNull(), F.lit(0).cast("long")).otherwise(F.greatest(n, F.lit(0).cast("long")))

@@ -28,7 +28,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class Pipeline:
+class CaseLayers:
     """Inputs under ``folder`` and the marts derived from them, as of ``as_of``."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,

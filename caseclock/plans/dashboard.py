@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from caseclock.config import NO_SIGNER
 from caseclock.functions.text import fold, unit_key
 from caseclock.operators import feeds, groups, kpis, labels
-from caseclock.plans.context import Pipeline
+from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
 
 
 def build_group_map(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every raw task, store the deduplicated group map and read it back."""
-    return groups.store_group_map(Pipeline(spark, folder).group_map, fresh_folder(spark, "group_map"))
+    return groups.store_group_map(CaseLayers(spark, folder).group_map, fresh_folder(spark, "group_map"))
 
 
 def group_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return groups.group_coverage(Pipeline(spark, folder).group_map)
+    return groups.group_coverage(CaseLayers(spark, folder).group_map)
 
 
 def tasks_with_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Task rows with their work group; fails when the join changes the row count."""
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     gmap = groups.store_group_map(p.group_map, fresh_folder(spark, "group_map"))
     out = groups.attach_groups(p.task_mart, gmap, p.rules)
     groups.check_row_counts(p.task_mart, out, "group map join")
@@ -31,7 +31,7 @@ def tasks_with_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_group_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     c = groups.classify(p.raw, p.rules)
     return (c.groupBy(unit_key(F.col("ESTADOSGC")).alias("unidad_clave"), F.col("grupo_sgc").alias("grupo"))
             .agg(F.count(F.lit(1)).alias("filas")))
@@ -39,7 +39,7 @@ def unit_group_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def signing_load_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Signing tasks per roster group and year; no staff name or code leaves this job."""
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     signing = p.raw.where((fold(F.col("TAREA")) == groups.SIGNING_TASK) & F.col("INICIATAREA").isNotNull())
     keyed = signing.select("CODTRAMITE", "INICIATAREA", F.upper(fold(F.col("FUNCIONARIO"))).alias("__skey"))
     matched = keyed.join(p.rules.signers, F.col("__skey") == F.col("signer_key"), "left")
@@ -49,74 +49,74 @@ def signing_load_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.display_labels(Pipeline(spark, folder).staged)
+    return labels.display_labels(CaseLayers(spark, folder).staged)
 
 
 def municipality_labels(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     return labels.municipality_labels(p.raw, p.spellings)
 
 
 def group_family_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.group_family_labels(Pipeline(spark, folder).raw)
+    return labels.group_family_labels(CaseLayers(spark, folder).raw)
 
 
 def dominant_group_per_case(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.dominant_group(Pipeline(spark, folder, store=False).history)
+    return kpis.dominant_group(CaseLayers(spark, folder, store=False).history)
 
 
 def modal_unit_per_case(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder, store=False)
+    p = CaseLayers(spark, folder, store=False)
     return kpis.modal_unit(p.history, p.case_mart)
 
 
 def group_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return Pipeline(spark, folder).group_kpis
+    return CaseLayers(spark, folder).group_kpis
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     return kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
 
 
 def municipality_case_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder, store=False)
+    p = CaseLayers(spark, folder, store=False)
     return kpis.municipality_case_kpis(labels.with_municipality_label(p.case_mart, "municipio", p.spellings))
 
 
 def permit_class_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.permit_class_cycle_time(Pipeline(spark, folder, store=False).case_mart)
+    return kpis.permit_class_cycle_time(CaseLayers(spark, folder, store=False).case_mart)
 
 
 def group_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.group_monthly_workload(Pipeline(spark, folder, store=False).history)
+    return kpis.group_monthly_workload(CaseLayers(spark, folder, store=False).history)
 
 
 def open_task_aging(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.open_task_aging(Pipeline(spark, folder, store=False).history)
+    return kpis.open_task_aging(CaseLayers(spark, folder, store=False).history)
 
 
 def task_name_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.task_name_hours(Pipeline(spark, folder, store=False).task_mart)
+    return kpis.task_name_hours(CaseLayers(spark, folder, store=False).task_mart)
 
 
 def task_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per case, its ordered task list; written as JSON Lines with explicit nulls."""
-    out = feeds.task_history(Pipeline(spark, folder, store=False).history)
+    out = feeds.task_history(CaseLayers(spark, folder, store=False).history)
     path = warehouse_path(spark, "task_history")
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(out.schema).json(path)
 
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder, store=False)
+    p = CaseLayers(spark, folder, store=False)
     cases = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
     return feeds.dictionary(cases, F.col("label"), F.col("tramite_id"))
 
 
 def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Coded case rows; written with their six dictionaries as compact JSON Lines."""
-    lab = feeds.case_label_columns(Pipeline(spark, folder).labelled_cases)
+    lab = feeds.case_label_columns(CaseLayers(spark, folder).labelled_cases)
     dicts = feeds.case_feed_dictionaries(lab)
     rows = feeds.case_feed_rows(lab, dicts)
     records = feeds.records(rows, "t", F.col("id"))
@@ -128,7 +128,7 @@ def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(F.from_json("value", rows.schema).alias("r")).select("r.*")
 
 
-def _case_feed(p: Pipeline):
+def _case_feed(p: CaseLayers):
     head = kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
     return feeds.case_feed(feeds.case_label_columns(p.labelled_cases), p.group_kpis, head, p.history,
                            F.current_timestamp())
@@ -136,14 +136,14 @@ def _case_feed(p: Pipeline):
 
 def case_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Case feed records, written as JSON Lines per section under ``path`` (a fresh folder if None)."""
-    out, _ = _case_feed(Pipeline(spark, folder))
+    out, _ = _case_feed(CaseLayers(spark, folder))
     feeds.write_feed(out, path or fresh_folder(spark, "case_feed"))
     return out
 
 
 def task_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Task feed records sharing the group and grouping dictionaries with the case feed."""
-    p = Pipeline(spark, folder)
+    p = CaseLayers(spark, folder)
     _, shared = _case_feed(p)
     out = feeds.task_feed(p.history, shared)
     feeds.write_feed(out, path or fresh_folder(spark, "task_feed"))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseclock.operators import learn
-from caseclock.plans.context import Pipeline
+from caseclock.plans.context import CaseLayers
 
 
 def learn_unit_for_blank_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted work unit for every task line whose native unit is blank."""
-    p = Pipeline(spark, folder, store=False)
+    p = CaseLayers(spark, folder, store=False)
     preds, _ = learn.learn_units(learn.unit_examples(p.raw, p.rules, p.table("group_rules")))
     return preds
 
 
 def predict_case_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast counted business days of open cases."""
-    p = Pipeline(spark, folder, store=False)
+    p = CaseLayers(spark, folder, store=False)
     preds, _ = learn.predict_case_duration(learn.case_features(p.case_mart, p.task_mart))
     return preds

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from caseclock.config import DEFAULT_AS_OF
 from caseclock.operators import cases, feeds, kpis, quality, worktime
 from caseclock.operators.staging import stage_tasks
-from caseclock.plans.context import Pipeline
+from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder
 from caseclock.sources import calendar as calendar_source
 from caseclock.sources import extract
@@ -69,7 +69,7 @@ def weekly_refresh(spark: SparkSession, folder: str, warehouse: str, ingest: boo
         log.warning("feeds not exported; failed checks: %s", ", ".join(failed))
         report += [("case_feed", None, False), ("task_feed", None, False)]
     else:
-        p = Pipeline(spark, folder, as_of, raw=raw, calendar=cal, task_mart=mart)
+        p = CaseLayers(spark, folder, as_of, raw=raw, calendar=cal, task_mart=mart)
         head = kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
         case_records, shared = feeds.case_feed(feeds.case_label_columns(p.labelled_cases), p.group_kpis, head,
                                                p.history, F.current_timestamp())

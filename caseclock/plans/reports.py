@@ -11,7 +11,7 @@ from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
 from caseclock.operators import approx, audits, geometry, quality, timeline
 from caseclock.plans import inputs
-from caseclock.plans.context import Pipeline
+from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
 from caseclock.sources import extract
 from caseclock.tables import read_table
@@ -149,7 +149,7 @@ def ingest_task_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cases_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_cases_per_group(Pipeline(spark, folder, store=False).history)
+    return approx.approx_cases_per_group(CaseLayers(spark, folder, store=False).history)
 
 
 def approx_case_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,9 +120,29 @@ def test_window_group_assignment_equals_stored_map_join(spark, small_folder):
     from collections import Counter
 
     from caseclock.operators import groups
-    from caseclock.plans.context import Pipeline
-    p = Pipeline(spark, small_folder, store=False)
+    from caseclock.plans.context import CaseLayers
+    p = CaseLayers(spark, small_folder, store=False)
     joined = groups.attach_groups(p.task_mart, p.group_map, p.rules)
     cols = ["tramite_id", "tarea_id", "tarea_orden", "tarea_nombre", "grupo_lbl"]
     assert Counter(tuple(r) for r in p.grouped_mart.select(*cols).collect()) == \
         Counter(tuple(r) for r in joined.select(*cols).collect())
+
+
+def test_covering_tiles_of_a_box(spark):
+    from caseclock.functions.geo import tiles_covering
+    # The study area's tile box at zoom 14.
+    tiles = tiles_covering(spark, -75.70, 6.04, -75.35, 6.42, 14)
+    stats = tiles.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
+    assert stats[4] == (stats[1] - stats[0] + 1) * (stats[3] - stats[2] + 1)
+
+
+def test_holiday_helpers_match_calendar(spark):
+    from caseclock.operators.worktime import holiday_index, holidays_between, is_business_day
+    index = holiday_index(_calendar(spark, [date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 13)]))
+    df = spark.createDataFrame([(date(2023, 12, 29), date(2024, 1, 9)), (date(2024, 1, 8), date(2024, 1, 13)),
+                                (None, date(2024, 1, 2))], "a date, b date")
+    got = df.select(holidays_between(F.col("a"), F.col("b"), index).alias("n"),
+                    is_business_day(F.col("a"), index).alias("ba"), is_business_day(F.col("b"), index).alias("bb")).collect()
+    assert [r.n for r in got] == [2, 0, 0]
+    assert [r.bb for r in got] == [True, False, True]
+    assert got[0].ba is True and got[1].ba is False
