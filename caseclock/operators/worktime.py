@@ -66,8 +66,11 @@ def weekday_holidays(calendar: DataFrame, date_col: str = "fecha_no_laborable")
 def holiday_index(calendar: DataFrame, date_col: str = "fecha_no_laborable") -> HolidayIndex:
     """Build the dense weekday-holiday lookup from a calendar DataFrame.
 
-    Only the two bounding dates reach the driver. The running count is a window
-    over the dense date range, whose size is bounded by the calendar's span.
+    The bounding dates reach the driver first; when the span is at most
+    MAX_LITERAL_DAYS the distinct weekday holidays follow (at most one per day
+    of the span) and the running counts travel in the plan as one array.
+    Longer spans use a dense date table whose running count is a window over
+    the span, joined by broadcast.
     """
     hol = weekday_holidays(calendar, date_col)
     bounds = hol.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
