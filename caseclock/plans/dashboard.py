@@ -23,11 +23,14 @@ def group_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def tasks_with_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Task rows with their work group; fails when the join changes the row count."""
+    from caseclock.plans.context import materialize
     p = CaseLayers(spark, folder)
     gmap = groups.store_group_map(p.group_map, fresh_folder(spark, "group_map"))
-    out = groups.attach_groups(p.task_mart, gmap, p.rules)
+    out = materialize(groups.attach_groups(p.task_mart, gmap, p.rules).select(
+        "tramite_id", "tarea_id", "tarea_orden", "tarea_nombre", "contar_dias_habiles", "grupo_lbl"),
+        "tasks_with_groups")
     groups.check_row_counts(p.task_mart, out, "group map join")
-    return out.select("tramite_id", "tarea_id", "tarea_orden", "tarea_nombre", "contar_dias_habiles", "grupo_lbl")
+    return out
 
 
 def unit_group_crosstab(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,11 +123,12 @@ def simplify_lines_iterative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five checked tables; staged rows and hours rows are the task mart's rows."""
-    mart = inputs.task_mart(spark, folder)
+    """The five checked tables, stored once; staged and hours rows are the task mart's rows."""
     from caseclock.operators import cases
+    from caseclock.plans.context import materialize
+    mart = materialize(inputs.task_mart(spark, folder), "checked_task_mart")
     return {"calendar": inputs.calendar(spark, folder), "staged": mart, "task_hours": mart,
-            "task_mart": mart, "case_mart": cases.case_mart(mart)}
+            "task_mart": mart, "case_mart": materialize(cases.case_mart(mart), "checked_case_mart")}
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
