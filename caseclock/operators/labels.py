@@ -12,6 +12,31 @@ from caseclock.operators.groups import bounded_broadcast
 _U = "(?U)"
 
 
+# Label vocabularies (task names, units, processes) up to this many distinct values
+# are title-cased once and broadcast back to the rows.
+MAX_BROADCAST_LABELS = 1_000_000
+
+
+def with_titles(df: DataFrame, columns: dict[str, str], vocabulary: Column | None = None,
+                source: DataFrame | None = None) -> DataFrame:
+    """Add title-cased copies of text columns ({output: source column}).
+
+    Title case runs once per distinct value -- a vocabulary far smaller than
+    the rows -- and the results are joined back through one size-checked
+    broadcast table. ``source``/``vocabulary`` may name a cheaper place to read
+    the distinct values from (e.g. the raw columns the sources were copied from).
+    """
+    base = source if source is not None else df
+    vocab = vocabulary if vocabulary is not None else F.array(*[F.col(src) for src in columns.values()])
+    values = base.select(F.explode(vocab).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    table = bounded_broadcast(values.select("__v", title_case(F.col("__v")).alias("__t")), MAX_BROADCAST_LABELS)
+    out = df
+    for name, src in columns.items():
+        lookup = table.select(F.col("__v").alias(f"__v_{name}"), F.col("__t").alias(name))
+        out = out.join(lookup, F.col(src) == F.col(f"__v_{name}"), "left").drop(f"__v_{name}")
+    return out
+
+
 def display_labels(staged: DataFrame) -> DataFrame:
     """Title-cased task name, grouping, unit, process and task status labels."""
     return staged.select(

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseclock.config import DEFAULT_AS_OF, NO_GROUPING, NO_UNIT
-from caseclock.functions.text import title_case
 from caseclock.operators import cases, groups, kpis, labels, staging, worktime
 from caseclock.session import fresh_folder
 from caseclock.tables import read_table
@@ -96,19 +95,18 @@ class CaseLayers:
         mapped = F.when(F.trim(first) != "", first)
         c = c.withColumn("grupo_lbl", F.coalesce(mapped, F.col("__g_nosigner")))
         staged = staging.stage_tasks(c, keep=("grupo_lbl",))
-        return cases.task_mart(worktime.task_hours(staged, self.holidays, self.as_of))
+        anchors = cases.anchor_orders(self.staged)
+        return cases.task_mart(worktime.task_hours(staged, self.holidays, self.as_of), anchors)
 
     @cached_property
     def history(self) -> DataFrame:
         """Task mart rows with grupo_lbl and display labels, row for row (stored)."""
-        t = self.grouped_mart
-        t = t.select(
-            "*",
-            title_case(F.col("tarea_nombre")).alias("nombre_lbl"),
-            F.coalesce(title_case(F.col("agrupacion_sgc")), F.lit(NO_GROUPING)).alias("agr_lbl"),
-            F.coalesce(title_case(F.col("estado_sgc")), F.lit(NO_UNIT)).alias("sgc_lbl"),
-            title_case(F.col("proceso")).alias("proceso_lbl"),
-            title_case(F.col("estado_tarea")).alias("estado_lbl"))
+        vocab = F.array(*[F.col(c) for c in ("TAREA", "AGRUPACION", "ESTADOSGC", "PROCESOTRAMITE", "ESTADOTAREA")])
+        t = labels.with_titles(self.grouped_mart, {
+            "nombre_lbl": "tarea_nombre", "__agr": "agrupacion_sgc", "__sgc": "estado_sgc",
+            "proceso_lbl": "proceso", "estado_lbl": "estado_tarea"}, vocab, self.raw)
+        t = t.withColumns({"agr_lbl": F.coalesce(F.col("__agr"), F.lit(NO_GROUPING)),
+                           "sgc_lbl": F.coalesce(F.col("__sgc"), F.lit(NO_UNIT))}).drop("__agr", "__sgc")
         return self._keep(t, "task_history_rows")
 
     @cached_property
