@@ -155,3 +155,20 @@ def task_name_hours(task_mart: DataFrame) -> DataFrame:
         F.count(F.when(F.col("fecha_finaliza_tarea").isNull(), 1)).alias("abiertas"),
         F.count(F.when(F.col("contar_dias_habiles") == "SI", 1)).alias("tareas_sgc"),
     )
+
+
+def open_case_aging(cases_labelled: DataFrame, index, as_of) -> DataFrame:
+    """Per clean municipality label: open cases (no end date) and their business days since start.
+
+    Age is the business clock from the case start to ``as_of``, in days of one
+    shift; a case starting after ``as_of`` has age 0.
+    """
+    from caseclock.operators import worktime
+    open_cases = (cases_labelled.where(F.col("fecha_fin_tramite").isNull() & F.col("fecha_inicio_tramite").isNotNull())
+                  .select("tramite_id", "label", "fecha_inicio_tramite",
+                          F.lit(as_of).cast("timestamp_ntz").alias("__as_of")))
+    aged = worktime.business_hours(open_cases, "fecha_inicio_tramite", "__as_of", index, "__h", "dias")
+    return aged.groupBy(F.col("label").alias("municipio")).agg(
+        F.count(F.lit(1)).alias("abiertos"),
+        mean2(F.col("dias")).alias("dias_prom"),
+        F.max("dias").alias("dias_max"))

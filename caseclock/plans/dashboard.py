@@ -87,6 +87,13 @@ def municipality_case_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.municipality_case_kpis(labels.with_municipality_label(p.case_mart, "municipio", p.spellings))
 
 
+def open_case_aging_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    """Open cases per clean municipality label with their business days since case start."""
+    p = CaseLayers(spark, folder, store=False)
+    cases = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
+    return kpis.open_case_aging(cases, p.holidays, p.as_of)
+
+
 def permit_class_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.permit_class_cycle_time(CaseLayers(spark, folder, store=False).case_mart)
 

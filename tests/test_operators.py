@@ -146,3 +146,20 @@ def test_holiday_helpers_match_calendar(spark):
     assert [r.n for r in got] == [2, 0, 0]
     assert [r.bb for r in got] == [True, False, True]
     assert got[0].ba is True and got[1].ba is False
+
+
+def test_open_case_aging_matches_day_count(spark):
+    from caseclock.operators.kpis import open_case_aging
+    from caseclock.operators.worktime import holiday_index
+    index = holiday_index(_calendar(spark, [date(2024, 1, 1)]))
+    # Made-up open and closed cases in two municipalities.
+    cases = spark.createDataFrame([
+        (1, "Alfa", datetime(2024, 1, 2, 7, 30), None),
+        (2, "Alfa", datetime(2024, 1, 4, 12, 0), None),
+        (3, "Beta", datetime(2024, 1, 2, 7, 30), datetime(2024, 1, 3)),
+        (4, "Beta", datetime(2024, 1, 20, 8, 0), None),
+    ], "tramite_id long, label string, fecha_inicio_tramite timestamp_ntz, fecha_fin_tramite timestamp_ntz")
+    got = {r.municipio: r for r in open_case_aging(cases, index, datetime(2024, 1, 5, 17, 30)).collect()}
+    assert got["Alfa"].abiertos == 2 and float(got["Alfa"].dias_max) == 4.0
+    assert str(got["Alfa"].dias_prom) == "2.78"
+    assert got["Beta"].abiertos == 1 and float(got["Beta"].dias_max) == 0.0
