@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseclock.config import DEFAULT_AS_OF, NO_GROUPING, NO_UNIT
@@ -83,18 +83,24 @@ class CaseLayers:
     def grouped_mart(self) -> DataFrame:
         """Task mart rows with grupo_lbl, the group the stored map gives their row.
 
-        The map is built from these same raw rows, so each row's map group is the
-        group of the first row (file order) sharing its (case, order, folded
-        task): a window over that key -- one shuffle, spread over the case's
-        orders -- instead of building the map and joining it back.
+        The map is built from these same raw rows: each row gets the group of the
+        first row (file order) sharing its (case, order, folded task). One
+        classification pass serves both; the map is a partial aggregate (copies
+        of a line collapse map-side, however many there are) joined back on the
+        key, which adaptive execution broadcasts or skew-splits.
         """
         c = groups.classify(self.raw, self.rules, folded_task="__norm", out="__g",
                             out_without_signer="__g_nosigner")
-        w = Window.partitionBy("CODTRAMITE", "ORDEN", "__norm")
-        first = F.min(F.struct("source_file", "source_row", "__g")).over(w)["__g"]
-        mapped = F.when(F.trim(first) != "", first)
-        c = c.withColumn("grupo_lbl", F.coalesce(mapped, F.col("__g_nosigner")))
-        staged = staging.stage_tasks(c, keep=("grupo_lbl",))
+        gmap = (c.groupBy(F.col("CODTRAMITE").alias("__mc"), F.col("ORDEN").alias("__mo"),
+                          F.col("__norm").alias("__mn"))
+                .agg(F.min(F.struct("source_file", "source_row", "__g")).alias("__r"))
+                .select("__mc", "__mo", "__mn", F.col("__r.__g").alias("__m")))
+        cond = (c["CODTRAMITE"].eqNullSafe(gmap["__mc"]) & c["ORDEN"].eqNullSafe(gmap["__mo"])
+                & c["__norm"].eqNullSafe(gmap["__mn"]))
+        j = c.join(gmap, cond, "left")
+        mapped = F.when(F.trim(F.col("__m")) != "", F.col("__m"))
+        j = j.withColumn("grupo_lbl", F.coalesce(mapped, F.col("__g_nosigner")))
+        staged = staging.stage_tasks(j, keep=("grupo_lbl",))
         anchors = cases.anchor_orders(self.staged)
         return cases.task_mart(worktime.task_hours(staged, self.holidays, self.as_of), anchors)
 

@@ -116,7 +116,7 @@ def test_river_layer_invariants(spark, medium_folder):
                 assert len(ring) >= 1
 
 
-def test_window_group_assignment_equals_stored_map_join(spark, small_folder):
+def test_grouped_rows_equal_stored_map_join(spark, small_folder):
     from collections import Counter
 
     from caseclock.operators import groups
