@@ -78,9 +78,13 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     """
     checks = checks or project_checks()
     parts = []
+    # Tables that are the same DataFrame share one aggregate pass.
+    by_frame: dict[int, list[str]] = {}
     for table in dict.fromkeys(c.table for c in checks):
-        df = tables[table]
-        row_checks = [c for c in checks if c.table == table and c.violates is not None]
+        by_frame.setdefault(id(tables[table]), []).append(table)
+    for names in by_frame.values():
+        df = tables[names[0]]
+        row_checks = [c for c in checks if c.table in names and c.violates is not None]
         if row_checks:
             agg = df.agg(*[F.count(F.when(c.violates, 1)).alias(c.name) for c in row_checks])
             stack = F.explode(F.array(*[F.struct(F.lit(c.name).alias("check_name"),
@@ -88,7 +92,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
                                         for c in row_checks]))
             parts.append(agg.select(stack.alias("r")).select("r.*"))
         for c in checks:
-            if c.table == table and c.unique is not None:
+            if c.table in names and c.unique is not None:
                 dup = (df.where(F.col(c.unique).isNotNull()).groupBy(c.unique).count()
                        .where(F.col("count") > 1).agg(F.count(F.lit(1)).cast("long").alias("violations")))
                 parts.append(dup.select(F.lit(c.name).alias("check_name"), "violations"))

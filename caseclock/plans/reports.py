@@ -123,12 +123,14 @@ def simplify_lines_iterative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five checked tables, stored once; staged and hours rows are the task mart's rows."""
+    """The five checked tables; staged and hours rows are the task mart's rows (persisted,
+    since the summary and each failed check's rows read it)."""
+    from pyspark import StorageLevel
+
     from caseclock.operators import cases
-    from caseclock.plans.context import materialize
-    mart = materialize(inputs.task_mart(spark, folder), "checked_task_mart")
+    mart = inputs.task_mart(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return {"calendar": inputs.calendar(spark, folder), "staged": mart, "task_hours": mart,
-            "task_mart": mart, "case_mart": materialize(cases.case_mart(mart), "checked_case_mart")}
+            "task_mart": mart, "case_mart": cases.case_mart(mart)}
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +139,7 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     summary = quality.run_checks(tables)
     rows = summary.collect()
     quality.write_violations(tables, rows, warehouse_path(spark, "violations"))
+    tables["task_mart"].unpersist()
     return spark.createDataFrame(rows, summary.schema)
 
 
