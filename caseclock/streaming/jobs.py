@@ -17,6 +17,7 @@ from caseclock.functions.text import anchor_key
 from caseclock.functions.timeparse import coerce_timestamp
 from caseclock.operators import cases, groups, staging, worktime
 from caseclock.streaming.ledger import extract_stream, read_all, run_batches, with_row_key, write_batch
+from caseclock.tables import TASK_LOG
 
 SOURCE = ["source_file", "source_row"]
 
@@ -53,12 +54,19 @@ def stream_task_hours(spark: SparkSession, landing: str, calendar: DataFrame, ou
                     out_root, "task_hours", batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    return read_all(spark, out_root, "task_hours").drop("batch")
+    done = read_all(spark, out_root, "task_hours")
+    if done is None:
+        empty = spark.createDataFrame([], TASK_LOG)
+        return worktime.task_hours(staged_rows(empty), index, as_of).select(
+            *SOURCE, "tramite_id", "tarea_orden", *worktime.DURATION_COLUMNS)
+    return done.drop("batch")
 
 
 # --- case totals ---------------------------------------------------------------------------------
 
 PARTIAL_COLUMNS = ("n", "n_c", "sh_c", "nh_c", "sd_c", "nd_c", "sh", "nh")
+TOTALS_SCHEMA = ("tramite_id bigint, n_tareas bigint, n_tareas_sgc bigint, horas_habiles_sgc decimal(28,4), "
+                 "dias_habiles_sgc decimal(28,4), horas_habiles_todas decimal(28,4)")
 
 
 def case_order_partials(hours: DataFrame) -> DataFrame:
@@ -127,7 +135,8 @@ def stream_case_totals(spark: SparkSession, landing: str, calendar: DataFrame, o
         write_batch(merged, out_root, "totals_versions", batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    return _latest_totals(spark, out_root)
+    latest = _latest_totals(spark, out_root)
+    return latest if latest is not None else spark.createDataFrame([], TOTALS_SCHEMA)
 
 
 def _latest_totals(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame | None:
@@ -174,7 +183,10 @@ def stream_quarantine(spark: SparkSession, landing: str, out_root: str, checkpoi
         batch.unpersist()
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    return read_all(spark, out_root, "quarantine").drop("batch")
+    done = read_all(spark, out_root, "quarantine")
+    if done is None:
+        return spark.createDataFrame([], "source_file string, source_row bigint, CODTRAMITE bigint, motivo string")
+    return done.drop("batch")
 
 
 # --- per-file reconciliation ------------------------------------------------------------------------
@@ -198,7 +210,11 @@ def stream_file_reconciliation(spark: SparkSession, landing: str, out_root: str,
             raise RuntimeError(f"batch {batch_id}: loaded and read row counts differ")
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    return read_all(spark, out_root, "reconciliation").drop("batch")
+    done = read_all(spark, out_root, "reconciliation")
+    if done is None:
+        return spark.createDataFrame([], "source_file string, filas bigint, cargadas bigint, casos bigint, "
+                                         "fila_min bigint, fila_max bigint")
+    return done.drop("batch")
 
 
 # --- running group counts ------------------------------------------------------------------------------
@@ -215,6 +231,8 @@ def stream_group_counts(spark: SparkSession, landing: str, rules: groups.RuleSet
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
     partials = read_all(spark, out_root, "partials")
+    if partials is None:
+        return spark.createDataFrame([], "grupo string, filas bigint, casos bigint")
     return partials.groupBy("grupo").agg(F.sum("n").cast("long").alias("filas"),
                                          F.count_distinct("CODTRAMITE").alias("casos"))
 
@@ -246,7 +264,8 @@ def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: s
         write_batch(first.select("__line"), out_root, "seen", batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    return read_all(spark, out_root, "kept").drop("batch", "__line")
+    kept = read_all(spark, out_root, "kept")
+    return spark.createDataFrame([], TASK_LOG) if kept is None else kept.drop("batch", "__line")
 
 
 # --- snapshot refresh ----------------------------------------------------------------------------------
@@ -273,6 +292,11 @@ def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, o
         mart.write.mode("overwrite").parquet(f"{out_root}/case_mart")
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
+    if read_all(spark, out_root, "rows") is None:
+        return spark.createDataFrame([], "tramite_id bigint, n_tareas bigint, n_tareas_sgc bigint, "
+                                         "horas_habiles_sgc decimal(28,4), dias_habiles_sgc decimal(28,4), "
+                                         "horas_habiles_todas decimal(28,4), latitud double, longitud double, "
+                                         "origen_coordenada string")
     return spark.read.parquet(f"{out_root}/case_mart").select(
         "tramite_id", "n_tareas", "n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc",
         "horas_habiles_todas", "latitud", "longitud", "origen_coordenada")
