@@ -163,3 +163,17 @@ def test_open_case_aging_matches_day_count(spark):
     assert got["Alfa"].abiertos == 2 and float(got["Alfa"].dias_max) == 4.0
     assert str(got["Alfa"].dias_prom) == "2.78"
     assert got["Beta"].abiertos == 1 and float(got["Beta"].dias_max) == 0.0
+
+
+def test_no_personal_column_in_written_tables(spark, small_folder, tmp_path):
+    from caseclock.operators import groups
+    from caseclock.sources.extract import PERSONAL_COLUMNS, ingest_task_extract
+    from caseclock.tables import read_table
+    raw = read_table(spark, small_folder, "task_log")
+    bronze = ingest_task_extract(raw, str(tmp_path / "bronze"))
+    rules = groups.prepare_rules(read_table(spark, small_folder, "group_rules"),
+                                 read_table(spark, small_folder, "signer_roster"))
+    stored = groups.store_group_map(groups.group_map(raw, rules), str(tmp_path / "group_map"))
+    for df in (bronze, stored):
+        assert not {c.upper() for c in df.columns} & set(PERSONAL_COLUMNS)
+    assert bronze.count() == raw.count()

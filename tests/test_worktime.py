@@ -130,3 +130,25 @@ def test_plan_has_no_nested_loop_or_python(spark, small_folder):
     plan = inputs.case_mart(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_mart_plans_have_no_window_over_tasks(spark, small_folder):
+    from caseclock.plans import inputs
+    for df in (inputs.task_hours(spark, small_folder), inputs.task_mart(spark, small_folder),
+               inputs.case_mart(spark, small_folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "NestedLoopJoin" not in plan and "EvalPython" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_folder):
+    from caseclock.plans import inputs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            df = inputs.case_mart(spark, small_folder).repartition(int(n) + 2)
+            results.append(sorted(tuple(r) for r in df.collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
