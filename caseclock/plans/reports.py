@@ -143,11 +143,6 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, summary.schema)
 
 
-def hours_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from caseclock.operators import summaries
-    return summaries.hours_summary(inputs.task_hours(spark, folder))
-
-
 def ingest_task_extract(spark: SparkSession, folder: str) -> DataFrame:
     return extract.ingest_task_extract(inputs.raw_tasks(spark, folder), fresh_folder(spark, "bronze_tasks"))
 
