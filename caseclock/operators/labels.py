@@ -38,15 +38,16 @@ def with_titles(df: DataFrame, columns: dict[str, str], vocabulary: Column | Non
 
 
 def display_labels(staged: DataFrame) -> DataFrame:
-    """Title-cased task name, grouping, unit, process and task status labels."""
-    return staged.select(
-        "tramite_id", "tarea_orden", "tarea_nombre",
-        title_case(F.col("tarea_nombre")).alias("nombre_lbl"),
-        F.coalesce(title_case(F.col("agrupacion_sgc")), F.lit(NO_GROUPING)).alias("agr_lbl"),
-        F.coalesce(title_case(F.col("estado_sgc")), F.lit(NO_UNIT)).alias("sgc_lbl"),
-        title_case(F.col("proceso")).alias("proceso_lbl"),
-        title_case(F.col("estado_tarea")).alias("estado_lbl"),
-    )
+    """Title-cased task name, grouping, unit, process and task status labels, row for row."""
+    rows = staged.select("tramite_id", "tarea_orden", "tarea_nombre", "agrupacion_sgc", "estado_sgc",
+                         "proceso", "estado_tarea")
+    titled = with_titles(rows, {"nombre_lbl": "tarea_nombre", "__agr": "agrupacion_sgc", "__sgc": "estado_sgc",
+                                "proceso_lbl": "proceso", "estado_lbl": "estado_tarea"})
+    return titled.select(
+        "tramite_id", "tarea_orden", "tarea_nombre", "nombre_lbl",
+        F.coalesce(F.col("__agr"), F.lit(NO_GROUPING)).alias("agr_lbl"),
+        F.coalesce(F.col("__sgc"), F.lit(NO_UNIT)).alias("sgc_lbl"),
+        "proceso_lbl", "estado_lbl")
 
 
 def _municipality_pre(c: Column) -> tuple[Column, Column]:

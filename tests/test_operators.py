@@ -177,3 +177,40 @@ def test_no_personal_column_in_written_tables(spark, small_folder, tmp_path):
     for df in (bronze, stored):
         assert not {c.upper() for c in df.columns} & set(PERSONAL_COLUMNS)
     assert bronze.count() == raw.count()
+
+
+def test_display_labels_equal_row_wise_title_case(spark, small_folder):
+    from caseclock.functions.text import title_case
+    from caseclock.operators import labels
+    from caseclock.plans import inputs
+    staged = inputs.staged_tasks(spark, small_folder)
+    got = labels.display_labels(staged)
+    want = staged.select(
+        "tramite_id", "tarea_orden", "tarea_nombre", title_case(F.col("tarea_nombre")).alias("nombre_lbl"),
+        F.coalesce(title_case(F.col("agrupacion_sgc")), F.lit("Sin agrupación")).alias("agr_lbl"),
+        F.coalesce(title_case(F.col("estado_sgc")), F.lit("Sin unidad SGC")).alias("sgc_lbl"),
+        title_case(F.col("proceso")).alias("proceso_lbl"), title_case(F.col("estado_tarea")).alias("estado_lbl"))
+    from collections import Counter
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_approximate_queries_meet_their_bounds(spark, medium_folder):
+    from caseclock.plans import dashboard, reports
+    exact = {r.g: r.ntr for r in dashboard.group_kpis(spark, medium_folder).collect()}
+    approx = {r.g: r.ntr_aprox for r in reports.approx_cases_per_group(spark, medium_folder).collect()}
+    assert set(exact) == set(approx)
+    for g, n in exact.items():
+        assert abs(approx[g] - n) <= 0.05 * n
+    from caseclock.plans import inputs
+    cm = inputs.case_mart(spark, medium_folder).where(F.col("dias_habiles_sgc").isNotNull())
+    values = {}
+    for r in cm.select("clasificacion_permiso", "dias_habiles_sgc").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in reports.approx_case_days_quantiles(spark, medium_folder).collect():
+        vals = sorted(values[r.clasificacion_permiso])
+        n = len(vals)
+        assert r.casos == n and r.p50 in vals and r.p90 in vals
+        lo50, hi50 = vals.index(r.p50), n - 1 - vals[::-1].index(r.p50)
+        assert min(abs(k + 1 - 0.5 * n) for k in range(lo50, hi50 + 1)) <= 0.01 * n + 1
+        lo90, hi90 = vals.index(r.p90), n - 1 - vals[::-1].index(r.p90)
+        assert min(abs(k + 1 - 0.9 * n) for k in range(lo90, hi90 + 1)) <= 0.01 * n + 1
