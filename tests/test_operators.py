@@ -214,3 +214,31 @@ def test_approximate_queries_meet_their_bounds(spark, medium_folder):
         assert min(abs(k + 1 - 0.5 * n) for k in range(lo50, hi50 + 1)) <= 0.01 * n + 1
         lo90, hi90 = vals.index(r.p90), n - 1 - vals[::-1].index(r.p90)
         assert min(abs(k + 1 - 0.9 * n) for k in range(lo90, hi90 + 1)) <= 0.01 * n + 1
+
+
+def test_unit_learning_meets_its_bar(spark, medium_folder):
+    from caseclock.functions.text import fold
+    from caseclock.operators import learn
+    from caseclock.plans.context import CaseLayers
+    p = CaseLayers(spark, medium_folder, store=False)
+    examples = learn.unit_examples(p.raw, p.rules, p.table("group_rules"))
+    preds, report = learn.learn_units(examples)
+    used = report["holdout_accuracy"] if report["used"] == "back-off model" else report["baseline_accuracy"]
+    assert used >= report["baseline_accuracy"]
+    assert 0.0 <= report["baseline_accuracy"] <= 1.0
+    blank = p.raw.where(fold(F.col("ESTADOSGC")) == "").count()
+    assert preds.count() == blank
+    names = {r[0] for r in p.table("group_rules").select("group_name").distinct().collect()}
+    assert {r[0] for r in preds.select("grupo_predicho").distinct().collect()} <= names
+
+
+def test_duration_forecast_covers_open_cases(spark, small_folder):
+    from caseclock.operators import learn
+    from caseclock.plans.context import CaseLayers
+    p = CaseLayers(spark, small_folder, store=False)
+    preds, report = learn.predict_case_duration(learn.case_features(p.case_mart, p.task_mart))
+    open_ids = {r[0] for r in p.case_mart.where(F.col("fecha_decide").isNull()).select("tramite_id").collect()}
+    rows = preds.collect()
+    assert {r.tramite_id for r in rows} == open_ids
+    assert all(r.dias_predichos >= 0 for r in rows)
+    assert report["used"] in ("gradient-boosted trees", "segment means")
