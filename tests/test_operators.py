@@ -242,3 +242,22 @@ def test_duration_forecast_covers_open_cases(spark, small_folder):
     assert {r.tramite_id for r in rows} == open_ids
     assert all(r.dias_predichos >= 0 for r in rows)
     assert report["used"] in ("gradient-boosted trees", "segment means")
+
+
+def test_weekly_refresh_exports_feeds_when_checks_pass(spark, small_folder, tmp_path):
+    from caseclock.plans.refresh import weekly_refresh
+    tables = tmp_path / "tables"
+    raw = spark.read.parquet(f"{small_folder}/task_log.parquet")
+    raw.where(F.col("CODTRAMITE").isNotNull() & F.col("ORDEN").isNotNull()).write.parquet(
+        str(tables / "task_log.parquet"))
+    cal = spark.read.parquet(f"{small_folder}/nonworking_days.parquet")
+    cal.withColumn("__d", F.to_date("D_DIA")).dropDuplicates(["__d"]).drop("__d").write.parquet(
+        str(tables / "nonworking_days.parquet"))
+    for name in ("group_rules", "signer_roster", "label_spellings"):
+        spark.read.parquet(f"{small_folder}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
+    report = {r.output_name: r for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
+    assert all(r.published for r in report.values()), report
+    cases = spark.read.parquet(str(tmp_path / "wh" / "case_mart")).count()
+    assert report["case_feed"].rows_written == cases == report["task_feed"].rows_written
+    again = {r.output_name: r.rows_written for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
+    assert again == {k: v.rows_written for k, v in report.items()}
