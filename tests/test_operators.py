@@ -261,3 +261,14 @@ def test_weekly_refresh_exports_feeds_when_checks_pass(spark, small_folder, tmp_
     assert report["case_feed"].rows_written == cases == report["task_feed"].rows_written
     again = {r.output_name: r.rows_written for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
     assert again == {k: v.rows_written for k, v in report.items()}
+
+
+def test_river_label_points_lie_on_their_lines(spark, medium_folder):
+    from caseclock.plans import reports
+    river = {r.segment_id: r for r in reports.river_layer(spark, medium_folder).collect()}
+    labels = reports.river_label_points(spark, medium_folder).collect()
+    candidates = sorted(k for k, r in river.items() if r.RIO == 1 and r.N_QUEBRADA is not None)
+    assert sorted(r.segment_id for r in labels) == candidates[:60]
+    for lab in labels:
+        verts = [(v.x, v.y) for part in river[lab.segment_id].coords for ring in part for v in ring]
+        assert min(abs(x - lab.lon) + abs(y - lab.lat) for x, y in verts) <= 2e-6
