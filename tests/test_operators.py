@@ -272,3 +272,17 @@ def test_river_label_points_lie_on_their_lines(spark, medium_folder):
     for lab in labels:
         verts = [(v.x, v.y) for part in river[lab.segment_id].coords for ring in part for v in ring]
         assert min(abs(x - lab.lon) + abs(y - lab.lat) for x, y in verts) <= 2e-6
+
+
+def test_vertex_conversion_keeps_every_vertex(spark, medium_folder):
+    from caseclock.plans import reports
+    from tests.compare import duck
+    con = duck(medium_folder)
+    want = con.sql("""
+        select count(*) from (
+            select unnest(r) as v from (
+                select unnest(p) as r from (select unnest(coords) as p from boundary_shapes)))""").fetchall()[0][0]
+    out = reports.grid_vertices_to_lonlat(spark, medium_folder)
+    assert out.count() == want
+    assert out.where(F.col("lon").isNull() | F.col("lat").isNull()).count() == 0
+    assert out.select("shape_id", "part", "ring", "vertex").distinct().count() == want
