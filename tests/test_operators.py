@@ -286,3 +286,17 @@ def test_vertex_conversion_keeps_every_vertex(spark, medium_folder):
     assert out.count() == want
     assert out.where(F.col("lon").isNull() | F.col("lat").isNull()).count() == 0
     assert out.select("shape_id", "part", "ring", "vertex").distinct().count() == want
+
+
+def test_municipality_layer_rings_stay_valid(spark, medium_folder):
+    from caseclock.plans import reports
+    layer = reports.municipality_layer(spark, medium_folder).collect()
+    source = {(r.shape_id, round(r.lon, 9), round(r.lat, 9))
+              for r in reports.grid_vertices_to_lonlat(spark, medium_folder).collect()}
+    assert layer
+    for f in layer:
+        for part in f.coords:
+            for ring in part:
+                pts = [(v.x, v.y) for v in ring]
+                assert pts[0] == pts[-1] and len(pts) >= 4
+                assert all((f.shape_id, round(x, 9), round(y, 9)) in source for x, y in pts)
