@@ -300,3 +300,16 @@ def test_municipality_layer_rings_stay_valid(spark, medium_folder):
                 pts = [(v.x, v.y) for v in ring]
                 assert pts[0] == pts[-1] and len(pts) >= 4
                 assert all((f.shape_id, round(x, 9), round(y, 9)) in source for x, y in pts)
+
+
+def test_line_simplification_counts_and_ends(spark, medium_folder):
+    from caseclock.plans import reports
+    out = {r.segment_id: r for r in reports.simplify_lines_iterative(spark, medium_folder).collect()}
+    raw = {r.segment_id: r for r in spark.read.parquet(f"{medium_folder}/river_segments.parquet").collect()}
+    assert out
+    for sid, r in out.items():
+        parts_in = [ring for part in raw[sid].coords for ring in part if ring]
+        assert r.kept + r.dropped == sum(len(p) for p in parts_in)
+        assert r.kept == sum(len(p) for p in r.parts)
+        for p_in, p_out in zip(parts_in, r.parts):
+            assert len(p_out) == (1 if len(p_in) == 1 else max(2, len(p_out)))
