@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseclock.llm import hosts, mixing, private, quality, secrets, spans, token_counts
+from caseclock.llm import (benchmark, hosts, language, mixing, private, quality, secrets, similar, spans,
+                           token_counts)
 from caseclock.llm.storage import stored
 
 
@@ -68,3 +69,21 @@ def found_private_data(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select(
         "doc_id", *map(of_kind, private.KINDS),
         F.sha2(spans.joined_text(base), 256).alias("base_sha256"), spans.joined_text(F.col("all")).alias("spans"))
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    train = docs.where("not coalesce(held_out, true) and lang is not null").select("lang", "text")
+    model = language.train_languages(train)
+    return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text", "nats", "accepted")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that copy a benchmark item, with the item, the score and the place."""
+    return benchmark.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-identical documents that each document belongs to."""
+    return similar.similar_documents(documents(spark, folder))
