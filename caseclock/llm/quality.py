@@ -130,3 +130,10 @@ def judge_quality(docs: DataFrame, ratios: list[float], p: QualityParameters = Q
                         | (100 * F.col("n_repeat_words") > p.max_repeated_percent * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr_score") >= p.threshold))
             .drop("_q_hashes", "_q_slots"))
+
+
+def keep_good(docs: DataFrame, ratios: list[float], p: QualityParameters = QualityParameters(), text: str = "text") -> DataFrame:
+    """The rows whose verdict is to keep them, with their own columns only."""
+    judged = judge_quality(docs.withColumn("_q_row", F.struct(*docs.columns)), ratios, p, text)
+    # Exploding instead of filtering: a filter would move below the measures and repeat them for each use.
+    return judged.select("_q_row", F.explode(F.when(F.col("kept"), F.array(F.lit(1))))).select("_q_row.*")

@@ -16,7 +16,7 @@ from caseclock.llm.storage import stored
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules or read unlike the trusted ones."""
     ratios = quality.log_ratios(docs, jobs.trusted_documents(spark, folder))
-    return quality.judge_quality(docs, ratios).where("kept").select(*docs.columns)
+    return quality.keep_good(docs, ratios)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
