@@ -22,8 +22,8 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures, rule result, likelihood score and verdict of every document."""
     docs = documents(spark, folder).select("doc_id", "text")
-    ratios = quality.log_ratios(docs, trusted_documents(spark, folder))
-    return quality.judge_quality(docs, ratios).select(
+    model = quality.fit_quality(docs, trusted_documents(spark, folder))
+    return quality.judge_quality(docs, model).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr_score")
 
 

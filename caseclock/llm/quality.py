@@ -2,7 +2,8 @@
 
 The verdict compares two multinomials over hashed words and word pairs: one counted over a
 trusted sample, one over the whole corpus. A document's score is the mean log ratio per n-gram,
-so long and short documents are judged alike, and every document gets the same fixed threshold.
+so long and short documents are judged alike, and every document gets the same threshold: the
+lowest score of trusted documents that were not counted.
 """
 
 from __future__ import annotations
@@ -25,13 +26,22 @@ class QualityParameters:
     min_words: int = 50
     max_repeated_percent: int = 50
     buckets: int = 16_384
-    smoothing: float = 0.5
-    #: Lowest mean log ratio (nats per n-gram) of a kept document.
-    threshold: float = -0.05
+    #: Occurrences that a bucket must have for its ratio to count half.
+    smoothing: float = 8.0
+    #: How far below the lowest trusted score a document may lie and still be kept.
+    margin: float = 0.01
     #: Upper bound on the trusted documents that the target model is counted over.
     trusted_sample: int = 20_000
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    #: log(trusted share / corpus share) of each bucket.
+    ratios: tuple[float, ...]
+    #: Lowest mean log ratio (nats per n-gram) of a kept document.
+    threshold: float
+
+
 def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE, -1), "")
 
@@ -90,50 +100,53 @@ def _features(hashes: str, buckets: int) -> Column:
                     F.transform(_run_starts(h, 2), lambda x, i: F.pmod(_run_hash(h, x, i, 2), n).cast("int")))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, p: QualityParameters = QualityParameters(),
-               text: str = "text", key: str = "doc_id") -> list[float]:
-    """Smoothed log(trusted share / corpus share) of each bucket; always `p.buckets` numbers.
+def fit_quality(docs: DataFrame, trusted: DataFrame, p: QualityParameters = QualityParameters(),
+                text: str = "text", key: str = "doc_id") -> QualityModel:
+    """Counts both multinomials and finds the threshold.
 
-    The corpus side counts every document. The trusted side counts at most `p.trusted_sample`
-    documents named by the key column of `trusted`, chosen by hash so that reruns agree.
+    The corpus side counts every document. The trusted side has at most `p.trusted_sample` documents
+    named by the key column of `trusted`, chosen by hash so that reruns agree; every fifth of them
+    only sets the threshold. Without trusted documents nothing is rejected by score.
     """
     names = (trusted.select(F.col(key).alias("_q_key")).where("_q_key is not null").distinct()
-             .orderBy(F.xxhash64("_q_key"), "_q_key").limit(p.trusted_sample).withColumn("_q_trusted", F.lit(1)))
+             .withColumn("_q_order", F.xxhash64("_q_key")).orderBy("_q_order", "_q_key").limit(p.trusted_sample)
+             .select("_q_key", (F.pmod("_q_order", F.lit(5)) == 0).alias("_q_held")))
     counts = (docs.select(F.col(key).alias("_q_key"), F.transform(word_list(F.col(text)), lambda w: F.xxhash64(w)).alias("_q_hashes"))
-              .join(F.broadcast(names), "_q_key", "left")
-              .select(F.coalesce("_q_trusted", F.lit(0)).alias("t"), F.explode(_features("_q_hashes", p.buckets)).alias("b"))
+              .join(F.broadcast(names.where("not _q_held")), "_q_key", "left")
+              .select((~F.coalesce("_q_held", F.lit(True))).cast("long").alias("t"), F.explode(_features("_q_hashes", p.buckets)).alias("b"))
               .groupBy("b").agg(F.count("*").alias("raw"), F.sum("t").alias("good")))
     rows = counts.collect()  # at most p.buckets rows
-    a, n = p.smoothing, p.buckets
-    raw_all, good_all = sum(r["raw"] for r in rows), sum(r["good"] for r in rows)
-    ratio = lambda good, raw: math.log((good + a) / (good_all + a * n)) - math.log((raw + a) / (raw_all + a * n))
-    out = [ratio(0, 0)] * n
+    share = sum(r["good"] for r in rows) / max(1, sum(r["raw"] for r in rows))
+    out = [0.0] * p.buckets
     for r in rows:
-        out[r["b"]] = ratio(r["good"], r["raw"])
-    return out
+        out[r["b"]] = math.log((r["good"] + p.smoothing) / (r["raw"] * share + p.smoothing))
+    held = docs.select(F.col(key).alias("_q_key"), F.col(text).alias("text")).join(F.broadcast(names.where("_q_held")), "_q_key", "left_semi")
+    scores = judge_quality(held, QualityModel(tuple(out), -math.inf), p).select("base_failed", "llr_score")
+    lowest = scores.agg(F.min(F.when(~F.col("base_failed"), F.col("llr_score")))).first()[0]
+    return QualityModel(tuple(out), -math.inf if lowest is None else lowest - p.margin)
 
 
-def judge_quality(docs: DataFrame, ratios: list[float], p: QualityParameters = QualityParameters(),
+def judge_quality(docs: DataFrame, model: QualityModel, p: QualityParameters = QualityParameters(),
                   text: str = "text") -> DataFrame:
     """Adds the text measures, `base_failed`, `llr_score` and `kept` to every row.
 
     A null text has no words: it fails the length rule, scores 0 and is not kept. Rows are judged
     alone, so repeated rows get the same verdict. Added columns replace input columns of the same name.
     """
-    table = F.split(F.lit(",".join(f"{x:.5g}" for x in ratios)), ",").cast("array<double>")  # folded to one constant
-    scored = _repeated_words(_measures(docs, text)).withColumn("_q_slots", _features("_q_hashes", len(ratios)))
+    table = F.split(F.lit(",".join(f"{x:.5g}" for x in model.ratios)), ",").cast("array<double>")  # folded to one constant
+    scored = _repeated_words(_measures(docs, text)).withColumn("_q_slots", _features("_q_hashes", len(model.ratios)))
     total = F.aggregate("_q_slots", F.lit(0.0), lambda acc, b: acc + F.get(table, b))
     return (scored.withColumns({
                 "n_words": F.size("_q_hashes").cast("long"),
                 "llr_score": F.when(F.size("_q_slots") > 0, total / F.size("_q_slots")).otherwise(0.0)})
             .withColumn("base_failed", (F.col("n_words") < p.min_words)
                         | (100 * F.col("n_repeat_words") > p.max_repeated_percent * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("llr_score") >= p.threshold))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("llr_score") >= F.lit(model.threshold)))
             .drop("_q_hashes", "_q_slots"))
 
 
-def keep_good(docs: DataFrame, ratios: list[float], p: QualityParameters = QualityParameters(), text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, model: QualityModel, p: QualityParameters = QualityParameters(), text: str = "text") -> DataFrame:
     """The rows whose verdict is to keep them, with their own columns only."""
-    judged = judge_quality(docs.withColumn("_q_row", F.struct(*docs.columns)), ratios, p, text)
+    judged = judge_quality(docs.withColumn("_q_row", F.struct(*docs.columns)), model, p, text)
     # Exploding instead of filtering: a filter would move below the measures and repeat them for each use.
     return judged.select("_q_row", F.explode(F.when(F.col("kept"), F.array(F.lit(1))))).select("_q_row.*")

@@ -15,8 +15,8 @@ from caseclock.llm.storage import stored
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules or read unlike the trusted ones."""
-    ratios = quality.log_ratios(docs, jobs.trusted_documents(spark, folder))
-    return quality.keep_good(docs, ratios)
+    model = quality.fit_quality(docs, jobs.trusted_documents(spark, folder))
+    return quality.keep_good(docs, model)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
