@@ -1,7 +1,7 @@
 """N-gram Jaccard join: links all documents whose word-shingle sets are similar enough.
 
-Texts with equal sets are joined first. Two sets above the threshold must share one of their
-rarest shingles, so documents meet in groups named by shared rare shingles. Inside a group a
+Texts with equal sets are joined first. Two sets above the threshold must share several of their
+rarest shingles, so documents that share enough of them meet in groups named by these shingles. Inside a group a
 signature tree holds OR-combined bitmaps and size ranges; walking it against itself prunes node
 pairs whose largest possible overlap is too small, and what is left is counted exactly.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseclock.llm import words
@@ -21,6 +21,10 @@ from caseclock.llm.components import components
 from caseclock.llm.storage import stored
 
 
+#: Size of the bitmap that keeps unconcerned texts out of the last join: 2 MB.
+FILTER_BITS = 24
+
+
 @dataclass(frozen=True)
 class JoinParameters:
     width: int = 4
@@ -80,6 +84,11 @@ def _common_shingles(docs: DataFrame, n_docs: int, p: JoinParameters) -> np.ndar
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def least_shared(n):
+    """How many of its first shingles a set of `n` shares with every similar one; works on columns too."""
+    return 1 + (F.floor(n / 20) if isinstance(n, Column) else n // 20)
+
+
 def _signatures(docs: DataFrame, common: np.ndarray, p: JoinParameters) -> DataFrame:
     """Per document: set size, a 128-bit key of its set, and the shingles one of which a similar set must share."""
     known = docs.sparkSession.sparkContext.broadcast(common)
@@ -95,7 +104,7 @@ def _signatures(docs: DataFrame, common: np.ndarray, p: JoinParameters) -> DataF
                 mixed = words.mix(s)
                 one.append(np.add.reduce(mixed, dtype=np.uint64))
                 two.append(np.bitwise_xor.reduce(words.mix(mixed + np.uint64(n))) if n else np.uint64(0))
-                keep = n + p.percent * n // -100 + 1 if n else 0
+                keep = n + p.percent * n // -100 + least_shared(n) if n else 0
                 usual, _ = index.find(s)
                 if len(usual):
                     s = s.copy()
@@ -175,6 +184,26 @@ class SignatureTree:
         return group
 
 
+def _probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leaves out most rows whose id is not in `ids`, by a bitmap of fixed size that goes to every task.
+
+    Each id sets one of 2**FILTER_BITS bits, so the rows that stay hold all rows with a listed id.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS).cast("long"))
+    packed = (ids.select(slot.alias("s")).distinct().groupBy(F.shiftright("s", 6).alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("bits")).toPandas())
+    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    table[packed["word"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
+    known = rows.sparkSession.sparkContext.broadcast(table)
+
+    def search(batches):
+        for batch in batches:
+            s = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((known.value[s >> 6] >> (s & 63) & 1).astype(bool)))
+
+    return rows.where("id is not null").select("id", "text", slot.alias("s")).mapInArrow(search, "id long, text string")
+
+
 def _links_in_group(p: JoinParameters):
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -201,12 +230,15 @@ def similar_documents(docs: DataFrame, p: JoinParameters = JoinParameters(), tex
     heads = (signed.join(classes.withColumnRenamed("rep", "id"), ["id", "n", "k1", "k2"], "left_semi")
              .select("id", "n", F.explode("head").alias("shingle")))
     shared = stored(heads.groupBy("shingle").agg(F.count("*").alias("c"), F.min("id").alias("home")).where("c > 1").select("shingle", "home"), "shared-shingles")
-    met = stored(heads.join(shared, "shingle").select("home", "id", "n").distinct(), "groups")
-    blocks = met.groupBy("home").agg(F.ceil(F.sum(F.col("n") + 500) / p.block_shingles).alias("m"))
+    met = stored(heads.join(shared, "shingle").groupBy("home", "id", "n").agg(F.count("*").alias("c")), "groups")
+    near = met.groupBy("id", "n").agg(F.sum("c").alias("c")).where(F.col("c") >= least_shared(F.col("n"))).select("id")
+    met = stored(met.join(near, "id").select("home", "id", "n"), "near-groups")
+    blocks = (met.groupBy("home").agg(F.ceil(F.sum(F.col("n") + 500) / p.block_shingles).alias("m"), F.count("*").alias("c"))
+              .where("c > 1").drop("c"))
     dealt = (met.join(blocks, "home").withColumn("own", F.pmod(F.xxhash64("id"), "m"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)))
              .select("id", "home", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = (dealt.join(rows, "id").groupBy("home", "i", "j").applyInArrow(_links_in_group(p), "a long, b long"))
+    links = (dealt.join(_probably_in(rows, met), "id").groupBy("home", "i", "j").applyInArrow(_links_in_group(p), "a long, b long"))
     joined = components(links).withColumnRenamed("id", "rep")
     found = stored(classes.join(joined, "rep", "left").select("n", "k1", "k2", F.coalesce("component", "rep").alias("component")), "set-components")
     return (signed.select("id", "n", "k1", "k2").join(found, ["n", "k1", "k2"], "left")
