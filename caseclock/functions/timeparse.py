@@ -7,7 +7,7 @@ to a wall-clock ``timestamp_ntz``; anything unparsable becomes NULL.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,16 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
+def plus_micros(base: datetime, micros: Column) -> Column:
+    """``base`` plus a whole number of microseconds, NULL outside the years 1 to 9999."""
+    n = micros.try_cast("long")
+    first, last = ((t - base) // timedelta(microseconds=1) for t in (datetime.min, datetime.max))
+    return F.timestamp_add("MICROSECOND", F.when(n.between(first, last), n), F.lit(base).cast("timestamp_ntz"))
+
+
 def plus_seconds(base: datetime, seconds: Column) -> Column:
     """``base`` plus a whole number of seconds, NULL when out of range."""
-    secs = seconds.try_cast("long")
-    return F.timestamp_add("SECOND", secs, F.lit(base).cast("timestamp_ntz"))
+    return plus_micros(base, seconds * 1e6)
 
 
 def serial_to_timestamp(days: Column) -> Column:
@@ -41,8 +47,7 @@ def serial_to_timestamp(days: Column) -> Column:
 def epoch_to_timestamp(value: Column, seconds_per_unit: float) -> Column:
     """Epoch count in a given unit to timestamp at microsecond precision."""
     micros = F.round(value.cast("double") * (seconds_per_unit * 1e6))
-    return F.timestamp_add("MICROSECOND", micros.try_cast("long"),
-                           F.lit(UNIX_EPOCH).cast("timestamp_ntz"))
+    return plus_micros(UNIX_EPOCH, micros)
 
 
 def decision_form(text: Column) -> Column:
@@ -107,6 +112,5 @@ def infer_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
         if unit:
             converted[c] = epoch_to_timestamp(v, unit)
         else:
-            converted[c] = F.timestamp_add("MICROSECOND", F.round(v * 86400e6).try_cast("long"),
-                                           F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+            converted[c] = plus_micros(SERIAL_EPOCH, F.round(v * 86400e6))
     return df.withColumns(converted)

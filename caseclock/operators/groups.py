@@ -8,6 +8,7 @@ expressions built from the rule rows, in rule_id order.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
@@ -20,9 +21,8 @@ from caseclock.functions.text import fold, key_of_fold, tidy_unit, unit_key
 log = logging.getLogger(__name__)
 
 # Rule and roster tables are hand-maintained; past this many rows they are joined
-# without the broadcast hint and substring rules refuse to become expressions.
+# without the broadcast hint.
 MAX_BROADCAST_RULES = 100_000
-MAX_SUBSTRING_RULES = 1_000
 # Distinct (task, unit, signer) values are broadcast back to the rows up to this count.
 MAX_BROADCAST_COMBOS = 1_000_000
 
@@ -34,19 +34,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def _contains_all(text: Column, parts: list[str], normaliser) -> Column:
-    """True when every normalised part occurs in ``text``."""
-    cond = F.lit(True)
-    for p in parts:
-        cond = cond & (F.instr(text, normaliser(F.lit(p))) > 0)
-    return cond
-
-
-def _first_substring_group(text: Column, rules: list[tuple[list[str], str]], normaliser) -> Column:
-    out = F.lit(None).cast("string")
-    for parts, group in reversed(rules):
-        out = F.when(_contains_all(text, parts, normaliser), F.lit(group)).otherwise(out)
-    return out
+def _first_substring_group(text: Column, rules: list[tuple[list[str], str]]) -> Column:
+    """Group of the first rule whose parts all occur in ``text``; the rules are one constant array."""
+    table = F.from_json(F.lit(json.dumps([{"parts": p, "group": g} for p, g in rules])), "array<struct<parts:array<string>,group:string>>")
+    fits = F.filter(table, lambda r: F.forall(r["parts"], lambda p: text.contains(p)))
+    return F.get(fits, F.lit(0))["group"]
 
 
 @dataclass
@@ -55,7 +47,7 @@ class RuleSet:
 
     The size checks (one count per table) decide whether lookups are
     broadcast; the substring rules, being evaluated as expressions, are read
-    in rule_id order and capped.
+    in rule_id order.
     """
 
     override: DataFrame
@@ -87,11 +79,11 @@ def signer_lookup(roster: DataFrame, small: bool = True) -> DataFrame:
 def prepare_rules(rules: DataFrame, roster: DataFrame | None) -> RuleSet:
     small = rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
     rows = (rules.where(F.col("rule_kind").isin("unit_contains", "task_contains"))
-            .select("rule_id", "rule_kind", "match_text", "group_name").orderBy("rule_id")
-            .limit(MAX_SUBSTRING_RULES + 1).collect())
-    if len(rows) > MAX_SUBSTRING_RULES:
-        raise ValueError(f"more than {MAX_SUBSTRING_RULES} substring rules")
-    subs = {k: [(r["match_text"].split("|"), r["group_name"]) for r in rows if r["rule_kind"] == k]
+            .select("rule_id", "rule_kind", "group_name", F.transform(
+                F.split("match_text", r"\|", -1),
+                lambda p: F.when(F.col("rule_kind") == "unit_contains", unit_key(p)).otherwise(fold(p))).alias("parts"))
+            .orderBy("rule_id").collect())
+    subs = {k: [(r["parts"], r["group_name"]) for r in rows if r["rule_kind"] == k]
             for k in ("unit_contains", "task_contains")}
     signers = None
     if roster is not None:
@@ -139,14 +131,14 @@ def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str
     tmp = tmp.join(rules.alias, F.col("__uk") == F.col("g_alias_key"), "left")
     tmp = tmp.join(rules.fallback, F.col("__t") == F.col("g_fallback_key"), "left")
     unit_group = (F.when(F.col("__ufold") == "", F.lit(None).cast("string"))
-                  .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains, unit_key),
+                  .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains),
                                         F.col("g_alias"), tidy_unit(u_col))))
     group = F.coalesce(F.col("g_override"), F.col("g_signer"), unit_group, F.col("g_fallback"),
-                       _first_substring_group(F.col("__t"), rules.task_contains, fold), F.lit(NO_GROUP))
+                       _first_substring_group(F.col("__t"), rules.task_contains), F.lit(NO_GROUP))
     extra = [F.col("__t").alias(folded_task)] if folded_task else []
     if out_without_signer:
         extra.append(F.coalesce(F.col("g_override"), unit_group, F.col("g_fallback"),
-                                _first_substring_group(F.col("__t"), rules.task_contains, fold),
+                                _first_substring_group(F.col("__t"), rules.task_contains),
                                 F.lit(NO_GROUP)).alias(out_without_signer))
     lookup = bounded_broadcast(tmp.select(*[F.col(f"__k{i}") for i in range(len(keys))], group.alias(out), *extra),
                                MAX_BROADCAST_COMBOS)
@@ -164,7 +156,7 @@ def unit_group(df: DataFrame, rules: RuleSet, unit: str, out: str) -> DataFrame:
     tmp = units.withColumn("__ufold", fold(F.col("__u"))).withColumn("__uk", key_of_fold(F.col("__ufold")))
     tmp = tmp.join(rules.alias, F.col("__uk") == F.col("g_alias_key"), "left")
     value = (F.when(F.col("__ufold") == "", F.lit(None).cast("string"))
-             .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains, unit_key),
+             .otherwise(F.coalesce(_first_substring_group(F.col("__uk"), rules.unit_contains),
                                    F.col("g_alias"), tidy_unit(F.col("__u")))))
     lookup = bounded_broadcast(tmp.select("__u", value.alias(out)), MAX_BROADCAST_COMBOS)
     return df.join(lookup, df[unit].eqNullSafe(lookup["__u"]), "left").drop("__u")

@@ -113,34 +113,47 @@ def _segment_means(train: DataFrame, rows: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.coalesce("__m2", "__m1", overall)).drop("__m2", "__m1")
 
 
+ATTRIBUTES = ("clase", "tipo", "unidad")
+
+
+def _with_target_means(train: DataFrame, rows: DataFrame, weight: float = 10.0) -> DataFrame:
+    """Adds each attribute's mean days over the training rows, drawn towards the overall mean for rare values."""
+    mean = train.agg(F.coalesce(F.avg("dias"), F.lit(0.0))).scalar()
+    for c in ATTRIBUTES:
+        known = train.groupBy(c).agg(F.sum("dias").alias("__s"), F.count("dias").alias("__n"))
+        rows = (rows.join(known, c, "left")
+                .withColumn(f"{c}_i", (F.coalesce("__s", F.lit(0.0)) + weight * mean) / (F.coalesce("__n", F.lit(0)) + weight))
+                .drop("__s", "__n"))
+    return rows
+
+
 def predict_case_duration(features: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
     """Train on decided cases with counted days; predict the open (undecided) cases.
 
     Gradient-boosted trees compete with segment means on a held-out fifth of
     the decided cases; the one with the lower RMSE makes the predictions.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     decided = features.where(F.col("fecha_decide").isNotNull() & F.col("dias").isNotNull())
     open_cases = features.where(F.col("fecha_decide").isNull())
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in ("clase", "tipo", "unidad")]
     vec = VectorAssembler(inputCols=["clase_i", "tipo_i", "unidad_i", "early_hours", "early_tasks", "anio"],
                           outputCol="x")
-    gbt = GBTRegressor(featuresCol="x", labelCol="dias", maxIter=20, maxDepth=3, maxBins=64, seed=seed)
+    gbt = GBTRegressor(featuresCol="x", labelCol="dias", maxIter=20, maxDepth=3, seed=seed)
     train, test = decided.randomSplit([0.8, 0.2], seed=seed)
-    model = Pipeline(stages=[*idx, vec, gbt]).fit(train)
+    prepared = lambda rows: vec.transform(_with_target_means(train, rows))
+    model = gbt.fit(prepared(train))
     rmse = RegressionEvaluator(labelCol="dias", predictionCol="prediction", metricName="rmse")
     has_test = test.limit(1).count() > 0
-    gbt_rmse = rmse.evaluate(model.transform(test)) if has_test else None
+    gbt_rmse = rmse.evaluate(model.transform(prepared(test))) if has_test else None
     seg_rmse = rmse.evaluate(_segment_means(train, test)) if has_test else None
     use_trees = gbt_rmse is not None and seg_rmse is not None and gbt_rmse < seg_rmse
     report = {"gbt_rmse": gbt_rmse, "segment_mean_rmse": seg_rmse,
               "used": "gradient-boosted trees" if use_trees else "segment means"}
     log.info("case duration model: %s", report)
-    scored = model.transform(open_cases) if use_trees else _segment_means(decided, open_cases)
+    scored = model.transform(prepared(open_cases)) if use_trees else _segment_means(decided, open_cases)
     preds = scored.select("tramite_id",
                           F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 4).alias("dias_predichos"))
     return preds, report

@@ -48,6 +48,8 @@ class HolidayIndex:
     lo: date | None
     hi: date | None
     counts: tuple[int, ...] | None = None
+    #: The listed dates themselves, kept where the span is too long for a count per day.
+    days: tuple[str, ...] = ()
 
     def lookup(self) -> DataFrame | None:
         if self.table is None:
@@ -97,7 +99,7 @@ def holiday_index(calendar: DataFrame, date_col: str = "fecha_no_laborable") ->
         F.coalesce(F.count("is_holiday").over(running), F.lit(0)).cast("long").alias("holidays_before"),
         F.coalesce(F.col("is_holiday"), F.lit(False)).alias("is_holiday"),
     )
-    return HolidayIndex(table, lo, hi)
+    return HolidayIndex(table, lo, hi, days=tuple(sorted(r["d"].isoformat() for r in hol.collect())))
 
 
 def with_clock(df: DataFrame, ts: Column, name: str, index: HolidayIndex,
@@ -174,12 +176,13 @@ def task_hours(tasks: DataFrame, index: HolidayIndex, as_of: datetime = DEFAULT_
 def holidays_before(d: Column, index: HolidayIndex) -> Column:
     """Weekday calendar dates strictly before date ``d`` (0 for an empty calendar).
 
-    Only for indexes that carry their counts in the plan (spans up to about 60 years).
+    Long spans hold no count per day; their listed dates are compared instead.
     """
+    if index.lo is None:
+        return F.lit(0).cast("long")
     if index.counts is None:
-        if index.lo is None:
-            return F.lit(0).cast("long")
-        raise ValueError("calendar span too long for an in-plan lookup; use with_clock")
+        listed = F.split(F.lit(",".join(index.days)), ",").cast("array<date>")
+        return F.size(F.filter(listed, lambda x: x < d)).cast("long")
     counts = F.split(F.lit(",".join(map(str, index.counts))), ",").cast("array<int>")
     i = F.least(F.greatest(F.datediff(d, F.lit(index.lo)), F.lit(0)), F.lit(len(index.counts) - 2))
     return F.get(counts, i).cast("long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,5 +55,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def warehouse_path(spark: SparkSession, name: str) -> str:
-    """Stable path of a published table under the checkpoint root; jobs overwrite it."""
-    return f"{checkpoint_root(spark).rstrip('/')}/warehouse/{name}"
+    """A new version folder of a published table under the checkpoint root.
+
+    Earlier versions stay readable, and a failed write leaves them as they are. Folder names grow
+    with time; the newest one with a _SUCCESS file is the current version.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/warehouse/{name}/{version}"

@@ -16,6 +16,7 @@ from caseclock.config import DEFAULT_AS_OF, FALLBACK_ANCHOR, PRIMARY_ANCHOR
 from caseclock.functions.text import anchor_key
 from caseclock.functions.timeparse import coerce_timestamp
 from caseclock.operators import cases, groups, staging, worktime
+from caseclock.sources.extract import drop_pii
 from caseclock.streaming.ledger import extract_stream, read_all, run_batches, with_row_key, write_batch
 from caseclock.tables import TASK_LOG
 
@@ -196,7 +197,7 @@ def stream_file_reconciliation(spark: SparkSession, landing: str, out_root: str,
     """Per arriving file: rows read and loaded, distinct cases and row-number range."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded_path = write_batch(batch, out_root, "loaded", batch_id)
+        loaded_path = write_batch(drop_pii(batch), out_root, "loaded", batch_id)
         loaded = (spark.read.parquet(loaded_path).groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("cargadas")))
         read = batch.groupBy("source_file").agg(
@@ -272,6 +273,9 @@ def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: s
 
 EXTRACT_DATE = r"extract_(\d{8})"
 
+#: A snapshot is only whole with all its files, so one batch takes every file that has arrived.
+SNAPSHOT_FILES = 1_000_000
+
 
 def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, out_root: str,
                        checkpoint: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -283,7 +287,7 @@ def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, o
     index = worktime.holiday_index(calendar)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("extract_date", F.regexp_extract("source_file", EXTRACT_DATE, 1))
+        dated = drop_pii(batch).withColumn("extract_date", F.regexp_extract("source_file", EXTRACT_DATE, 1))
         write_batch(dated, out_root, "rows", batch_id)
         rows = read_all(spark, out_root, "rows").where(F.col("batch") <= batch_id)
         newest = rows.agg(F.max("extract_date")).scalar()
@@ -291,7 +295,7 @@ def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, o
         mart = cases.case_mart(cases.task_mart(worktime.task_hours(staging.stage_tasks(snapshot), index, as_of)))
         mart.write.mode("overwrite").parquet(f"{out_root}/case_mart")
 
-    run_batches(extract_stream(spark, landing), handle, checkpoint)
+    run_batches(extract_stream(spark, landing, SNAPSHOT_FILES), handle, checkpoint)
     if read_all(spark, out_root, "rows") is None:
         return spark.createDataFrame([], "tramite_id bigint, n_tareas bigint, n_tareas_sgc bigint, "
                                          "horas_habiles_sgc decimal(28,4), dias_habiles_sgc decimal(28,4), "

@@ -258,7 +258,8 @@ def test_weekly_refresh_exports_feeds_when_checks_pass(spark, small_folder, tmp_
     report = {r.output_name: r for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
     assert all(r.published for r in report.values()), report
     cases = spark.read.parquet(str(tmp_path / "wh" / "case_mart")).count()
-    assert report["case_feed"].rows_written == cases == report["task_feed"].rows_written
+    tasks = spark.read.parquet(str(tables / "task_log.parquet")).count()
+    assert report["case_feed"].rows_written == cases and report["task_feed"].rows_written == tasks
     again = {r.output_name: r.rows_written for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
     assert again == {k: v.rows_written for k, v in report.items()}
 
