@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseclock.llm.mixing import running_start
+from caseclock.llm.storage import stored
 
 #: Pattern by which the rank files' vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,7 +81,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     tokens), n_longer (longer documents), truncated_tokens (tokens left when every document is cut
     to `length`), total_docs, total_tokens. An empty table gives no rows; null lengths are ignored.
     """
-    counts = (lengths.where("length is not null").groupBy("length").agg(F.count("*").alias("n_docs"))
+    found = stored(lengths.where("length is not null").groupBy("length").agg(F.count("*").alias("n_docs")), "lengths")
+    counts = (found
               .withColumns({"_t_all": F.lit(0), "_t_chunk": F.floor(F.col("length") / CHUNK_LENGTHS),
                             "_t_tokens": F.col("length") * F.col("n_docs")}))
     sums = running_start(counts, "_t_all", "_t_chunk", ["length"], "n_docs", "docs_before")
