@@ -58,15 +58,18 @@ def whole_seconds(ts: Column) -> Column:
     return day_number(F.to_date(ts)) * SECONDS_PER_DAY + second_of_day(ts)
 
 
+def seconds_in_shift(s0: Column, s1: Column, shift: Shift = DEFAULT_SHIFT) -> Column:
+    """Seconds of the span from s0 to s1 (seconds of one day) that fall inside the shift; 0 when empty."""
+    return F.greatest(F.least(s1, F.lit(shift.end_seconds)) - F.greatest(s0, F.lit(shift.start_seconds)), F.lit(0)).cast("long")
+
+
 def shift_overlap(t0: Column, t1: Column, shift: Shift = DEFAULT_SHIFT) -> Column:
     """Hours of a same-day span [t0, t1) that fall inside the shift.
 
     0 when the span is empty or any input is NULL (least/greatest would
     otherwise skip NULLs).
     """
-    s0 = F.greatest(second_of_day(t0), F.lit(shift.start_seconds))
-    s1 = F.least(second_of_day(t1), F.lit(shift.end_seconds))
-    secs = F.greatest(s1 - s0, F.lit(0))
+    secs = seconds_in_shift(second_of_day(t0), second_of_day(t1), shift)
     return F.when(t0.isNull() | t1.isNull(), F.lit(0.0)).otherwise(secs / 3600.0)
 
 

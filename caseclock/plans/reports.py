@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
-from caseclock.operators import approx, audits, geometry, quality, timeline
+from caseclock.operators import approx, audits, geometry, places, process, quality, timeline, versions
 from caseclock.plans import inputs
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
 from caseclock.sources import extract
+from caseclock.sources.tables import publish
 from caseclock.tables import read_table
 
 
@@ -53,6 +54,36 @@ def as_of_open_hours_series(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.as_of_open_hours_series(inputs.staged_tasks(spark, folder), inputs.holidays(spark, folder))
 
 
+def task_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Process map: which task follows which, how often, in how many cases, and the hours waited."""
+    steps = process.task_steps(inputs.staged_tasks(spark, folder), inputs.holidays(spark, folder), fresh_folder(spark, "ordered_tasks"))
+    return process.task_transitions(steps)
+
+
+def case_active_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case, business hours with a task running and hours nobody worked on it."""
+    return process.active_hours(inputs.staged_tasks(spark, folder), inputs.holidays(spark, folder))
+
+
+def task_hours_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts that make up each task's business hours."""
+    return process.hours_breakdown(inputs.staged_tasks(spark, folder), inputs.holidays(spark, folder))
+
+
+def case_mart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Case versions over all full extracts; published as a table."""
+    extracts = read_table(spark, folder, "task_extracts")
+    marts = versions.snapshot_marts(extracts, inputs.holidays(spark, folder))
+    dates = extracts.select(versions.extract_date(F.col("source_file")).alias("fecha"))
+    return publish(versions.case_versions(marts, dates), warehouse_path(spark, "case_mart_history"))
+
+
+def case_municipality_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The municipality polygon around each located case against its recorded municipality."""
+    return places.municipality_by_location(inputs.case_mart(spark, folder), read_table(spark, folder, "boundary_shapes"),
+                                           read_table(spark, folder, "label_spellings"), NATIONAL_GRID)
+
+
 def case_tile_density(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
     cases = inputs.case_mart(spark, folder).where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull())
     x, y = tile_xy(F.col("longitud"), F.col("latitud"), zoom)

@@ -133,6 +133,7 @@ LINEITEM = T.StructType([
 
 SCHEMAS = {
     "task_log": TASK_LOG,
+    "task_extracts": TASK_LOG,
     "nonworking_days": NONWORKING_DAYS,
     "group_rules": GROUP_RULES,
     "signer_roster": SIGNER_ROSTER,
