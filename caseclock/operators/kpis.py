@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import NO_GROUP, NO_UNIT
 from caseclock.functions.text import title_case
-from caseclock.operators.summaries import mean2
+from caseclock.operators.summaries import mean2, ratio2
 
 
 def ascending_key(order: str = "tarea_orden", task: str = "tarea_id") -> Column:
@@ -57,29 +57,22 @@ def modal_unit(labels: DataFrame, case_mart: DataFrame) -> DataFrame:
             .select("tramite_id", F.coalesce(F.col("b.sgc_lbl"), title_case(F.col("agrupacion_sgc"))).alias("unidad")))
 
 
-def count_distinct_with_null(c: Column) -> Column:
-    """Distinct values with NULL counted as one more value when present."""
-    return F.count_distinct(c) + F.max(c.isNull().cast("int"))
-
-
 def group_kpis(tasks: DataFrame, case_mart: DataFrame) -> DataFrame:
     """Per work group: tasks, cases, located cases, mean hours and days, ranked by cases.
 
-    ``tasks`` carries grupo_lbl, horas_habiles, dias_habiles and the counting flag.
+    ``tasks`` carries grupo_lbl, horas_habiles, dias_habiles and the counting flag. They are summed per
+    group and case first, so distinct cases are a plain count; a missing case id counts as one case.
     """
-    located = (case_mart.where(F.col("latitud").isNotNull())
-               .select(F.col("tramite_id").alias("__loc_case"), F.lit(True).alias("__located")))
-    t = tasks.join(located, tasks["tramite_id"] == located["__loc_case"], "left")
+    measures = {"ah": F.col("horas_habiles"), "ad": F.col("dias_habiles")}
     counted = F.col("contar_dias_habiles") == "SI"
-    kpi = t.groupBy(F.col("grupo_lbl").alias("g")).agg(
+    measures |= {f"{k}s": F.when(counted, c) for k, c in measures.items()}
+    per_case = tasks.groupBy(F.col("grupo_lbl").alias("g"), "tramite_id").agg(
         F.count(F.lit(1)).alias("nt"),
-        count_distinct_with_null(F.col("tramite_id")).alias("ntr"),
-        F.count_distinct(F.when(F.col("__located"), F.col("tramite_id"))).alias("gps"),
-        mean2(F.col("horas_habiles")).alias("ah"),
-        mean2(F.col("dias_habiles")).alias("ad"),
-        mean2(F.when(counted, F.col("horas_habiles"))).alias("ahs"),
-        mean2(F.when(counted, F.col("dias_habiles"))).alias("ads"),
-    )
+        *(f(c).alias(f"{name}_{k}") for k, c in measures.items() for name, f in (("sum", F.sum), ("n", F.count))))
+    located = case_mart.where(F.col("latitud").isNotNull()).select("tramite_id", F.lit(True).alias("located"))
+    kpi = per_case.join(located, "tramite_id", "left").groupBy("g").agg(
+        F.sum("nt").alias("nt"), F.count(F.lit(1)).alias("ntr"), F.count("located").alias("gps"),
+        *(ratio2(F.sum(f"sum_{k}"), F.sum(f"n_{k}")).alias(k) for k in ("ah", "ad", "ahs", "ads")))
     # One row per group: a global ranking over a table as small as the group list.
     rank = Window.orderBy(F.desc("ntr"), F.asc("g"))
     return kpi.withColumn("pos", F.row_number().over(rank).cast("int"))

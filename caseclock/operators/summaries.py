@@ -9,8 +9,13 @@ from caseclock.operators import worktime
 
 
 def mean2(c) -> F.Column:
-    """Mean rounded half-up to two decimals, as decimal(20,2); NULL when no value."""
-    return F.round(F.avg(c).cast("decimal(38,10)"), 2).cast("decimal(20,2)")
+    """Mean rounded half-up once to two decimals, as decimal(20,2); NULL when no value."""
+    return ratio2(F.sum(c), F.count(c))
+
+
+def ratio2(total: F.Column, n: F.Column) -> F.Column:
+    """A sum over a count, rounded half-up to two decimals; NULL for no values."""
+    return F.round(F.try_divide(total.cast("decimal(28,4)"), n.cast("decimal(18,0)")), 2).cast("decimal(20,2)")
 
 
 def hours_summary(task_hours: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseclock.config import DEFAULT_AS_OF, NO_GROUPING, NO_UNIT
-from caseclock.operators import cases, groups, kpis, labels, staging, worktime
+from caseclock.operators import cases, feeds, groups, kpis, labels, staging, worktime
 from caseclock.session import fresh_folder
 from caseclock.tables import read_table
 
@@ -104,6 +104,17 @@ class CaseLayers:
         anchors = cases.anchor_orders(self.staged)
         return cases.task_mart(worktime.task_hours(staged, self.holidays, self.as_of), anchors)
 
+    @cached_property
+    def grouped_rows(self) -> DataFrame:
+        """The grouped task mart without display labels, for jobs that need none (stored)."""
+        return self._keep(self.grouped_mart, "grouped_tasks")
+
+    @cached_property
+    def unit_labels(self) -> DataFrame:
+        """Task rows with their native unit's display label; reads no group rules."""
+        t = labels.with_titles(self.task_mart, {"__sgc": "estado_sgc"}, F.array("ESTADOSGC"), self.raw)
+        return t.withColumn("sgc_lbl", F.coalesce("__sgc", F.lit(NO_UNIT))).drop("__sgc")
+
     @cached_property
     def history(self) -> DataFrame:
         """Task mart rows with grupo_lbl and display labels, row for row (stored)."""
@@ -131,3 +142,29 @@ class CaseLayers:
     @cached_property
     def group_kpis(self) -> DataFrame:
         return kpis.group_kpis(self.history, self.case_mart)
+
+    @cached_property
+    def dictionary_table(self) -> DataFrame:
+        """The case feed's label dictionaries as one table (stored)."""
+        dicts = feeds.shared_dictionaries(feeds.case_label_columns(self.labelled_cases), self.group_kpis, self.history)
+        return self._keep(feeds.dictionary_table(dicts), "case_dictionaries")
+
+    @cached_property
+    def dictionaries(self) -> dict[str, DataFrame]:
+        return feeds.split_table(self.dictionary_table, feeds.CASE_LABELS)
+
+    @cached_property
+    def task_dictionaries(self) -> dict[str, DataFrame]:
+        """The task feed's dictionaries: three of its own, two shared with the case feed (stored)."""
+        own = self._keep(feeds.dictionary_table(feeds.task_dictionaries(self.history)), "task_dictionaries")
+        return feeds.split_table(own, "npe") | {k: self.dictionaries[k] for k in "ga"}
+
+    @cached_property
+    def case_feed(self) -> DataFrame:
+        head = kpis.headline_kpis(self.labelled_cases, self.history, self.group_kpis)
+        return feeds.case_feed(feeds.case_label_columns(self.labelled_cases), self.group_kpis, head, self.dictionaries,
+                               F.current_timestamp())
+
+    @cached_property
+    def task_feed_rows(self) -> DataFrame:
+        return feeds.task_feed_rows(self.history, self.task_dictionaries)

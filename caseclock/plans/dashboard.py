@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import NO_SIGNER
 from caseclock.functions.text import fold, unit_key
-from caseclock.operators import feeds, groups, kpis, labels
+from caseclock.operators import cases, feeds, groups, kpis, labels
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
 
@@ -65,16 +65,17 @@ def group_family_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dominant_group_per_case(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.dominant_group(CaseLayers(spark, folder, store=False).history)
+    return kpis.dominant_group(CaseLayers(spark, folder, store=False).grouped_rows)
 
 
 def modal_unit_per_case(spark: SparkSession, folder: str) -> DataFrame:
     p = CaseLayers(spark, folder, store=False)
-    return kpis.modal_unit(p.history, p.case_mart)
+    return kpis.modal_unit(p.unit_labels, p.case_mart)
 
 
 def group_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return CaseLayers(spark, folder).group_kpis
+    rows = CaseLayers(spark, folder).grouped_rows
+    return kpis.group_kpis(rows, cases.case_mart(rows))
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,8 @@ def municipality_case_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def open_case_aging_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """Open cases per clean municipality label with their business days since case start."""
     p = CaseLayers(spark, folder, store=False)
-    cases = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
-    return kpis.open_case_aging(cases, p.holidays, p.as_of)
+    labelled = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
+    return kpis.open_case_aging(labelled, p.holidays, p.as_of)
 
 
 def permit_class_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,11 +100,11 @@ def permit_class_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.group_monthly_workload(CaseLayers(spark, folder, store=False).history)
+    return kpis.group_monthly_workload(CaseLayers(spark, folder, store=False).grouped_rows)
 
 
 def open_task_aging(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.open_task_aging(CaseLayers(spark, folder, store=False).history)
+    return kpis.open_task_aging(CaseLayers(spark, folder, store=False).grouped_rows)
 
 
 def task_name_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +121,8 @@ def task_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     p = CaseLayers(spark, folder, store=False)
-    cases = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
-    return feeds.dictionary(cases, F.col("label"), F.col("tramite_id"))
+    labelled = labels.with_municipality_label(p.case_mart, "municipio", p.spellings)
+    return feeds.dictionary(labelled, F.col("label"), F.col("tramite_id"))
 
 
 def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,23 +139,31 @@ def case_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(F.from_json("value", rows.schema).alias("r")).select("r.*")
 
 
-def _case_feed(p: CaseLayers):
-    head = kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
-    return feeds.case_feed(feeds.case_label_columns(p.labelled_cases), p.group_kpis, head, p.history,
-                           F.current_timestamp())
+def case_feed_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The six label dictionaries of the case feed as (dictionary, label, code) rows."""
+    return CaseLayers(spark, folder).dictionary_table
+
+
+def _written(feed: DataFrame, path: str) -> DataFrame:
+    """Writes feed records as JSON Lines per section and reads back what was written."""
+    feeds.write_feed(feed, path)
+    return feed.sparkSession.read.schema("value string, section string").text(path).select("section", F.col("value").alias("record"))
 
 
 def case_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Case feed records, written as JSON Lines per section under ``path`` (a fresh folder if None)."""
-    out, _ = _case_feed(CaseLayers(spark, folder))
-    feeds.write_feed(out, path or fresh_folder(spark, "case_feed"))
-    return out
+    return _written(CaseLayers(spark, folder).case_feed, path or fresh_folder(spark, "case_feed"))
 
 
 def task_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Task feed records sharing the group and grouping dictionaries with the case feed."""
     p = CaseLayers(spark, folder)
-    _, shared = _case_feed(p)
-    out = feeds.task_feed(p.history, shared)
-    feeds.write_feed(out, path or fresh_folder(spark, "task_feed"))
-    return out
+    return _written(feeds.task_feed(p.task_feed_rows, p.task_dictionaries), path or fresh_folder(spark, "task_feed"))
+
+
+def task_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The coded task rows, read back from the written task feed."""
+    p = CaseLayers(spark, folder)
+    path = warehouse_path(spark, "task_feed_rows")
+    feeds.write_feed(feeds.task_feed(p.task_feed_rows, p.task_dictionaries), path)
+    return (spark.read.text(f"{path}/section=x").select(F.from_json("value", p.task_feed_rows.schema).alias("r")).select("r.*"))

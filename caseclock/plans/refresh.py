@@ -12,11 +12,10 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseclock.config import DEFAULT_AS_OF
-from caseclock.operators import cases, feeds, kpis, quality, worktime
+from caseclock.operators import cases, feeds, quality, worktime
 from caseclock.operators.staging import stage_tasks
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder
@@ -70,12 +69,8 @@ def weekly_refresh(spark: SparkSession, folder: str, warehouse: str, ingest: boo
         report += [("case_feed", None, False), ("task_feed", None, False)]
     else:
         p = CaseLayers(spark, folder, as_of, raw=raw, calendar=cal, task_mart=mart)
-        head = kpis.headline_kpis(p.labelled_cases, p.history, p.group_kpis)
-        case_records, shared = feeds.case_feed(feeds.case_label_columns(p.labelled_cases), p.group_kpis, head,
-                                               p.history, F.current_timestamp())
-        feeds.write_feed(case_records, f"{wh}/feeds/case_feed")
-        task_records = feeds.task_feed(p.history, shared)
-        feeds.write_feed(task_records, f"{wh}/feeds/task_feed")
+        feeds.write_feed(p.case_feed, f"{wh}/feeds/case_feed")
+        feeds.write_feed(feeds.task_feed(p.task_feed_rows, p.task_dictionaries), f"{wh}/feeds/task_feed")
         n_cases = spark.read.text(f"{wh}/feeds/case_feed/section=t").count()
         n_task_cases = spark.read.text(f"{wh}/feeds/task_feed/section=x").count()
         report += [("case_feed", n_cases, True), ("task_feed", n_task_cases, True)]

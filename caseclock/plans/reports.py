@@ -179,7 +179,7 @@ def ingest_task_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cases_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_cases_per_group(CaseLayers(spark, folder, store=False).history)
+    return approx.approx_cases_per_group(CaseLayers(spark, folder, store=False).grouped_rows)
 
 
 def approx_case_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
