@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,61 +105,61 @@ def _mercator(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
     return np.column_stack([r * np.radians(lon), r * np.arcsinh(np.tan(np.radians(lat)))])
 
 
-SIMPLIFIED = T.StructType([
-    T.StructField("fid", T.LongType()),
-    T.StructField("coords", COORDS),
-    T.StructField("kept", T.LongType()),
-    T.StructField("dropped", T.LongType()),
-])
+def _lengths(lists: pa.Array) -> np.ndarray:
+    """Entries of every list; NULL counts as empty."""
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _simplify_batches(closed_rings: bool, mercator_out: bool):
+def _nested(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum of each run of neighbouring values, for runs of the given lengths."""
+    total = np.concatenate([[0], np.cumsum(values)])
+    ends = np.cumsum(lengths)
+    return total[ends] - total[ends - lengths]
+
+
+def _thin(coords: pa.Array, tolerances: np.ndarray, closed_rings: bool, mercator_out: bool) -> list[pa.Array]:
+    """Thinned coordinates of a batch, with kept and dropped vertices per row; empty rings and parts go."""
+    parts = coords.flatten()
+    rings = parts.flatten()
+    per_row, per_part, per_ring = _lengths(coords), _lengths(parts), _lengths(rings)
+    lon, lat = (v.to_numpy(zero_copy_only=False).astype(float) for v in rings.flatten().flatten())
+    xy = _mercator(lon, lat)
+    ring_tolerance = np.repeat(np.repeat(tolerances, per_row), per_part)
+    ends = np.cumsum(per_ring)
+    keep = np.zeros(len(lon), bool)
+    for a, b, tol in zip(ends - per_ring, ends, ring_tolerance):
+        keep[a:b] = douglas_peucker(xy[a:b], tol, 4 if closed_rings else 2)
+    x, y = (xy[:, 0], xy[:, 1]) if mercator_out else (lon, lat)
+    kept = _sums(keep, per_ring)
+    rings_left, kept_row = _sums(kept > 0, per_part), _sums(_sums(kept, per_part), per_row)
+    all_row = _sums(_sums(per_ring, per_part), per_row)
+    vertices = pa.StructArray.from_arrays([pa.array(x[keep]), pa.array(y[keep])], ["x", "y"])
+    out = _nested(_nested(_nested(vertices, kept[kept > 0]), rings_left[rings_left > 0]), _sums(rings_left > 0, per_row))
+    return [out, pa.array(kept_row, pa.int64()), pa.array(all_row - kept_row, pa.int64())]
+
+
+def simplify(df: DataFrame, tolerance: Column, closed_rings: bool, mercator_out: bool = False) -> DataFrame:
+    """Thin every ring of ``coords`` (lon/lat) in web-Mercator metres with a per-row tolerance.
+
+    Other columns pass through. Adds kept and dropped vertex counts; coordinates stay in degrees
+    unless ``mercator_out``. Runs in Arrow batches on the executors.
+    """
+    others = [f for f in df.schema.fields if f.name != "coords"]
+    names = [f.name for f in others] + ["coords", "kept", "dropped"]
+    schema = T.StructType(others + [T.StructField("coords", COORDS), T.StructField("kept", T.LongType()),
+                                    T.StructField("dropped", T.LongType())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fids = batch.column("fid").to_pylist()
-            tols = batch.column("tol").to_pylist()
-            geoms = batch.column("coords").to_pylist()
-            out_coords, kept_n, dropped_n = [], [], []
-            for tol, geom in zip(tols, geoms):
-                parts_out, kept, dropped = [], 0, 0
-                for part in geom or []:
-                    rings_out = []
-                    for ring in part or []:
-                        if not ring:
-                            continue
-                        lon = np.array([v["x"] for v in ring], dtype=float)
-                        lat = np.array([v["y"] for v in ring], dtype=float)
-                        xy = _mercator(lon, lat)
-                        mask = douglas_peucker(xy, float(tol), 4 if closed_rings else 2)
-                        kept += int(mask.sum())
-                        dropped += int(len(mask) - mask.sum())
-                        src = xy if mercator_out else np.column_stack([lon, lat])
-                        rings_out.append([{"x": float(a), "y": float(b)} for a, b in src[mask]])
-                    if rings_out:
-                        parts_out.append(rings_out)
-                out_coords.append(parts_out)
-                kept_n.append(kept)
-                dropped_n.append(dropped)
-            yield pa.RecordBatch.from_pydict(
-                {"fid": fids, "coords": out_coords, "kept": kept_n, "dropped": dropped_n},
-                schema=pa.schema([("fid", pa.int64()),
-                                  ("coords", pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()),
-                                                                                   ("y", pa.float64())]))))),
-                                  ("kept", pa.int64()), ("dropped", pa.int64())]))
-    return run
-
-
-def simplify(df: DataFrame, key: str, coords: str, tolerance: Column, closed_rings: bool,
-             mercator_out: bool = False) -> DataFrame:
-    """Thin every part of ``coords`` (lon/lat) in web-Mercator metres with a per-row tolerance.
-
-    Returns key, coords (input vertices only, lon/lat unless ``mercator_out``),
-    kept and dropped vertex counts. Runs in Arrow batches on the executors.
-    """
-    slim = df.select(F.col(key).cast("long").alias("fid"), tolerance.cast("double").alias("tol"),
-                     F.col(coords).alias("coords"))
-    out = slim.mapInArrow(_simplify_batches(closed_rings, mercator_out), SIMPLIFIED)
-    return out.withColumnRenamed("fid", key)
+            tolerances = batch.column("__tol").to_numpy(zero_copy_only=False)
+            thin = _thin(batch.column("coords"), tolerances, closed_rings, mercator_out)
+            yield pa.RecordBatch.from_arrays([batch.column(f) for f in names[:-3]] + thin, names)
+
+    return df.withColumn("__tol", tolerance.cast("double")).mapInArrow(run, schema)
 
 
 def _absent(c: Column) -> Column:
@@ -172,10 +173,9 @@ def polygon_layer(shapes: DataFrame, layer: str, props: list[str], grid: Transve
     rows = shapes.where(F.col("layer") == layer).select(
         "shape_id", *[_absent(F.col(p)).alias(p) for p in props], "geom_type",
         coords_lonlat(F.col("coords"), grid).alias("coords"))
-    thin = simplify(rows, "shape_id", "coords", F.lit(tolerance), closed_rings=True)
-    out = rows.drop("coords").join(thin.select("shape_id", "coords"), "shape_id")
-    out = out.where(F.size(F.flatten(F.flatten("coords"))) > 0).where(touches_box(F.col("coords"), box))
-    return out.select("shape_id", *props, "geom_type", F.col("coords").cast(COORDS))
+    thin = simplify(rows, F.lit(tolerance), closed_rings=True)
+    out = thin.where(F.size(F.flatten(F.flatten("coords"))) > 0).where(touches_box(F.col("coords"), box))
+    return out.select("shape_id", *props, "geom_type", "coords")
 
 
 def river_layer(segments: DataFrame, grid: TransverseMercator, main_tol: float = 20.0,
@@ -188,9 +188,8 @@ def river_layer(segments: DataFrame, grid: TransverseMercator, main_tol: float =
         "geom_type", coords_lonlat(F.col("coords"), grid).alias("coords"))
     rows = rows.where(F.size(F.flatten(F.flatten("coords"))) > 0).where(touches_box(F.col("coords"), box))
     tol = F.when(F.col("RIO") == 1, main_tol).otherwise(other_tol)
-    thin = simplify(rows, "segment_id", "coords", tol, closed_rings=False)
-    out = rows.drop("coords").join(thin.select("segment_id", "coords"), "segment_id")
-    return out.where(F.size(F.flatten(F.flatten("coords"))) > 0).select(
+    thin = simplify(rows, tol, closed_rings=False)
+    return thin.where(F.size(F.flatten(F.flatten("coords"))) > 0).select(
         "segment_id", "RIO", "N_QUEBRADA", "geom_type", "coords")
 
 
@@ -201,7 +200,7 @@ def simplify_lines(segments: DataFrame, grid: TransverseMercator, main_tol: floa
                            coords_lonlat(F.col("coords"), grid).alias("coords"))
     rows = rows.where(F.size(F.flatten(F.flatten("coords"))) > 0).where(touches_box(F.col("coords"), box))
     tol = F.when(F.col("rio") == 1, main_tol).otherwise(other_tol)
-    thin = simplify(rows, "segment_id", "coords", tol, closed_rings=False, mercator_out=True)
+    thin = simplify(rows, tol, closed_rings=False, mercator_out=True)
     return thin.select("segment_id", "kept", "dropped",
                        F.transform("coords", lambda p: p[0]).alias("parts"))
 
@@ -244,8 +243,8 @@ def geojson_lines(df: DataFrame, key: str, props: list[str], layer: str | None =
                   with_id: bool = False, geom: Column | None = None) -> DataFrame:
     """One GeoJSON Feature per row, as a JSON string column ``value``.
 
-    With ``with_id`` features get a 0-based id in key order; a map layer holds
-    few features, so this single ordered window is bounded by the layer size.
+    With ``with_id`` features get a 0-based id in key order; only the keys are
+    ranked, so no geometry moves. Keys must be unique then.
     With ``layer`` every feature's properties carry it as ``capa``.
     """
     prop_cols = [F.col(p) for p in props]
@@ -255,7 +254,8 @@ def geojson_lines(df: DataFrame, key: str, props: list[str], layer: str | None =
     out = df
     head = F.lit('{"type":"Feature",')
     if with_id:
-        out = out.withColumn("__id", F.row_number().over(Window.orderBy(key)) - 1)
+        ids = df.select(F.col(key).alias("__key"), (F.row_number().over(Window.orderBy(key)) - 1).alias("__id"))
+        out = out.join(ids, F.col(key) == F.col("__key"))
         head = F.concat(head, F.lit('"id":'), F.col("__id").cast("string"), F.lit(","))
     value = F.concat(head, F.lit('"properties":'),
                      F.to_json(F.struct(*prop_cols), {"ignoreNullFields": "false"}),
