@@ -61,25 +61,34 @@ def _apply(rows: DataFrame, tables: list[tuple[str, tuple[str, ...], DataFrame]]
 
 
 def learn_units(examples: DataFrame, holdout_mod: int = 5) -> tuple[DataFrame, dict]:
-    """Fit on labelled rows outside the hold-out, pick model or baseline by hold-out accuracy.
+    """Fit on labelled rows outside the hold-out; predict rows with an empty unit fold.
 
-    Returns predictions for rows with an empty unit fold (source_file,
-    source_row, grupo_predicho) and a report of both hold-out accuracies.
+    A part of the training rows decides between the back-off model and the
+    per-task baseline: the model must beat the baseline there by more than
+    chance would explain. The held-out rows only report both accuracies.
+    Returns the predictions (source_file, source_row, grupo_predicho) and the report.
     """
     labelled = examples.where(F.col("label").isNotNull())
     held = (F.col("source_row") % holdout_mod) == 0
     train, test = labelled.where(~held), labelled.where(held)
-    overall = train.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1).select("label")
-    default = F.lit(overall.first()["label"]) if overall.first() else F.lit(None).cast("string")
-    model = [(f"m{i}", keys, _best(train, keys, MIN_SUPPORT if i < len(LEVELS) - 1 else 1, f"m{i}"))
-             for i, keys in enumerate(LEVELS)]
-    baseline = [("b0", UNIT_FEATURES[:1], _best(train, UNIT_FEATURES[:1], 1, "b0"))]
-    scored_m = _apply(test, model, default)
-    scored_b = _apply(test, baseline, default)
-    acc_m = scored_m.agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).first()[0]
-    acc_b = scored_b.agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).first()[0]
-    chosen = model if (acc_m or 0) >= (acc_b or 0) else baseline
-    report = {"holdout_accuracy": acc_m, "baseline_accuracy": acc_b,
+    most = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    default = F.lit(most["label"] if most else None).cast("string")
+
+    def fit(rows: DataFrame) -> tuple[list, list]:
+        levels = [(f"m{i}", keys, _best(rows, keys, MIN_SUPPORT if i < len(LEVELS) - 1 else 1, f"m{i}"))
+                  for i, keys in enumerate(LEVELS)]
+        return levels, [("b0", UNIT_FEATURES[:1], _best(rows, UNIT_FEATURES[:1], 1, "b0"))]
+
+    def accuracy(rows: DataFrame, tables: list) -> tuple[float, int]:
+        r = _apply(rows, tables, default).agg(F.avg((F.col("pred") == F.col("label")).cast("double")), F.count("*")).first()
+        return r[0] or 0.0, r[1]
+
+    deciding = F.pmod(F.xxhash64("source_file", "source_row"), F.lit(5)) == 0
+    trial_model, trial_baseline = fit(train.where(~deciding))
+    (trial_m, n), (trial_b, _) = (accuracy(train.where(deciding), t) for t in (trial_model, trial_baseline))
+    model, baseline = fit(train)
+    chosen = model if n and trial_m - trial_b > 2 * (0.5 / n) ** 0.5 else baseline
+    report = {"holdout_accuracy": accuracy(test, model)[0], "baseline_accuracy": accuracy(test, baseline)[0],
               "used": "back-off model" if chosen is model else "per-task baseline"}
     log.info("unit learning: %s", report)
     blank = examples.where(F.col("__ufold") == "")

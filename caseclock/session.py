@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -36,16 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    The cluster names it; when it is unset (a local test session) a folder under
-    the system temporary directory is set, which is only right for local mode.
+    The cluster names it. Where it is unset, a local session uses a folder of its own under the
+    system's temporary directory; a cluster session fails, since executors share no such folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "caseclock-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(tempfile.gettempdir(), "caseclock-checkpoints"))
+    return context.getCheckpointDir().removeprefix("file:")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -119,36 +119,26 @@ def stream_case_totals(spark: SparkSession, landing: str, calendar: DataFrame, o
                        checkpoint: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Keep per-case totals current as lines arrive; late lines may move a case's anchor.
 
-    Each batch appends its per-(case, order) partials, then recomputes the
-    totals of the cases it touched from all their partials and writes a new
-    totals version: untouched cases carried over, touched cases replaced.
+    Each batch appends its per-(case, order) partials, recomputes the totals of
+    the cases it touched from all their partials, and appends only those. A
+    case's newest totals replace its earlier ones when the table is read.
     """
     index = worktime.holiday_index(calendar)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hours = worktime.task_hours(staged_rows(batch), index, as_of)
         write_batch(case_order_partials(hours), out_root, "partials", batch_id)
-        partials = read_all(spark, out_root, "partials")
-        touched = spark.read.parquet(f"{out_root}/partials/batch={batch_id:09d}").select("tramite_id").distinct()
-        fresh = totals_from_partials(partials.join(touched, "tramite_id", "left_semi"))
-        previous = _latest_totals(spark, out_root, before=batch_id)
-        merged = fresh if previous is None else previous.join(touched, "tramite_id", "left_anti").unionByName(fresh)
-        write_batch(merged, out_root, "totals_versions", batch_id)
+        partials = read_all(spark, out_root, "partials").where(F.col("batch") <= batch_id)
+        touched = partials.where(F.col("batch") == batch_id).select("tramite_id").distinct()
+        write_batch(totals_from_partials(partials.join(touched, "tramite_id", "left_semi")), out_root, "totals", batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
-    latest = _latest_totals(spark, out_root)
-    return latest if latest is not None else spark.createDataFrame([], TOTALS_SCHEMA)
-
-
-def _latest_totals(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest totals version (optionally older than batch ``before``); partition-pruned read."""
-    versions = read_all(spark, out_root, "totals_versions")
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    newest = versions.agg(F.max("batch")).scalar()
-    return None if newest is None else versions.where(F.col("batch") == newest).drop("batch")
+    totals = read_all(spark, out_root, "totals")
+    if totals is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    values = [c for c in totals.columns if c not in ("tramite_id", "batch")]
+    return (totals.groupBy("tramite_id").agg(F.max_by(F.struct(*values), "batch").alias("t"))
+            .select("tramite_id", "t.*"))
 
 
 # --- quarantine ----------------------------------------------------------------------------------
@@ -273,8 +263,8 @@ def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: s
 
 EXTRACT_DATE = r"extract_(\d{8})"
 
-#: A snapshot is only whole with all its files, so one batch takes every file that has arrived.
-SNAPSHOT_FILES = 1_000_000
+MART_COLUMNS = ("tramite_id", "n_tareas", "n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc",
+                "horas_habiles_todas", "latitud", "longitud", "origen_coordenada")
 
 
 def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, out_root: str,
@@ -282,25 +272,29 @@ def refresh_on_arrival(spark: SparkSession, landing: str, calendar: DataFrame, o
     """Rebuild and publish the case mart after each batch from the newest full extract.
 
     A file's extract date is the eight digits after 'extract_' in its name;
-    rows of older dates than the newest seen are ignored from then on.
+    rows of older dates than the newest seen are ignored from then on. Rows lie
+    in a folder per date, so a rebuild reads the newest snapshot alone, and each
+    rebuild is a new version of the mart: the one before stays readable meanwhile.
     """
     index = worktime.holiday_index(calendar)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         dated = drop_pii(batch).withColumn("extract_date", F.regexp_extract("source_file", EXTRACT_DATE, 1))
-        write_batch(dated, out_root, "rows", batch_id)
+        write_batch(dated, out_root, "rows", batch_id, by="extract_date")
         rows = read_all(spark, out_root, "rows").where(F.col("batch") <= batch_id)
-        newest = rows.agg(F.max("extract_date")).scalar()
-        snapshot = rows.where(F.col("extract_date") == newest).drop("extract_date", "batch")
+        date = F.coalesce(F.col("extract_date").cast("string"), F.lit(""))
+        newest = rows.agg(F.max(date)).first()[0]
+        snapshot = rows.where(date == newest).drop("extract_date", "batch")
         mart = cases.case_mart(cases.task_mart(worktime.task_hours(staging.stage_tasks(snapshot), index, as_of)))
-        mart.write.mode("overwrite").parquet(f"{out_root}/case_mart")
+        write_batch(mart.select(*MART_COLUMNS), out_root, "case_mart", batch_id)
 
-    run_batches(extract_stream(spark, landing, SNAPSHOT_FILES), handle, checkpoint)
-    if read_all(spark, out_root, "rows") is None:
+    run_batches(extract_stream(spark, landing), handle, checkpoint)
+    marts = read_all(spark, out_root, "case_mart")
+    if marts is None:
         return spark.createDataFrame([], "tramite_id bigint, n_tareas bigint, n_tareas_sgc bigint, "
                                          "horas_habiles_sgc decimal(28,4), dias_habiles_sgc decimal(28,4), "
                                          "horas_habiles_todas decimal(28,4), latitud double, longitud double, "
                                          "origen_coordenada string")
-    return spark.read.parquet(f"{out_root}/case_mart").select(
-        "tramite_id", "n_tareas", "n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc",
-        "horas_habiles_todas", "latitud", "longitud", "origen_coordenada")
+    return marts.where(F.col("batch") == marts.agg(F.max("batch")).first()[0]).select(*MART_COLUMNS)

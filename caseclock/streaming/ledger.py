@@ -19,9 +19,10 @@ def batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch={batch_id:09d}"
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, by: str | None = None) -> str:
+    """Writes one batch's rows, in a folder per value of the column ``by`` if given."""
     path = batch_path(root, table, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=by)
     return path
 
 
@@ -36,10 +37,13 @@ def read_all(spark: SparkSession, root: str, table: str, schema=None) -> DataFra
     return reader.parquet(path)
 
 
-def extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Task-log extract files arriving in ``landing``, oldest first, as a stream."""
-    return (spark.readStream.schema(TASK_LOG).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def extract_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Task-log extract files arriving in ``landing`` as a stream.
+
+    A batch takes every file that has arrived, so earlier results are read once per run and not
+    once per file, and an extract of several files is never seen in part.
+    """
+    return spark.readStream.schema(TASK_LOG).parquet(landing)
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
