@@ -1,9 +1,9 @@
 """Rule-based work-group classification, the stored group map and its join back.
 
 Rules and rosters are input tables, not code. Exact-match rule kinds become
-broadcast hash joins on folded keys (the rule tables are checked to be small
-before they are broadcast); the few substring rules are evaluated as Column
-expressions built from the rule rows, in rule_id order.
+joins on folded keys, which Spark plans by the tables' file sizes; substring
+rules are evaluated as Column expressions built from the rule rows, in rule_id
+order.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ from caseclock.functions.text import fold, key_of_fold, tidy_unit, unit_key
 
 log = logging.getLogger(__name__)
 
-# Rule and roster tables are hand-maintained; past this many rows they are joined
-# without the broadcast hint.
-MAX_BROADCAST_RULES = 100_000
 # Distinct (task, unit, signer) values are broadcast back to the rows up to this count.
 MAX_BROADCAST_COMBOS = 1_000_000
 
 SIGNING_TASK = "firmas"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``."""
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when its row count is within ``max_rows``.
+
+    For lookups over distinct texts: Spark cannot estimate their size, and shuffling
+    all rows by a few common texts to find out costs more than counting the lookup.
+    """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
@@ -45,9 +46,7 @@ def _first_substring_group(text: Column, rules: list[tuple[list[str], str]]) ->
 class RuleSet:
     """Rule and roster tables prepared once: exact-match lookups and substring rules.
 
-    The size checks (one count per table) decide whether lookups are
-    broadcast; the substring rules, being evaluated as expressions, are read
-    in rule_id order.
+    The substring rules, being evaluated as expressions, are read in rule_id order.
     """
 
     override: DataFrame
@@ -58,26 +57,23 @@ class RuleSet:
     task_contains: list[tuple[list[str], str]]
 
 
-def _exact(rules: DataFrame, kind: str, key: Column, name: str, small: bool) -> DataFrame:
+def _exact(rules: DataFrame, kind: str, key: Column, name: str) -> DataFrame:
     """One row per folded key of a rule kind; the lowest rule_id wins."""
-    picked = (rules.where(F.col("rule_kind") == kind)
-              .select(key.alias(f"{name}_key"), F.struct("rule_id", "group_name").alias("r"))
-              .groupBy(f"{name}_key").agg(F.min("r").alias("r"))
-              .select(f"{name}_key", F.col("r.group_name").alias(name)))
-    return F.broadcast(picked) if small else picked
+    return (rules.where(F.col("rule_kind") == kind)
+            .select(key.alias(f"{name}_key"), F.struct("rule_id", "group_name").alias("r"))
+            .groupBy(f"{name}_key").agg(F.min("r").alias("r"))
+            .select(f"{name}_key", F.col("r.group_name").alias(name)))
 
 
-def signer_lookup(roster: DataFrame, small: bool = True) -> DataFrame:
+def signer_lookup(roster: DataFrame) -> DataFrame:
     """Folded upper-case signer name -> group of the lowest roster_id."""
-    picked = (roster.select(F.upper(fold(F.col("signer_name"))).alias("signer_key"),
-                            F.struct("roster_id", "group_name").alias("r"))
-              .groupBy("signer_key").agg(F.min("r").alias("r"))
-              .select("signer_key", F.col("r.group_name").alias("g_signer")))
-    return F.broadcast(picked) if small else picked
+    return (roster.select(F.upper(fold(F.col("signer_name"))).alias("signer_key"),
+                          F.struct("roster_id", "group_name").alias("r"))
+            .groupBy("signer_key").agg(F.min("r").alias("r"))
+            .select("signer_key", F.col("r.group_name").alias("g_signer")))
 
 
 def prepare_rules(rules: DataFrame, roster: DataFrame | None) -> RuleSet:
-    small = rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
     rows = (rules.where(F.col("rule_kind").isin("unit_contains", "task_contains"))
             .select("rule_id", "rule_kind", "group_name", F.transform(
                 F.split("match_text", r"\|", -1),
@@ -85,14 +81,11 @@ def prepare_rules(rules: DataFrame, roster: DataFrame | None) -> RuleSet:
             .orderBy("rule_id").collect())
     subs = {k: [(r["parts"], r["group_name"]) for r in rows if r["rule_kind"] == k]
             for k in ("unit_contains", "task_contains")}
-    signers = None
-    if roster is not None:
-        signers = signer_lookup(roster, roster.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES)
     return RuleSet(
-        override=_exact(rules, "override", fold(F.col("match_text")), "g_override", small),
-        fallback=_exact(rules, "fallback", fold(F.col("match_text")), "g_fallback", small),
-        alias=_exact(rules, "alias", unit_key(F.col("match_text")), "g_alias", small),
-        signers=signers, unit_contains=subs["unit_contains"], task_contains=subs["task_contains"])
+        override=_exact(rules, "override", fold(F.col("match_text")), "g_override"),
+        fallback=_exact(rules, "fallback", fold(F.col("match_text")), "g_fallback"),
+        alias=_exact(rules, "alias", unit_key(F.col("match_text")), "g_alias"),
+        signers=None if roster is None else signer_lookup(roster), unit_contains=subs["unit_contains"], task_contains=subs["task_contains"])
 
 
 def classify(df: DataFrame, rules: RuleSet, with_signers: bool = True, task: str = "TAREA",

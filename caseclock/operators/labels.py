@@ -64,11 +64,10 @@ def _municipality_pre(c: Column) -> tuple[Column, Column]:
 
 def spelling_lookup(spellings: DataFrame) -> DataFrame:
     """Folded label text -> display spelling (first label_text if two fold alike)."""
-    return bounded_broadcast(
-        spellings.select(simple_fold(F.col("label_text")).alias("__sp_key"),
-                         F.struct("label_text", "display_label").alias("r"))
-        .groupBy("__sp_key").agg(F.min("r").alias("r"))
-        .select("__sp_key", F.col("r.display_label").alias("__sp_label")))
+    return (spellings.select(simple_fold(F.col("label_text")).alias("__sp_key"),
+                             F.struct("label_text", "display_label").alias("r"))
+            .groupBy("__sp_key").agg(F.min("r").alias("r"))
+            .select("__sp_key", F.col("r.display_label").alias("__sp_label")))
 
 
 def with_municipality_label(df: DataFrame, col: str, spellings: DataFrame, out: str = "label") -> DataFrame:

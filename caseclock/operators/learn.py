@@ -31,7 +31,7 @@ def unit_examples(raw: DataFrame, rules: groups.RuleSet, group_names: DataFrame)
     """Raw rows with features, their unit fold and (when it is a known group) their label."""
     c = groups.unit_group(raw, rules, "ESTADOSGC", "__unit_group")
     ufold = fold(F.col("ESTADOSGC"))
-    names = groups.bounded_broadcast(group_names.select(F.col("group_name").alias("__known")).distinct())
+    names = group_names.select(F.col("group_name").alias("__known")).distinct()
     out = c.withColumns({
         "f_task": fold(F.col("TAREA")), "f_task_process": fold(F.col("PROCESOTAREA")),
         "f_process": fold(F.col("PROCESOTRAMITE")), "f_class": fold(F.col("CLASIFICACIONPERMISO")),
