@@ -19,9 +19,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return quality.keep_good(docs, model)
 
 
+#: Near copies share four fifths of their five-word runs, such as a text and its copy with a fifth more added.
+NEAR_COPIES = similar.JoinParameters(width=5, percent=80)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
-    groups = similar.similar_documents(docs.select("doc_id", "text"))
+    groups = similar.similar_documents(docs.select("doc_id", "text"), NEAR_COPIES)
     return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

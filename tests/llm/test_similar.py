@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 
 from caseclock.llm import benchmark, similar
@@ -98,3 +99,10 @@ def test_edited_copies_are_found_and_clean_documents_stay(spark):
         assert {(x["doc_id"], x["item_id"]) for x in benchmark.find_leaks(table, tests, p).collect()} == want
     kept = {x["doc_id"] for x in benchmark.without_leaks(table, tests).collect()}
     assert kept == {d for d, _ in docs} - {d for d, _ in want}
+
+
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    base, other = [f"word{i}" for i in range(100)], [f"other{i}" for i in range(100)]
+    texts = [base, base + [f"more{i}" for i in range(20)], other, other + [f"more{i}" for i in range(40)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {0, 2, 3}
