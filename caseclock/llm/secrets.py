@@ -1,8 +1,8 @@
 """Secret scans: credential patterns, then how widely each found value is shared in the corpus.
 
-A value that several owners carry is an example that people copy; one that only a single owner
-carries looks live. Three patterns always count. Other opaque tokens are reported only if their
-corpus-wide frequency says that they belong to one owner.
+A value that several owners or very many repositories carry is an example that people copy; one that
+a single owner carries in a few places looks live. Three patterns always count. Other opaque tokens
+are reported only if their corpus-wide frequency says that they are live.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ class SecretParameters:
     min_assigned: int = 12
     #: A value seen with at least so many owners is a copied example.
     copied_owners: int = 2
+    #: A value in at least so many repositories is a copied example too, even with one owner.
+    copied_repositories: int = 20
 
 
 def _mixed(value: Column) -> Column:
@@ -66,15 +68,16 @@ def find_secrets(docs: DataFrame, p: SecretParameters = SecretParameters(), text
                  key: str = "doc_id", owner: str = "source", repository: str | None = None) -> DataFrame:
     """One row per document: key and `secrets`, its spans sorted by start and kind.
 
-    Each span holds start, rank, end, kind and `copied`, whether several owners carry its value. The
-    three pattern kinds are always reported, opaque tokens only when one owner carries them. A null
+    Each span holds start, rank, end, kind and `copied`, whether its value is a copied example. The
+    three pattern kinds are always reported, opaque tokens only when they are not copied. A null
     text has no spans; repeated rows are scanned alone but count as one repository.
     """
     rows = stored(secret_candidates(docs.select(F.col(key).alias("key"), F.col(owner).cast("string").alias("owner"),
                                                 F.col(repository or key).alias("repository"), F.col(text).alias("text")), p)
                   .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
     each = rows.select("row", "owner", "repository", F.explode("found").alias("s")).withColumn("value", F.col("s.value"))
-    reach = stored(value_reach(each, "owner", "repository").where(F.col("owners") >= p.copied_owners).select("value", F.lit(True).alias("copied")),
+    reach = stored(value_reach(each, "owner", "repository")
+                   .where((F.col("owners") >= p.copied_owners) | (F.col("repositories") >= p.copied_repositories)).select("value", F.lit(True).alias("copied")),
                    "copied-secrets")  # a stored side lets adaptive joins split values that very many documents share
     copied = F.coalesce("copied", F.lit(False))
     kept = (each.join(reach, "value", "left").where((F.col("s.kind") != "opaque") | ~copied)
