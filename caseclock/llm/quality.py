@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseclock.llm.storage import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
@@ -30,8 +32,6 @@ class QualityParameters:
     smoothing: float = 8.0
     #: How far below the lowest trusted score a document may lie and still be kept.
     margin: float = 0.01
-    #: Upper bound on the trusted documents that the target model is counted over.
-    trusted_sample: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -104,15 +104,13 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, p: QualityParameters = Qual
                 text: str = "text", key: str = "doc_id") -> QualityModel:
     """Counts both multinomials and finds the threshold.
 
-    The corpus side counts every document. The trusted side has at most `p.trusted_sample` documents
-    named by the key column of `trusted`, chosen by hash so that reruns agree; every fifth of them
-    only sets the threshold. Without trusted documents nothing is rejected by score.
+    The corpus side counts every document. The trusted side counts all documents named by the key
+    column of `trusted`, except every fifth by hash: those only set the threshold. Without trusted documents nothing is rejected by score.
     """
-    names = (trusted.select(F.col(key).alias("_q_key")).where("_q_key is not null").distinct()
-             .withColumn("_q_order", F.xxhash64("_q_key")).orderBy("_q_order", "_q_key").limit(p.trusted_sample)
-             .select("_q_key", (F.pmod("_q_order", F.lit(5)) == 0).alias("_q_held")))
+    names = stored(trusted.select(F.col(key).alias("_q_key")).where("_q_key is not null").distinct()
+                   .withColumn("_q_held", F.pmod(F.xxhash64("_q_key"), F.lit(5)) == 0), "trusted-keys")
     counts = (docs.select(F.col(key).alias("_q_key"), F.transform(word_list(F.col(text)), lambda w: F.xxhash64(w)).alias("_q_hashes"))
-              .join(F.broadcast(names.where("not _q_held")), "_q_key", "left")
+              .join(names.where("not _q_held"), "_q_key", "left")
               .select((~F.coalesce("_q_held", F.lit(True))).cast("long").alias("t"), F.explode(_features("_q_hashes", p.buckets)).alias("b"))
               .groupBy("b").agg(F.count("*").alias("raw"), F.sum("t").alias("good")))
     rows = counts.collect()  # at most p.buckets rows
@@ -120,7 +118,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, p: QualityParameters = Qual
     out = [0.0] * p.buckets
     for r in rows:
         out[r["b"]] = math.log((r["good"] + p.smoothing) / (r["raw"] * share + p.smoothing))
-    held = docs.select(F.col(key).alias("_q_key"), F.col(text).alias("text")).join(F.broadcast(names.where("_q_held")), "_q_key", "left_semi")
+    held = docs.select(F.col(key).alias("_q_key"), F.col(text).alias("text")).join(names.where("_q_held"), "_q_key", "left_semi")
     scores = judge_quality(held, QualityModel(tuple(out), -math.inf), p).select("base_failed", "llr_score")
     lowest = scores.agg(F.min(F.when(~F.col("base_failed"), F.col("llr_score")))).first()[0]
     return QualityModel(tuple(out), -math.inf if lowest is None else lowest - p.margin)

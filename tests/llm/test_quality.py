@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from caseclock.llm import quality
+from pyspark.sql import functions as F
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -56,3 +57,15 @@ def test_no_trusted_documents_and_empty_table(spark, corpus):
     model = quality.fit_quality(docs, docs.limit(0))
     assert quality.judge_quality(docs, model).where("kept").count() == 5
     assert quality.judge_quality(docs.limit(0), quality.fit_quality(docs.limit(0), docs)).count() == 0
+
+
+def test_threshold_covers_every_held_out_trusted_document(spark):
+    ids = spark.range(24_000).select(F.col("id").alias("doc_id"))
+    order = F.xxhash64("doc_id")
+    odd = ids.where(F.pmod(order, F.lit(5)) == 0).orderBy(order.desc()).first()[0]
+    words = lambda stem: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit(stem), i.cast("string"))), " ")
+    trusted = ids.withColumn("text", F.when(F.col("doc_id") == odd, words("rare")).otherwise(words("usual")))
+    raw = spark.range(24_000, 24_400).select(F.col("id").alias("doc_id"), words("rare").alias("text"))
+    docs = trusted.union(raw)
+    model = quality.fit_quality(docs, ids)
+    assert quality.judge_quality(docs.where(F.col("doc_id") == odd), model).first()["kept"]
