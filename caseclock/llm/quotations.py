@@ -1,8 +1,8 @@
 """Quotation linking: rebuilds conversations from messages that quote what they answer.
 
-A reply repeats the message it answers one quote level deeper. Hashes of the normalised quoted
-passages therefore name the original: its own words, and what it quoted itself. Links between
-messages give the conversations, and every message keeps only its own words.
+A reply repeats all or some paragraphs of the message it answers one quote level deeper. Hashes of
+the normalised quoted paragraphs therefore name the original. Links between messages give the
+conversations, and every message keeps only its own words.
 """
 
 from __future__ import annotations
@@ -27,31 +27,58 @@ def passage(text: Column, level: int) -> Column:
     return F.trim(F.array_join(F.transform(own, lambda x: F.regexp_replace(x, f"{_MARKS}{{{level}}}\\x20?", "")), "\n"))
 
 
-def passage_hash(text: Column, level: int) -> Column:
-    """Hash of a passage without regard to case and white space; null if it has no characters."""
-    plain = F.lower(F.regexp_replace(passage(text, level), r"\s+", ""))
-    return F.when(plain != "", F.xxhash64(plain))
+def paragraph_hashes(text: Column, level: int) -> Column:
+    """Hashes of the paragraphs behind exactly `level` quote marks, without regard to case and white space.
+
+    Blank lines and lines of other levels end a paragraph.
+    """
+    lines = F.split(F.coalesce(text, F.lit("")), "\r?\n", -1)
+    own = F.transform(lines, lambda x: F.when(x.rlike(f"{_MARKS}{{{level}}}(?![\\x20\\t]*>)"), F.regexp_replace(x, f"{_MARKS}{{{level}}}", "")).otherwise(""))
+    plain = F.transform(F.split(F.array_join(own, "\n"), r"\n\s*\n", -1), lambda x: F.lower(F.regexp_replace(x, r"\s+", "")))
+    return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x))
+
+
+def _runs(hashes: Column) -> Column:
+    """One hash for every run of 1, 2, 4, 8 ... neighbouring paragraphs."""
+    n = F.size(hashes)
+    of_width = lambda w: F.transform(F.sequence(F.lit(1), n - w + 1), lambda i: F.xxhash64(F.slice(hashes, i, w)))
+    widths = F.transform(F.sequence(F.lit(0), F.floor(F.log2(n)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.when(n > 0, F.array_distinct(F.flatten(F.transform(widths, of_width)))).otherwise(F.array().cast("array<bigint>"))
+
+
+def _keys(own: Column, context: Column) -> Column:
+    """Search keys of a passage: its runs alone, and together with what the passage answers."""
+    runs = _runs(own)
+    return F.when(F.size(context) > 0, F.concat(runs, F.transform(runs, lambda h: F.xxhash64(h, context)))).otherwise(runs)
 
 
 def quoted_messages(messages: DataFrame, order: str = "message_id", text: str = "text") -> DataFrame:
-    """Rows (message, parent): each reply and the latest earlier message that it quotes.
+    """Rows (message, parent): each reply and the earlier message that it quotes.
 
-    The first two quote levels must agree with the original's own words and its first level. Quotes
-    of unknown messages give no row. Very common passages are searched chunk by chunk of the order,
-    so no task holds all messages with the same words.
+    Every quoted run of paragraphs proposes the latest earlier message with the same words. The
+    parent is the proposed message with the most quoted paragraphs; among equals, one whose own
+    quotes stand at the second level, then the latest. Quotes of unknown messages give no row.
+    Very common passages are searched chunk by chunk of the order, so no task holds all messages
+    with the same words.
     """
-    at = F.col(order).cast("long")
-    key = lambda a, b: F.struct(F.coalesce(a, F.lit(0)).alias("a"), F.coalesce(b, F.lit(0)).alias("b"))
-    levels = messages.select(at.alias("message"), *(passage_hash(F.col(text), k).alias(f"l{k}") for k in range(3))).where("message is not null")
-    rows = stored(levels.where("l0 is not null").select("message", key(F.col("l0"), F.col("l1")).alias("key"), F.lit(True).alias("original"))
-                  .union(levels.where("l1 is not null").select("message", key(F.col("l1"), F.col("l2")), F.lit(False)))
+    levels = stored(messages.select(F.col(order).cast("long").alias("message"), *(paragraph_hashes(F.col(text), k).alias(f"l{k}") for k in range(3)))
+                    .where("message is not null"), "paragraphs")
+    rows = stored(levels.select("message", F.explode(_keys(F.col("l0"), F.col("l1"))).alias("key"), F.lit(True).alias("original"))
+                  .union(levels.select("message", F.explode(_keys(F.col("l1"), F.col("l2"))), F.lit(False)))
                   .withColumn("chunk", F.floor(F.col("message") / CHUNK)), "passages")
     last = F.max(F.when(F.col("original"), F.col("message")))
     before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy("key", "chunk").agg(last.alias("last")).select("key", "chunk", F.max("last").over(before).alias("carried"))
     within = Window.partitionBy("key", "chunk").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
-    return (rows.withColumn("near", last.over(within)).where("not original").join(carried, ["key", "chunk"])
-            .select("message", F.coalesce("near", "carried").alias("parent")).where("parent is not null").distinct())
+    proposed = stored(rows.withColumn("near", last.over(within)).where("not original").join(carried, ["key", "chunk"])
+                      .select("message", F.coalesce("near", "carried").alias("parent")).where("parent is not null")
+                      .groupBy("message").agg(F.collect_set("parent").alias("parents")), "proposed-parents")
+    rivals = (proposed.where(F.size("parents") > 1).select("message", F.explode("parents").alias("parent"))
+              .join(levels.select("message", F.col("l1").alias("quoted"), F.col("l2").alias("deeper")), "message")
+              .join(levels.select(F.col("message").alias("parent"), "l0", "l1"), "parent"))
+    rank = F.struct(F.size(F.array_intersect("quoted", "l0")), F.arrays_overlap("deeper", "l1"), "parent")
+    return (proposed.where(F.size("parents") == 1).select("message", F.get("parents", F.lit(0)).alias("parent"))
+            .union(rivals.groupBy("message").agg(F.max_by("parent", rank).alias("parent"))))
 
 
 def build_conversations(messages: DataFrame, order: str = "message_id", text: str = "text") -> DataFrame:

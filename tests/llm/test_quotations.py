@@ -26,5 +26,15 @@ def test_threads_come_back_in_order_without_quotes(spark):
     assert got == want
 
 
+def test_partial_quotes_find_their_message(spark):
+    rows = {1: "First point\n\nSecond point\n\nThird point", 2: "Other matter", 3: "Second point",
+            10: "Yes\n" + quote("Second point\n\nThird point"),                       # part of 1, though 3 is later
+            11: quote("First point") + "\nNo\n" + quote("Other matter"),               # two messages: the later one
+            12: "Why?\n" + quote("Yes")}                                               # without the older quote
+    table = spark.createDataFrame(list(rows.items()), "message_id long, text string")
+    got = {r["message_id"]: r["parent_id"] for r in build_conversations(table).collect()}
+    assert got == {1: None, 2: None, 3: None, 10: 1, 11: 2, 12: 10}
+
+
 def test_empty_table(spark):
     assert build_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
