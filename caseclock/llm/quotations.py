@@ -7,6 +7,9 @@ conversations, and every message keeps only its own words.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,10 @@ from caseclock.llm.storage import stored
 
 _MARKS = r"^(?:[\x20\t]*>)"
 
-#: Messages are searched and numbered within so many consecutive order numbers, then across them.
+#: Messages are numbered within so many consecutive order numbers, then across them.
 CHUNK = 4096
+#: Messages are searched within so many ranges of about equally many passages, then across them.
+RANGES = 512
 
 
 def passage(text: Column, level: int) -> Column:
@@ -52,25 +57,33 @@ def _keys(own: Column, context: Column) -> Column:
     return F.when(F.size(context) > 0, F.concat(runs, F.transform(runs, lambda h: F.xxhash64(h, context)))).otherwise(runs)
 
 
+def _with_range(rows: DataFrame) -> DataFrame:
+    """Adds `range`, which grows with the message number; gaps between the numbers do not matter."""
+    cuts = rows.agg(F.percentile_approx("message", [i / RANGES for i in range(1, RANGES)], 20 * RANGES)).first()[0]
+    splits = [-math.inf, *sorted({float(c) for c in cuts or [0]}), math.inf]
+    at = rows.withColumn("_at", F.col("message").cast("double"))
+    return Bucketizer(splits=splits, inputCol="_at", outputCol="range").transform(at).drop("_at")
+
+
 def quoted_messages(messages: DataFrame, order: str = "message_id", text: str = "text") -> DataFrame:
     """Rows (message, parent): each reply and the earlier message that it quotes.
 
     Every quoted run of paragraphs proposes the latest earlier message with the same words. The
     parent is the proposed message with the most quoted paragraphs; among equals, one whose own
     quotes stand at the second level, then the latest. Quotes of unknown messages give no row.
-    Very common passages are searched chunk by chunk of the order, so no task holds all messages
-    with the same words.
+    Very common passages are searched range by range of the order, then over one row per range, so
+    no task holds all messages with the same words.
     """
     levels = stored(messages.select(F.col(order).cast("long").alias("message"), *(paragraph_hashes(F.col(text), k).alias(f"l{k}") for k in range(3)))
                     .where("message is not null"), "paragraphs")
-    rows = stored(levels.select("message", F.explode(_keys(F.col("l0"), F.col("l1"))).alias("key"), F.lit(True).alias("original"))
-                  .union(levels.select("message", F.explode(_keys(F.col("l1"), F.col("l2"))), F.lit(False)))
-                  .withColumn("chunk", F.floor(F.col("message") / CHUNK)), "passages")
+    rows = _with_range(stored(
+        levels.select("message", F.explode(_keys(F.col("l0"), F.col("l1"))).alias("key"), F.lit(True).alias("original"))
+        .union(levels.select("message", F.explode(_keys(F.col("l1"), F.col("l2"))), F.lit(False))), "passages"))
     last = F.max(F.when(F.col("original"), F.col("message")))
-    before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("key", "chunk").agg(last.alias("last")).select("key", "chunk", F.max("last").over(before).alias("carried"))
-    within = Window.partitionBy("key", "chunk").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
-    proposed = stored(rows.withColumn("near", last.over(within)).where("not original").join(carried, ["key", "chunk"])
+    before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("key", "range").agg(last.alias("last")).select("key", "range", F.max("last").over(before).alias("carried"))
+    within = Window.partitionBy("key", "range").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    proposed = stored(rows.withColumn("near", last.over(within)).where("not original").join(carried, ["key", "range"])
                       .select("message", F.coalesce("near", "carried").alias("parent")).where("parent is not null")
                       .groupBy("message").agg(F.collect_set("parent").alias("parents")), "proposed-parents")
     rivals = (proposed.where(F.size("parents") > 1).select("message", F.explode("parents").alias("parent"))

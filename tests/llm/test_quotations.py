@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from caseclock.llm.quotations import build_conversations
+from caseclock.llm.quotations import RANGES, _with_range, build_conversations
+from pyspark.sql import functions as F
 
 
 def quote(text):
@@ -36,5 +37,11 @@ def test_partial_quotes_find_their_message(spark):
     assert got == {1: None, 2: None, 3: None, 10: 1, 11: 2, 12: 10}
 
 
+def test_ranges_hold_many_messages_whatever_their_distance(spark):
+    rows = spark.range(20_000).select((F.col("id") * (1 << 20)).alias("message"))
+    sizes = [r["count"] for r in _with_range(rows).groupBy("range").count().collect()]
+    assert len(sizes) <= RANGES and max(sizes) < 3 * 20_000 / RANGES
+
+
 def test_empty_table(spark):
     assert build_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
