@@ -1,8 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Spark counts the four-character sequences of every training text; the sorted table of sequences
-then yields each language's smoothed probabilities for all shorter contexts. A text goes to the
-language that encodes it in the fewest nats per character.
+Spark counts the four-character sequences of every training text, and from them the shorter ones and
+the totals of all contexts; the model holds each language's smoothed probabilities of the frequent
+ones. A text goes to the language that encodes it in the fewest nats per character.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseclock.llm.storage import stored
+
 ORDER = 4
 _SHIFT = np.uint64(16)
 #: Letters scored together; bounds the memory of very long texts.
@@ -25,8 +27,8 @@ BLOCK = 1 << 19
 @dataclass(frozen=True)
 class LanguageParameters:
     discount: float = 0.75
-    #: Most sequences a model keeps over all languages, the most frequent first.
-    #: Others are scored through shorter contexts.
+    #: About how many sequences of each length a model keeps for every language, the most frequent
+    #: first. Others are scored through shorter contexts.
     max_sequences: int = 400_000
     #: Share of training texts whose score may fall below the acceptance bound of their language.
     rejected_share: float = 0.001
@@ -81,15 +83,11 @@ class LanguageModel:
     `back[k]` the log weight that each context of k+1 characters gives to the next shorter one.
     """
 
-    def __init__(self, langs: list[str], rows: list[tuple[str, np.ndarray, np.ndarray]], discount: float):
+    def __init__(self, langs: list[str], tables: list[dict[str, tuple[np.ndarray, ...]]], discount: float):
+        """`tables[k]` holds each language's sequences of k+1 characters, their counts and their contexts' totals."""
         self.langs, self.bounds = langs, {}
-        tables = [{} for _ in range(ORDER)]
-        for lang, codes, counts in rows:
-            for k in range(ORDER - 1, -1, -1):
-                tables[k][lang] = codes, counts.astype(np.float64)
-                shorter = codes & np.uint64((1 << (16 * k)) - 1) if k else codes
-                codes, counts = np.unique(shorter, return_counts=True)  # kinds of characters before it
-        self.keys = [np.unique(np.concatenate([t[x][0] for x in langs])) for t in tables]
+        none = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        self.keys = [np.unique(np.concatenate([x[0] for x in t.values()])) for t in tables]
         self.logs, self.back = [], [None] * ORDER
         letters = len(self.keys[0]) + 1
         for k, keys in enumerate(self.keys):
@@ -97,16 +95,13 @@ class LanguageModel:
             contexts = np.unique(keys >> _SHIFT)
             weight = np.ones((len(contexts), len(langs)))
             for j, lang in enumerate(langs):
-                codes, counts = tables[k][lang]
-                at = np.searchsorted(contexts, codes >> _SHIFT)
-                total = np.bincount(at, counts, len(contexts))
-                kinds = np.bincount(at, minlength=len(contexts))
-                some = total > 0
-                weight[some, j] = discount * kinds[some] / total[some]
-                prob[np.searchsorted(keys, codes), j] = (counts - discount) / total[at]
+                codes, counts, totals = tables[k].get(lang, none)
+                share = (counts - discount) / totals
+                weight[:, j] -= np.bincount(np.searchsorted(contexts, codes >> _SHIFT), share, len(contexts))
+                prob[np.searchsorted(keys, codes), j] = share
+            weight = np.maximum(weight, 1e-12)  # what the kept sequences leave for all others
             if k:
-                low = np.searchsorted(self.keys[k - 1], keys & np.uint64((1 << (16 * k)) - 1))
-                lower = np.exp(self.logs[k - 1][low])
+                lower = np.exp(self._log(keys & np.uint64((1 << (16 * k)) - 1), k - 1))
                 self.back[k - 1] = contexts, np.log(weight).astype(np.float32)
             else:
                 lower = 1.0 / letters
@@ -156,20 +151,42 @@ class LanguageModel:
         return -sum(self.total_log(runs[i:i + BLOCK]) for i in range(0, len(runs), BLOCK)) / len(runs)
 
 
-def train_languages(train: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel | None:
-    """Learns from all rows (lang, text) with both values; None if there are none.
+def _frequent(level: DataFrame, most: int) -> DataFrame:
+    """The rows of all sequences that are among about `most` most frequent ones of any language.
 
-    Only the model's own table, at most `p.max_sequences` rows, comes to the driver.
+    The limits come from the number of sequences per count; equally frequent ones are chosen by hash.
     """
-    counts = count_sequences(train)
-    rows = (counts.orderBy(F.desc("n"), "lang", "code").limit(p.max_sequences)).toPandas()
-    langs = sorted(rows["lang"].unique())
-    parts = []
-    for lang, g in rows.groupby("lang"):
-        codes = g["code"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(codes)
-        parts.append((lang, codes[order], g["n"].to_numpy()[order]))
-    return LanguageModel(langs, parts, p.discount) if langs else None
+    limits, held = {}, {}
+    for r in sorted(level.groupBy("lang", "n").agg(F.count("*").alias("c")).collect(), key=lambda r: -r["n"]):
+        before = held.get(r["lang"], 0)
+        held[r["lang"]] = before + r["c"]
+        if before < most:
+            limits[r["lang"]] = r["lang"], r["n"], min(1.0, (most - before) / r["c"])
+    if all(n <= most for n in held.values()):
+        return level
+    bounds = level.sparkSession.createDataFrame(list(limits.values()), "lang string, least long, share double")
+    chance = F.pmod(F.xxhash64("code"), F.lit(1 << 20)) / (1 << 20)
+    kept = level.join(bounds, "lang").where((F.col("n") > F.col("least")) | ((F.col("n") == F.col("least")) & (chance < F.col("share"))))
+    return level.join(kept.select("code").distinct(), "code", "left_semi")
+
+
+def _fit(counts: DataFrame, p: LanguageParameters) -> LanguageModel | None:
+    """The model of a stored table from `count_sequences`. Only its own tables come to the driver."""
+    tables, level = [], counts
+    context = Window.partitionBy("lang", F.shiftrightunsigned("code", 16))  # at most 65,536 rows
+    for k in range(ORDER - 1, -1, -1):
+        rows = _frequent(level.withColumn("total", F.sum("n").over(context)), p.max_sequences).select("lang", "code", "n", "total").toPandas().sort_values("code")
+        tables.insert(0, {lang: (g["code"].to_numpy(np.int64).view(np.uint64), g["n"].to_numpy(np.float64), g["total"].to_numpy(np.float64))
+                          for lang, g in rows.groupby("lang")})
+        if k:  # kinds of characters before each shorter sequence
+            level = level.groupBy("lang", F.col("code").bitwiseAND(F.lit((1 << (16 * k)) - 1)).alias("code")).agg(F.count("*").alias("n"))
+    langs = sorted(tables[0])
+    return LanguageModel(langs, tables, p.discount) if langs else None
+
+
+def train_languages(train: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel | None:
+    """Learns from all rows (lang, text) with both values; None if there are none."""
+    return _fit(stored(count_sequences(train), "language-sequences"), p)
 
 
 def calibrate(model: LanguageModel, sample: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from caseclock.llm import hosts, language, mixing, token_counts
@@ -40,3 +42,13 @@ def test_languages_are_told_apart(spark):
     docs = spark.createDataFrame([("xx", "BARA, cada!"), ("yy", "moltz zolto " * 60_000), ("und", None), ("und", "12 ..")], "want string, text string")
     assert language.identify(docs, model).where(F.col("want") != F.col("lang_pred")).count() == 0
     assert language.identify(docs, None).where("lang_pred = 'und'").count() == 4
+
+
+def test_a_large_language_does_not_displace_a_small_one(spark):
+    r = random.Random(5)
+    large = [("xx", " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(200))) for _ in range(60)]
+    small = [("yy", f"zolto moltz tolz {w}") for w in ("zolm", "motz", "lotz")]
+    model = language.train_languages(spark.createDataFrame(large + small, "lang string, text string"), language.LanguageParameters(max_sequences=50))
+    assert model.langs == ["xx", "yy"]
+    docs = spark.createDataFrame([("xx", large[0][1]), ("yy", "moltz zolto")], "want string, text string")
+    assert language.identify(docs, model).where("want != lang_pred").count() == 0
