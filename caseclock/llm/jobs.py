@@ -72,11 +72,14 @@ def found_private_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    """Predicted language of every document, learned from three quarters of the labelled ones.
+
+    `accepted` is false where the text reads like none of the learned languages.
+    """
     docs = documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     train = docs.where("not coalesce(held_out, true) and lang is not null").select("lang", "text")
     model = language.train_languages(train)
-    return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text", "nats", "accepted")
+    return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text", "nats")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,13 +185,24 @@ def _fit(counts: DataFrame, p: LanguageParameters) -> LanguageModel | None:
 
 
 def train_languages(train: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel | None:
-    """Learns from all rows (lang, text) with both values; None if there are none."""
-    return _fit(stored(count_sequences(train), "language-sequences"), p)
+    """Learns from all rows (lang, text) with both values; None if there are none.
+
+    The bounds of accepted texts come from every sixteenth text by hash, scored by a model of the
+    others. A language without such texts gets the loosest bound of the others.
+    """
+    apart = F.pmod(F.xxhash64("text"), F.lit(16)) == 0
+    most, some = (stored(count_sequences(train.where(x)), "language-sequences") for x in (~apart, apart))
+    model = _fit(stored(most.union(some).groupBy("lang", "code").agg(F.sum("n").alias("n")), "language-sequences"), p)
+    trial = _fit(most, p)
+    if trial:
+        bounds = calibrate(trial, train.where(apart), p).bounds
+        model.bounds = {lang: bounds.get(lang, max(bounds.values(), default=np.inf)) for lang in model.langs}
+    return model
 
 
 def calibrate(model: LanguageModel, sample: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel:
     """Sets each language's highest accepted entropy from labelled texts, so that `rejected_share` of them fail."""
-    scored = identify(sample, model).where("lang_pred != 'und'").groupBy("lang_pred").agg(F.percentile_approx("nats", 1 - p.rejected_share, 1000).alias("most"))
+    scored = identify(sample, model).where("lang_pred = lang").groupBy("lang_pred").agg(F.percentile_approx("nats", 1 - p.rejected_share, 10_000).alias("most"))
     model.bounds = {r["lang_pred"]: r["most"] for r in scored.collect()}
     return model
 

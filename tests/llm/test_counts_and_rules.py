@@ -52,3 +52,13 @@ def test_a_large_language_does_not_displace_a_small_one(spark):
     assert model.langs == ["xx", "yy"]
     docs = spark.createDataFrame([("xx", large[0][1]), ("yy", "moltz zolto")], "want string, text string")
     assert language.identify(docs, model).where("want != lang_pred").count() == 0
+
+
+def test_texts_in_an_unknown_language_are_not_accepted(spark):
+    r = random.Random(6)
+    text = lambda words: " ".join(r.choices(words, k=40))
+    known = {"xx": ["abra", "cada", "bara", "dabra"], "yy": ["zolto", "moltz", "tolz", "lomt"]}
+    model = language.train_languages(spark.createDataFrame([(k, text(w)) for k, w in known.items() for _ in range(200)], "lang string, text string"))
+    docs = spark.createDataFrame([(True, text(w)) for w in known.values() for _ in range(50)] + [(False, text(["quie", "pife", "weki"]))] * 5, "known boolean, text string")
+    rows = language.identify(docs, model).collect()
+    assert not any(x["accepted"] for x in rows if not x["known"]) and sum(x["accepted"] for x in rows if x["known"]) >= 90
