@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -201,8 +202,13 @@ def train_languages(train: DataFrame, p: LanguageParameters = LanguageParameters
 
 
 def calibrate(model: LanguageModel, sample: DataFrame, p: LanguageParameters = LanguageParameters()) -> LanguageModel:
-    """Sets each language's highest accepted entropy from labelled texts, so that `rejected_share` of them fail."""
-    scored = identify(sample, model).where("lang_pred = lang").groupBy("lang_pred").agg(F.percentile_approx("nats", 1 - p.rejected_share, 10_000).alias("most"))
+    """Sets each language's highest accepted entropy from labelled texts, so that `rejected_share` of them fail.
+
+    A small sample hardly holds such texts, so the bound is at least that of a normal distribution.
+    """
+    usual = F.avg("nats") + NormalDist().inv_cdf(1 - p.rejected_share) * F.stddev("nats")
+    scored = identify(sample, model).where("lang_pred = lang").groupBy("lang_pred").agg(
+        F.greatest(F.percentile_approx("nats", 1 - p.rejected_share, 10_000), usual).alias("most"))
     model.bounds = {r["lang_pred"]: r["most"] for r in scored.collect()}
     return model
 
