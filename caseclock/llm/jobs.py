@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseclock.llm import (benchmark, hosts, language, mixing, private, quality, secrets, similar, spans,
+from caseclock.llm import (benchmark, hosts, language, mixing, periodic, private, quality, secrets, similar, spans,
                            token_counts)
 from caseclock.llm.storage import stored
 
@@ -90,3 +90,16 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-identical documents that each document belongs to."""
     return similar.similar_documents(documents(spark, folder))
+
+
+def summarised_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the most repetitive one, and digests of all runs and of the text without repeats."""
+    stronger = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    line = lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))
+    best = F.col("best")
+    return (periodic.collapse_runs(docs).withColumn("best", F.aggregate("runs", none, stronger))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+                    F.floor(1000 * best["length"] / best["period"]).cast("long").alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))

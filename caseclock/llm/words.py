@@ -84,6 +84,15 @@ def runs(values: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def wide_runs(values: np.ndarray, width: int) -> np.ndarray:
+    """Like `runs`, from prefix sums: the cost does not depend on the width."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power(_P, len(values)), dtype=np.uint64)])
+    return mix((total[width:] - total[:n]) * _power(_Q, len(values))[:n])
+
+
 class HashIndex:
     """Finds 64-bit hashes in a sorted array; a table over their low bits rules most others out at once."""
 
