@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseclock.llm import (benchmark, hosts, language, mixing, periodic, private, quality, secrets, similar, spans,
+from caseclock.llm import (benchmark, hosts, language, mixing, neighbours, periodic, private, quality, secrets, similar, spans,
                            token_counts)
 from caseclock.llm.storage import stored
 
@@ -103,3 +103,8 @@ def summarised_runs(docs: DataFrame) -> DataFrame:
                     F.floor(1000 * best["length"] / best["period"]).cast("long").alias("exponent_milli"),
                     F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
