@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseclock.llm import words
+from caseclock.llm.membership import rows_without
+from caseclock.llm.storage import stored
 
 
 @dataclass(frozen=True)
@@ -164,4 +166,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, p: LeakParameters = LeakParame
 
 def without_leaks(docs: DataFrame, items: DataFrame, p: LeakParameters = LeakParameters(), key: str = "doc_id") -> DataFrame:
     """The documents that copy no test item."""
-    return docs.join(find_leaks(docs, items, p, key=key).select(key).distinct(), key, "left_anti")
+    return rows_without(docs, stored(find_leaks(docs, items, p, key=key).select(key).distinct(), "leaking-documents"), key)

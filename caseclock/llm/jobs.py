@@ -38,7 +38,7 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: The site lists' rules: whole suffixes first, then single sites and sections.
-URL_RULES = [hosts.Rule("org/", "allow"), hosts.Rule("example.org/es/", "block"), hosts.Rule("example.org/en/1", "allow"),
+URL_RULES = [hosts.Rule("org/", "allow"), hosts.Rule("example.org/es/", "block"), hosts.Rule("example.org/en/1", "block"),
              hosts.Rule("com/fr/", "allow"), hosts.Rule("com/de/", "block")]
 
 

@@ -3,13 +3,16 @@
 Slot k of the schedule falls on the fractional part of k times the golden ratio, mapped through
 the sources' cumulative shares, so every prefix of the mix holds each source close to its share.
 The r-th slot of a source takes its r-th block of shuffled documents, starting over when all
-blocks were used.
+blocks were used. Where whole blocks end short of a source's target, as for sources smaller than a
+block, the words that follow make up the rest.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,14 +85,19 @@ def schedule(spark: SparkSession, targets: list[float], sizes: list[int], block:
         at += t
         edges.append(at / total if total else 1.0)
     point = (F.col("slot") + 0.5) * GOLDEN
-    below = F.array(*map(F.lit, edges)).cast("array<double>")
-    u = F.col("_m_point")
+    shares = spark.sparkContext.broadcast(np.array(edges))  # eight bytes for each source
+
+    def choose(batches):
+        for batch in batches:
+            own = np.searchsorted(shares.value, batch["_m_point"].to_numpy(), "right")
+            yield pa.RecordBatch.from_arrays([batch["slot"], pa.array(own, pa.int32())], ["slot", "component"])
+
     slots = (spark.range(-(-sum(sizes) // block)).select(F.col("id").alias("slot"))
-             .withColumn("_m_point", point - F.floor(point))
-             .withColumn("component", F.size(F.filter(below, lambda e: e <= u)))
+             .select("slot", (point - F.floor(point)).alias("_m_point")).mapInArrow(choose, "slot long, component int")
              .withColumns({"_m_chunk": F.floor(F.col("slot") / p.chunk_rows), "_m_one": F.lit(1).cast("long")}))
-    blocks = F.get(F.array(*(F.lit(max(1, -(-s // block))) for s in sizes)).cast("array<long>"), F.col("component"))
-    return (running_start(slots, "component", "_m_chunk", ["slot"], "_m_one", "_m_rank")
+    of = spark.createDataFrame([(i, max(1, -(-s // block))) for i, s in enumerate(sizes)], "component int, _m_blocks long")
+    blocks = F.col("_m_blocks")
+    return (running_start(slots, "component", "_m_chunk", ["slot"], "_m_one", "_m_rank").join(of, "component")
             .withColumns({"block": F.pmod("_m_rank", blocks), "epoch": F.floor(F.col("_m_rank") / blocks)})
             .where(F.col("epoch") < p.max_repeats).select("slot", "component", "block", "epoch"))
 
@@ -117,7 +125,7 @@ def mix_documents(docs: DataFrame, p: MixParameters = MixParameters(), text: str
         [(t[0], i, t[1], g) for i, (t, g) in enumerate(zip(totals, targets))],
         "source string, component int, source_size long, target double")
     shuffled = F.xxhash64(F.lit(p.seed), "key", "size")
-    known = (rows.join(F.broadcast(components).withColumnRenamed("source", "_m_name"),
+    known = (rows.join(components.withColumnRenamed("source", "_m_name"),
                        F.col("source").eqNullSafe(F.col("_m_name"))).drop("_m_name")
              .withColumn("_m_hash", shuffled)
              .withColumn("_m_chunk", F.pmod(F.shiftright("_m_hash", 8), F.lit(chunks).cast("long"))))
@@ -126,9 +134,19 @@ def mix_documents(docs: DataFrame, p: MixParameters = MixParameters(), text: str
     pieces = (placed.where("size > 0").select("row", "component", "_m_start", "size", F.explode(F.sequence(first, last)).alias("block"))
               .withColumn("words", F.least(F.col("_m_start") + F.col("size"), (F.col("block") + 1) * block)
                           - F.greatest(F.col("_m_start"), F.col("block") * block)))
-    uses = schedule(spark, targets, sizes, block, p).groupBy("component", "block").agg(F.count("*").alias("uses"))
+    uses = stored(schedule(spark, targets, sizes, block, p).groupBy("component", "block").agg(F.count("*").alias("uses")), "mix-blocks")
     taken = (pieces.join(uses, ["component", "block"]).groupBy("row")
              .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
+    # A source's slots take its words in order, over and over, so its last place follows from their number.
+    slots = uses.groupBy("component").agg(F.sum("uses").alias("_m_slots"))
+    blocks, s = F.ceil(F.col("source_size") / block), F.coalesce("_m_slots", F.lit(0))
+    reached = F.floor(s / blocks) * F.col("source_size") + F.least(s % blocks * block, "source_size")
+    up_to = lambda words: (F.floor(words / F.col("source_size")) * F.col("size")
+                           + F.least(F.greatest(words % F.col("source_size") - F.col("_m_start"), F.lit(0)), "size"))
+    goal = F.round("target").cast("long")
+    rest = (placed.where("size > 0").join(slots, "component", "left")
+            .where(reached < goal).select("row", (up_to(goal) - up_to(reached)).alias("rest")).where("rest > 0"))
+    taken = taken.union(rest).groupBy("row").agg(F.sum("taken").alias("taken"))
     return (known.join(taken, "row", "left")
             .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

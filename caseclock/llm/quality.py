@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseclock.llm.membership import probably_in
 from caseclock.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -109,18 +110,22 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, p: QualityParameters = Qual
     """
     names = stored(trusted.select(F.col(key).alias("_q_key")).where("_q_key is not null").distinct()
                    .withColumn("_q_held", F.pmod(F.xxhash64("_q_key"), F.lit(5)) == 0), "trusted-keys")
-    counts = (docs.select(F.col(key).alias("_q_key"), F.transform(word_list(F.col(text)), lambda w: F.xxhash64(w)).alias("_q_hashes"))
-              .join(names.where("not _q_held"), "_q_key", "left")
-              .select((~F.coalesce("_q_held", F.lit(True))).cast("long").alias("t"), F.explode(_features("_q_hashes", p.buckets)).alias("b"))
-              .groupBy("b").agg(F.count("*").alias("raw"), F.sum("t").alias("good")))
-    rows = counts.collect()  # at most p.buckets rows
+    body = docs.select(F.col(key).alias("_q_key"), F.col(text).alias("text"))
+    good = body.where(probably_in(F.col("_q_key"), names)).join(names, "_q_key").select("text", "_q_held")
+    good = stored(good, "trusted-texts")
+
+    def count(texts: DataFrame, into: str) -> DataFrame:
+        hashes = texts.select(F.transform(word_list(F.col("text")), lambda w: F.xxhash64(w)).alias("_q_hashes"))
+        return hashes.select(F.explode(_features("_q_hashes", p.buckets)).alias("b")).groupBy("b").agg(F.count("*").alias(into))
+
+    rows = (count(body, "raw").join(count(good.where("not _q_held"), "good"), "b", "left")
+            .select("b", "raw", F.coalesce("good", F.lit(0)).alias("good")).collect())  # at most p.buckets rows
     share = sum(r["good"] for r in rows) / max(1, sum(r["raw"] for r in rows))
     out = [0.0] * p.buckets
     for r in rows:
         out[r["b"]] = math.log((r["good"] + p.smoothing) / (r["raw"] * share + p.smoothing))
-    held = docs.select(F.col(key).alias("_q_key"), F.col(text).alias("text")).join(names.where("_q_held"), "_q_key", "left_semi")
-    scores = judge_quality(held, QualityModel(tuple(out), -math.inf), p).select("base_failed", "llr_score")
-    lowest = scores.agg(F.min(F.when(~F.col("base_failed"), F.col("llr_score")))).first()[0]
+    scores = judge_quality(good.where("_q_held"), QualityModel(tuple(out), -math.inf), p).where("not base_failed")
+    lowest = scores.agg(F.min("llr_score")).first()[0]
     return QualityModel(tuple(out), -math.inf if lowest is None else lowest - p.margin)
 
 

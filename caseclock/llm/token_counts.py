@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +25,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters encoded at a time; longer texts are cut before a space that follows a letter or digit.
 PIECE = 100_000
 
+#: Runs of white space that the split pattern cannot match without a deep stack.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: Context limits are grouped into so many lengths per chunk when summing.
 CHUNK_LENGTHS = 4096
 
 
-def load_encoding(ranks: bytes):
-    """The byte-pair encoding of a rank file's content."""
+def load_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
+    """The byte-pair encoding of a rank file's content, for pieces that `pattern` matches."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
@@ -54,6 +58,21 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[begin:]
 
 
+def token_count(encoding, unsplit, text: str) -> int:
+    """Tokens of the whole text; `unsplit` is the same encoding with a pattern that matches everything.
+
+    The split pattern makes one piece of a run of white space, less its last character where text follows;
+    long runs are found without it and encoded as that piece.
+    """
+    total, begin = 0, 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        total += sum(len(encoding.encode_ordinary(x)) for x in pieces(text[begin:blanks.start()]))
+        total += len(unsplit.encode_ordinary(text[blanks.start():end]))
+        begin = end
+    return total + sum(len(encoding.encode_ordinary(x)) for x in pieces(text[begin:]))
+
+
 def encoded_lengths(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
     """Column `length` for every row: the tokens of the whole text, 0 for null or empty texts.
 
@@ -65,10 +84,9 @@ def encoded_lengths(docs: DataFrame, ranks_path: str | None = None, text: str =
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(content.value)
+        encoding, unsplit = load_encoding(content.value), load_encoding(content.value, r"[\s\S]+")
         for batch in batches:
-            counts = [sum(len(encoding.encode_ordinary(x)) for x in pieces(t)) if t else 0
-                      for t in (v.as_py() for v in batch.column(0))]
+            counts = [token_count(encoding, unsplit, v.as_py() or "") for v in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(np.array(counts, np.int64))], ["length"])
 
     return docs.select(text).mapInArrow(encode, "length long")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import random
 
 from pyspark.sql import functions as F
 
-from caseclock.llm import hosts, language, mixing, token_counts
+from caseclock.llm import hosts, jobs, language, mixing, token_counts
 
 
 def test_length_histogram_answers_every_limit(spark):
@@ -62,3 +63,39 @@ def test_texts_in_an_unknown_language_are_not_accepted(spark):
     docs = spark.createDataFrame([(True, text(w)) for w in known.values() for _ in range(50)] + [(False, text(["quie", "pife", "weki"]))] * 5, "known boolean, text string")
     rows = language.identify(docs, model).collect()
     assert not any(x["accepted"] for x in rows if not x["known"]) and sum(x["accepted"] for x in rows if x["known"]) >= 90
+
+
+def test_sources_smaller_than_a_block_come_near_their_targets(spark):
+    sizes = [120, *(i % 7 + 2 for i in range(400))]
+    docs = [(f"s{i:05d}", n) for i, n in enumerate(sizes) for _ in range(300 if i == 0 else 2)]
+    rows = [(k, " ".join(["w"] * n), s) for k, (s, n) in enumerate(docs)]
+    out = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), mixing.MixParameters(slots=500)).toPandas()
+    total, weight = sum(n for _, n in docs), {f"s{i:05d}": i % 3 + 1 for i in range(len(sizes))}
+    most = out.groupby("source")["size"].sum() * 3
+    low, high = 0.0, 1e6  # the common level at which all targets together give the total
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(most[s], level * w) for s, w in weight.items()) < total else (low, level)
+    got = out.groupby("source")["taken"].sum()
+    assert all(abs(got[s] - min(most[s], level * w)) <= max(1, 0.01 * most[s]) for s, w in weight.items())
+    assert (out["taken"] <= 3 * out["size"]).all()
+
+
+def test_token_counts_equal_plain_encoding():
+    known = [bytes([b]) for b in range(256)] + [b"  ", b" x", b"\n ", b"    ", b"12"]
+    ranks = b"\n".join(base64.b64encode(x) + b" %d" % i for i, x in enumerate(known))
+    encoding, unsplit = token_counts.load_encoding(ranks), token_counts.load_encoding(ranks, r"[\s\S]+")
+    r = random.Random(7)
+    blank = lambda n: "".join(r.choices(" \n\t", k=n))
+    for text in ("", "a", blank(10_001), "a b" + blank(12_000) + "c", "x " * 60_000 + blank(11_000) + " é", "a\n" + " " * 20_000 + "1 2"):
+        assert token_counts.token_count(encoding, unsplit, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.token_count(encoding, unsplit, "a" + " " * 2_000_000 + "b") > 2
+
+
+def test_site_rules_of_the_page_job(spark, tmp_path):
+    urls = ["https://example.org/en/12", "https://www.example.org/en/2", "https://a.example.org/es/x", "http://x.com/fr/", "http://x.com/de/1?q", "http://y.net/en/1"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = sorted(jobs.judged_urls(spark, str(tmp_path)).collect())
+    assert [(r["rule"], r["verdict"]) for r in rows[:5]] == [
+        ("example.org/en/1", "block"), ("org/", "allow"), ("example.org/es/", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+    assert rows[5]["rule"] is None
