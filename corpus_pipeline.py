@@ -1,7 +1,9 @@
 """The corpus pipeline: each stage reads the table that the stage before it wrote.
 
 Stages take (spark, documents, folder) and return a DataFrame; `run` stores every stage's result
-as Parquet in the cluster's shared folder.
+as Parquet in the cluster's shared folder. A null text fails the quality rules; documents without a
+doc_id are compared with nothing and stay; repeated rows are near copies of each other only if their
+ids differ. Further columns pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseclock.llm import benchmark, jobs, mixing, private, quality, similar
+from caseclock.llm.membership import rows_without
 from caseclock.llm.storage import stored
 
 
@@ -26,7 +29,7 @@ NEAR_COPIES = similar.JoinParameters(width=5, percent=80)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
     groups = similar.similar_documents(docs.select("doc_id", "text"), NEAR_COPIES)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return rows_without(docs, stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-copies"), "doc_id")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
