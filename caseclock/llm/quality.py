@@ -124,8 +124,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, p: QualityParameters = Qual
     out = [0.0] * p.buckets
     for r in rows:
         out[r["b"]] = math.log((r["good"] + p.smoothing) / (r["raw"] * share + p.smoothing))
-    scores = judge_quality(good.where("_q_held"), QualityModel(tuple(out), -math.inf), p).where("not base_failed")
-    lowest = scores.agg(F.min("llr_score")).first()[0]
+    scores = judge_quality(good.where("_q_held"), QualityModel(tuple(out), -math.inf), p).select("base_failed", "llr_score")
+    lowest = scores.agg(F.min(F.when(~F.col("base_failed"), F.col("llr_score")))).first()[0]
     return QualityModel(tuple(out), -math.inf if lowest is None else lowest - p.margin)
 
 
