@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
-from caseclock.operators import approx, audits, geometry, places, process, quality, timeline, versions
+from caseclock.operators import approx, audits, geometry, nearest, places, process, quality, timeline, versions
 from caseclock.plans import inputs
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
@@ -84,6 +84,11 @@ def case_municipality_by_location(spark: SparkSession, folder: str) -> DataFrame
                                            read_table(spark, folder, "label_spellings"), NATIONAL_GRID)
 
 
+def case_nearest_river(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest river or stream to each located case, for water and riverbed permits."""
+    return nearest.case_nearest_river(inputs.case_mart(spark, folder), read_table(spark, folder, "river_segments"), BOGOTA_GRID)
+
+
 def case_tile_density(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
     cases = inputs.case_mart(spark, folder).where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull())
     x, y = tile_xy(F.col("longitud"), F.col("latitud"), zoom)
