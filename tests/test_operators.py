@@ -246,6 +246,7 @@ def test_duration_forecast_covers_open_cases(spark, small_folder):
 
 def test_weekly_refresh_exports_feeds_when_checks_pass(spark, small_folder, tmp_path):
     from caseclock.plans.refresh import weekly_refresh
+    from caseclock.sources.releases import open_release
     tables = tmp_path / "tables"
     raw = spark.read.parquet(f"{small_folder}/task_log.parquet")
     raw.where(F.col("CODTRAMITE").isNotNull() & F.col("ORDEN").isNotNull()).write.parquet(
@@ -257,9 +258,9 @@ def test_weekly_refresh_exports_feeds_when_checks_pass(spark, small_folder, tmp_
         spark.read.parquet(f"{small_folder}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
     report = {r.output_name: r for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
     assert all(r.published for r in report.values()), report
-    cases = spark.read.parquet(str(tmp_path / "wh" / "case_mart")).count()
-    tasks = spark.read.parquet(str(tables / "task_log.parquet")).count()
-    assert report["case_feed"].rows_written == cases and report["task_feed"].rows_written == tasks
+    open_release(spark, str(tmp_path / "wh"))
+    cases = spark.table("case_mart").count()
+    assert report["case_feed"].rows_written == report["task_feed"].rows_written == cases > 0
     again = {r.output_name: r.rows_written for r in weekly_refresh(spark, str(tables), str(tmp_path / "wh")).collect()}
     assert again == {k: v.rows_written for k, v in report.items()}
 
