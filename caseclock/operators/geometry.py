@@ -50,7 +50,7 @@ def touches_box(coords: Column, box: Box = LAYER_BOX) -> Column:
             & (F.array_max(ys) >= box.lat_min) & (F.array_min(ys) <= box.lat_max))
 
 
-def _seg_dist(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def segment_distances(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     ab = b - a
     denom = float(ab @ ab)
     if denom == 0.0:
@@ -78,7 +78,7 @@ def douglas_peucker(pts: np.ndarray, tol: float, min_points: int = 2) -> np.ndar
         i, j = stack.pop()
         if j <= i + 1:
             continue
-        d = _seg_dist(pts[i + 1:j], pts[i], pts[j])
+        d = segment_distances(pts[i + 1:j], pts[i], pts[j])
         k = int(np.argmax(d))
         if d[k] > tol:
             m = i + 1 + k
@@ -90,7 +90,7 @@ def douglas_peucker(pts: np.ndarray, tol: float, min_points: int = 2) -> np.ndar
         best, best_m = -1.0, -1
         for i, j in zip(idx[:-1], idx[1:]):
             if j > i + 1:
-                d = _seg_dist(pts[i + 1:j], pts[i], pts[j])
+                d = segment_distances(pts[i + 1:j], pts[i], pts[j])
                 k = int(np.argmax(d))
                 if d[k] > best:
                     best, best_m = float(d[k]), i + 1 + k
@@ -100,7 +100,7 @@ def douglas_peucker(pts: np.ndarray, tol: float, min_points: int = 2) -> np.ndar
     return keep
 
 
-def _mercator(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+def mercator(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
     r = WEB_MERCATOR_RADIUS
     return np.column_stack([r * np.radians(lon), r * np.arcsinh(np.tan(np.radians(lat)))])
 
@@ -127,7 +127,7 @@ def _thin(coords: pa.Array, tolerances: np.ndarray, closed_rings: bool, mercator
     rings = parts.flatten()
     per_row, per_part, per_ring = _lengths(coords), _lengths(parts), _lengths(rings)
     lon, lat = (v.to_numpy(zero_copy_only=False).astype(float) for v in rings.flatten().flatten())
-    xy = _mercator(lon, lat)
+    xy = mercator(lon, lat)
     ring_tolerance = np.repeat(np.repeat(tolerances, per_row), per_part)
     ends = np.cumsum(per_ring)
     keep = np.zeros(len(lon), bool)

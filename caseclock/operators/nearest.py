@@ -35,7 +35,7 @@ def straight_pieces(lines: DataFrame, key: str = "segment_id") -> DataFrame:
             .select(key, F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"), F.col("p.b.x").alias("x2"), F.col("p.b.y").alias("y2")))
 
 
-def _tiled(pieces: DataFrame, size: float) -> DataFrame:
+def tiled(pieces: DataFrame, size: float) -> DataFrame:
     """The pieces, cut to at most a tile's width, once for each tile (tx, ty) that they may touch."""
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     cut = (pieces.withColumn("cuts", F.greatest(F.ceil(F.hypot(dx, dy) / size), F.lit(1)))
@@ -76,7 +76,7 @@ def nearest_lines(points: DataFrame, lines: DataFrame, key: str = "segment_id")
         last = size > whole  # the nine tiles hold everything
         around = (left.withColumn("i", F.explode(near)).withColumn("j", F.explode(near))
                   .select("x", "y", (F.floor(F.col("x") / size) + F.col("i")).alias("tx"), (F.floor(F.col("y") / size) + F.col("j")).alias("ty")))
-        each = (around.join(_tiled(pieces, size), ["tx", "ty"]).groupBy("x", "y", key)
+        each = (around.join(tiled(pieces, size), ["tx", "ty"]).groupBy("x", "y", key)
                 .agg(F.min(distance_to_piece(F.col("x"), F.col("y"))).alias("d")))
         best = (each.withColumn("distance", F.min("d").over(of_point)).where(F.col("d") <= F.col("distance") + EQUAL)
                 .groupBy("x", "y", "distance").agg(F.min(key).alias(key)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
-from caseclock.operators import approx, audits, geometry, nearest, places, process, quality, timeline, versions
+from caseclock.operators import approx, audits, coverage, geometry, nearest, places, process, quality, timeline, versions
 from caseclock.plans import inputs
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
@@ -154,6 +154,19 @@ def river_label_points(spark: SparkSession, folder: str) -> DataFrame:
     return labels
 
 
+def subbasin_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-basin polygons without gaps between neighbours; written as GeoJSON features, the labels as point features."""
+    shapes = read_table(spark, folder, "subbasin_shapes")
+    thin = coverage.seamless_layer(shapes, BOGOTA_GRID, "subbasin_id").join(shapes.select("subbasin_id", "N_SUBCUENC"), "subbasin_id")
+    layer = _stored(thin.select("subbasin_id", "N_SUBCUENC", "coords", "label_lon", "label_lat"), "subbasin_layer")
+    kind = F.when(F.size("coords") > 1, "MultiPolygon").otherwise("Polygon")
+    geometry.write_features(geometry.geojson_lines(layer, "subbasin_id", ["N_SUBCUENC"], geom=geometry.geometry_json(kind, F.col("coords"))),
+                            warehouse_path(spark, "layers/subcuencas"))
+    geometry.write_features(geometry.geojson_lines(layer, "subbasin_id", ["N_SUBCUENC"], geom=geometry.point_json(F.col("label_lon"), F.col("label_lat"))),
+                            warehouse_path(spark, "layers/subcuencas_labels"))
+    return layer
+
+
 def simplify_lines_iterative(spark: SparkSession, folder: str) -> DataFrame:
     return geometry.simplify_lines(read_table(spark, folder, "river_segments"), BOGOTA_GRID)
 

@@ -99,6 +99,13 @@ RIVER_SEGMENTS = T.StructType([
     T.StructField("coords", _COORD),
 ])
 
+SUBBASIN_SHAPES = T.StructType([
+    T.StructField("subbasin_id", T.LongType()),
+    T.StructField("N_SUBCUENC", T.StringType()),
+    T.StructField("geom_type", T.StringType()),
+    T.StructField("coords", _COORD),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -140,6 +147,7 @@ SCHEMAS = {
     "label_spellings": LABEL_SPELLINGS,
     "boundary_shapes": BOUNDARY_SHAPES,
     "river_segments": RIVER_SEGMENTS,
+    "subbasin_shapes": SUBBASIN_SHAPES,
     "events": EVENTS,
     "orders": ORDERS,
     "lineitem": LINEITEM,
