@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
-from caseclock.operators import approx, audits, coverage, geometry, nearest, places, process, quality, timeline, versions
+from caseclock.operators import approx, audits, coverage, geometry, incremental, nearest, places, process, quality, staging, timeline, versions
 from caseclock.plans import inputs
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
@@ -78,6 +78,26 @@ def case_mart_history(spark: SparkSession, folder: str) -> DataFrame:
     return publish(versions.case_versions(marts, dates), warehouse_path(spark, "case_mart_history"))
 
 
+def incremental_case_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The case mart of the newest full extract, brought forward one extract date after the other.
+
+    Each date's mart is stored before the next is applied; changed, unchanged and withdrawn cases per date go to a report table.
+    """
+    dated = (staging.stage_tasks(read_table(spark, folder, "task_extracts"), keep=("source_file",))
+             .withColumn("fecha", versions.extract_date(F.col("source_file"))).drop("source_file"))
+    days = [r[0] for r in dated.where("fecha is not null").select("fecha").distinct().orderBy("fecha").collect()]  # one per extract
+    index, report, mart = inputs.holidays(spark, folder), warehouse_path(spark, "incremental_case_mart_report"), None
+    for day in days:
+        staged = dated.where(F.col("fecha") == F.lit(day)).drop("fecha")
+        after = publish(incremental.apply_extract(mart, staged, day, index), warehouse_path(spark, "incremental_case_mart"))
+        incremental.extract_report(mart, after, day).write.mode("append").parquet(report)
+        mart = after
+    if mart is None:
+        mart = incremental.apply_extract(None, dated.drop("fecha").limit(0), date(1970, 1, 1), index)
+    return mart.select("tramite_id", "n_tareas", "n_tareas_sgc", "horas_habiles_sgc", "dias_habiles_sgc", "horas_habiles_todas",
+                       "fecha_inicio_tramite", "fecha_fin_tramite", "fecha_decide", "recalculado")
+
+
 def case_municipality_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The municipality polygon around each located case against its recorded municipality."""
     return places.municipality_by_location(inputs.case_mart(spark, folder), read_table(spark, folder, "boundary_shapes"),
