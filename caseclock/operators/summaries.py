@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseclock.config import DEFAULT_AS_OF, DEFAULT_SHIFT
+from caseclock.functions.clock import business_seconds
 from caseclock.operators import worktime
 
 
@@ -52,3 +56,26 @@ def decision_lag(case_mart: DataFrame, index: worktime.HolidayIndex) -> DataFram
     return worktime.business_hours(decided.select("tramite_id", "fecha_inicio_tramite", "fecha_decide"),
                                    "fecha_inicio_tramite", "fecha_decide", index).select(
         "tramite_id", "horas", "dias")
+
+
+def decision_curve(case_mart: DataFrame, index: worktime.HolidayIndex, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of cases still undecided after so many business days, per permit class (a product-limit estimate).
+
+    A case without a decision by `as_of` counts as waiting until it ended or until `as_of`, and then leaves the
+    cases at risk. One row per class and number of days at which a case was decided.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    decided = F.coalesce(F.col("fecha_decide") <= now, F.lit(False))
+    end = F.when(decided, F.col("fecha_decide")).otherwise(F.least(F.coalesce("fecha_fin_tramite", now), now))
+    rows = case_mart.where("fecha_inicio_tramite is not null").select(
+        "clasificacion_permiso", "fecha_inicio_tramite", decided.alias("decided"), end.alias("end"))
+    rows = worktime.with_clock(worktime.with_clock(rows, F.col("fecha_inicio_tramite"), "b0", index), F.col("end"), "b1", index)
+    seconds = business_seconds(F.col("fecha_inicio_tramite"), F.col("end"), F.col("b0"), F.col("b1"))
+    by_days = (rows.groupBy("clasificacion_permiso", F.floor(seconds / DEFAULT_SHIFT.length).alias("dias"))
+               .agg(F.count("*").alias("n"), F.count(F.when(F.col("decided"), 1)).alias("decididos")))
+    of_class = Window.partitionBy("clasificacion_permiso")  # one row per class and number of days
+    later = of_class.orderBy(F.desc("dias")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = of_class.orderBy("dias").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (by_days.withColumn("en_riesgo", F.sum("n").over(later)).where("decididos > 0")
+            .withColumn("pendiente", F.product(1 - F.col("decididos") / F.col("en_riesgo")).over(earlier))
+            .select("clasificacion_permiso", "dias", "en_riesgo", "decididos", "pendiente"))

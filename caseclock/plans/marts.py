@@ -61,3 +61,8 @@ def sample_worked_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def decision_lag(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.decision_lag(inputs.case_mart(spark, folder), inputs.holidays(spark, folder))
+
+
+def case_decision_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long cases wait for a decision, per permit class; undecided ones count for as long as they have waited."""
+    return summaries.decision_curve(inputs.case_mart(spark, folder), inputs.holidays(spark, folder))
