@@ -22,11 +22,11 @@ def test_thinned_lines_keep_ends_and_stay_within_tolerance(spark):
     assert len(got[5].coords) == 2 and got[5].kept + got[5].dropped == 90
     kept = [tuple(v) for v in got[1].coords[0][0]]
     assert kept[0] == wavy[0] and kept[-1] == wavy[-1] and 2 < len(kept) == got[1].kept < 300
-    xy = geometry._mercator(*np.array(wavy).T)
+    xy = geometry.mercator(*np.array(wavy).T)
     places = [wavy.index(v) for v in kept]
     for i, j in zip(places, places[1:]):
         if j > i + 1:
-            assert geometry._seg_dist(xy[i + 1:j], xy[i], xy[j]).max() <= 20.0
+            assert geometry.segment_distances(xy[i + 1:j], xy[i], xy[j]).max() <= 20.0
 
 
 def test_layers_scan_each_geometry_once_without_a_join(spark, small_folder):

@@ -92,7 +92,7 @@ def test_douglas_peucker_properties():
         kept = np.flatnonzero(keep)
         for i, j in zip(kept[:-1], kept[1:]):
             if j > i + 1:
-                assert geometry._seg_dist(pts[i + 1:j], pts[i], pts[j]).max() <= tol
+                assert geometry.segment_distances(pts[i + 1:j], pts[i], pts[j]).max() <= tol
     ring = np.array([[0, 0], [10, 0.1], [10, 10], [0.1, 10], [0, 0]], dtype=float)
     mask = geometry.douglas_peucker(ring, 1000.0, min_points=4)
     assert mask.sum() == 4 and mask[0] and mask[-1]
