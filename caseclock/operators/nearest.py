@@ -35,17 +35,26 @@ def straight_pieces(lines: DataFrame, key: str = "segment_id") -> DataFrame:
             .select(key, F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"), F.col("p.b.x").alias("x2"), F.col("p.b.y").alias("y2")))
 
 
-def tiled(pieces: DataFrame, size: float) -> DataFrame:
-    """The pieces, cut to at most a tile's width, once for each tile (tx, ty) that they may touch."""
+def shortened(pieces: DataFrame, size: float) -> DataFrame:
+    """The pieces, each cut evenly into as many as it takes for none to be longer than `size`."""
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     cut = (pieces.withColumn("cuts", F.greatest(F.ceil(F.hypot(dx, dy) / size), F.lit(1)))
            .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))))
     at = lambda a, d, k: F.col(a) + d * k / F.col("cuts")
-    cut = cut.select(*(c for c in pieces.columns if c not in ("x1", "y1", "x2", "y2")),
-                     at("x1", dx, F.col("k")).alias("x1"), at("y1", dy, F.col("k")).alias("y1"),
-                     at("x1", dx, F.col("k") + 1).alias("x2"), at("y1", dy, F.col("k") + 1).alias("y2"))
+    return cut.select(*(c for c in pieces.columns if c not in ("x1", "y1", "x2", "y2")),
+                      at("x1", dx, F.col("k")).alias("x1"), at("y1", dy, F.col("k")).alias("y1"),
+                      at("x1", dx, F.col("k") + 1).alias("x2"), at("y1", dy, F.col("k") + 1).alias("y2"))
+
+
+def on_tiles(pieces: DataFrame, size: float) -> DataFrame:
+    """The pieces once for each tile (tx, ty) that they may touch."""
     span = lambda a, b: F.explode(F.sequence(F.floor(F.least(a, b) / size), F.floor(F.greatest(a, b) / size)))
-    return cut.withColumn("tx", span("x1", "x2")).withColumn("ty", span("y1", "y2"))
+    return pieces.withColumn("tx", span("x1", "x2")).withColumn("ty", span("y1", "y2"))
+
+
+def tiled(pieces: DataFrame, size: float) -> DataFrame:
+    """The pieces, cut to at most a tile's width, once for each tile (tx, ty) that they may touch."""
+    return on_tiles(shortened(pieces, size), size)
 
 
 def distance_to_piece(x: Column, y: Column) -> Column:

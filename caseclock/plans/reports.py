@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseclock.config import BOGOTA_GRID, NATIONAL_GRID
 from caseclock.functions.geo import tile_xy, to_web_mercator
-from caseclock.operators import approx, audits, coverage, geometry, incremental, nearest, places, process, quality, staging, timeline, versions
+from caseclock.operators import approx, audits, coverage, geometry, incremental, nearest, peaks, places, process, quality, rolling, sites, staging, timeline, versions, watersheds
 from caseclock.plans import inputs
 from caseclock.plans.context import CaseLayers
 from caseclock.session import fresh_folder, warehouse_path
@@ -109,6 +109,17 @@ def case_nearest_river(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.case_nearest_river(inputs.case_mart(spark, folder), read_table(spark, folder, "river_segments"), BOGOTA_GRID)
 
 
+def subbasin_water_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Area, rivers, streams and permit cases of each sub-basin, to judge the pressure on its water."""
+    return watersheds.subbasin_water_report(read_table(spark, folder, "subbasin_shapes"), read_table(spark, folder, "river_segments"),
+                                            inputs.case_mart(spark, folder), BOGOTA_GRID)
+
+
+def permit_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of located cases at most 100 m apart, to see where permits pile up."""
+    return sites.permit_sites(inputs.case_mart(spark, folder), BOGOTA_GRID)
+
+
 def case_tile_density(spark: SparkSession, folder: str, zoom: int = 14) -> DataFrame:
     cases = inputs.case_mart(spark, folder).where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull())
     x, y = tile_xy(F.col("longitud"), F.col("latitud"), zoom)
@@ -220,6 +231,18 @@ def approx_cases_per_group(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_cases_per_group(CaseLayers(spark, folder, store=False).grouped_rows)
 
 
+def rolling_year_cases_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cases per group over the twelve months up to each month, from stored monthly summaries."""
+    path = warehouse_path(spark, "monthly_cases")
+    rolling.add_summaries(CaseLayers(spark, folder, store=False).grouped_rows, path)
+    return rolling.rolling_cases(spark, path)
+
+
+def group_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most tasks each group had open at one moment of every month, for planning staff."""
+    return peaks.group_peak_load(CaseLayers(spark, folder, store=False).grouped_rows)
+
+
 def approx_case_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_case_days_quantiles(inputs.case_mart(spark, folder))
 
