@@ -61,17 +61,32 @@ def matched_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return out
 
 
+def with_domain(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Adds to every host its longest listed public suffix and its registered domain, one label more.
+
+    `suffixes` has a column suffix with values such as co.uk, in lower case. A host whose suffix is not listed,
+    like all hosts without a list, has its last label for a suffix.
+    """
+    tail = lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+    if suffixes is None:
+        return hosts.withColumns({"domain": tail(F.lit(2)), "suffix": tail(F.lit(1))})
+    deepest = suffixes.agg(F.max(F.size(F.split("suffix", r"\."))).alias("n")).scalar()
+    listed = (hosts.select("host", F.explode(F.sequence(F.lit(1), deepest)).alias("labels")).withColumn("suffix", tail(F.col("labels")))
+              .join(suffixes.select("suffix").distinct(), "suffix").groupBy("host").agg(F.max("labels").alias("_u_labels")))
+    labels = F.coalesce("_u_labels", F.lit(1))
+    return hosts.join(listed, "host", "left").withColumns({"domain": tail(labels + 1), "suffix": tail(labels)}).drop("_u_labels")
+
+
 def host_reputation(pages: DataFrame, p: ReputationParameters = ReputationParameters(),
-                    host: str = "host", outcome: str = "bad") -> DataFrame:
+                    host: str = "host", outcome: str = "bad", suffixes: DataFrame | None = None) -> DataFrame:
     """One row per distinct host: labelled and bad pages, posterior mean and lower bound of its bad share.
 
-    `outcome` is true for bad pages, false for good ones, null for unlabelled ones. The registered
-    domain is a host's last two labels, the suffix its last. Without any labelled page every share is 0.5.
+    `outcome` is true for bad pages, false for good ones, null for unlabelled ones. `with_domain`
+    says what `suffixes` does. Without any labelled page every share is 0.5.
     """
     y = F.col(outcome).cast("int")
-    hosts = (pages.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-             .agg(F.count(y).alias("n"), F.coalesce(F.sum(y), F.lit(0)).alias("k"))
-             .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
+    hosts = with_domain(pages.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
+                        .agg(F.count(y).alias("n"), F.coalesce(F.sum(y), F.lit(0)).alias("k")), suffixes)
     shrunk = lambda k, n, prior, strength: (k + F.lit(strength) * prior) / (n + F.lit(strength))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("dn"), F.sum("k").alias("dk"))
     suffixes = domains.groupBy("suffix").agg(F.sum("dn").alias("sn"), F.sum("dk").alias("sk"))
@@ -89,18 +104,18 @@ def host_reputation(pages: DataFrame, p: ReputationParameters = ReputationParame
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], p: ReputationParameters = ReputationParameters(),
-               url: str = "url") -> DataFrame:
+               url: str = "url", suffixes: DataFrame | None = None) -> DataFrame:
     """Adds host, path, rule, verdict (allow or block) and the host's shares to every row.
 
     Pages that a rule decides are the labelled outcomes from which hosts earn their reputation; the
     rule's verdict stands for them. A null url, or one without ://, has an empty host and path and is
-    judged as the empty host. Repeated rows are judged alike. Added columns replace input columns of
+    judged as the empty host. A table of public `suffixes` keeps sites under one of them apart. Repeated rows are judged alike. Added columns replace input columns of
     the same name.
     """
     known = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
              .withColumn("_u_rule", matched_rule(F.col("host"), F.col("path"), rules)))
     outcomes = known.select("host", (F.col("_u_rule.verdict") == "block").alias("bad"))
-    shares = host_reputation(outcomes, p).select(F.col("host").alias("_u_host"), "bad_share", "bad_share_low")
+    shares = host_reputation(outcomes, p, suffixes=suffixes).select(F.col("host").alias("_u_host"), "bad_share", "bad_share_low")
     earned = F.when(F.col("bad_share_low") > p.max_bad_share, "block").otherwise("allow")
     return (known.drop("bad_share", "bad_share_low").join(shares, F.col("host") == F.col("_u_host"), "left")
             .withColumns({"rule": F.col("_u_rule.place"), "verdict": F.coalesce("_u_rule.verdict", earned)})

@@ -36,6 +36,20 @@ def test_url_rules(spark):
     assert got == urls
 
 
+def test_sites_under_one_public_suffix_earn_their_own_reputation(spark):
+    pages = [("shop.bad.co.uk", True)] * 40 + [("a.good.co.uk", False)] * 40 + [("new.bad.co.uk", None), ("new.good.co.uk", None), ("co.uk", None), ("", None), ("x.net", None)]
+    frame = spark.createDataFrame(pages, "host string, bad boolean")
+    suffixes = spark.createDataFrame([("uk",), ("co.uk",), ("co.uk",)], "suffix string")
+    domains = {r["host"]: (r["domain"], r["suffix"]) for r in hosts.with_domain(frame.select("host").distinct(), suffixes).collect()}
+    assert domains == {"shop.bad.co.uk": ("bad.co.uk", "co.uk"), "new.bad.co.uk": ("bad.co.uk", "co.uk"), "a.good.co.uk": ("good.co.uk", "co.uk"),
+                       "new.good.co.uk": ("good.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "": ("", ""), "x.net": ("x.net", "net")}
+    apart = {r["host"]: r["bad_share"] for r in hosts.host_reputation(frame, suffixes=suffixes).collect()}
+    assert apart["new.bad.co.uk"] > 0.8 and apart["new.good.co.uk"] < 0.2
+    assert len(apart) == len(domains)
+    together = {r["host"]: r["bad_share"] for r in hosts.host_reputation(frame, suffixes=suffixes.limit(0)).collect()}
+    assert together["new.bad.co.uk"] == together["new.good.co.uk"]
+
+
 def test_languages_are_told_apart(spark):
     words = {"xx": ["abra", "cada", "bara"], "yy": ["zolto", "moltz", "tolz"]}
     rows = [(k, " ".join(w[(i + j) % 3] for j in range(12))) for k, w in words.items() for i in range(30)]
