@@ -11,13 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseclock.config import DEFAULT_AS_OF, FALLBACK_ANCHOR, PRIMARY_ANCHOR
 from caseclock.functions.text import anchor_key
 from caseclock.functions.timeparse import coerce_timestamp
 from caseclock.operators import cases, groups, staging, worktime
 from caseclock.sources.extract import drop_pii
-from caseclock.streaming.ledger import extract_stream, read_all, run_batches, with_row_key, write_batch
+from caseclock.streaming.ledger import (KeyedState, case_bucket, extract_stream, read_all, run_batches, touched_buckets, with_row_key,
+                                        write_batch)
 from caseclock.tables import TASK_LOG
 
 SOURCE = ["source_file", "source_row"]
@@ -93,10 +95,15 @@ def case_order_partials(hours: DataFrame) -> DataFrame:
         F.max((key == FALLBACK_ANCHOR).cast("int")).alias("f")))
 
 
+def merged_partials(partials: DataFrame, *more: str) -> DataFrame:
+    """One row per case and order; `more` names columns that depend on the case alone."""
+    return partials.groupBy("tramite_id", "tarea_orden", *more).agg(
+        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS], F.max("p").alias("p"), F.max("f").alias("f"))
+
+
 def totals_from_partials(partials: DataFrame) -> DataFrame:
     """Case totals (as in the case mart) from per-(case, order) partial sums."""
-    per_order = partials.groupBy("tramite_id", "tarea_orden").agg(
-        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS], F.max("p").alias("p"), F.max("f").alias("f"))
+    per_order = merged_partials(partials)
     anchors = per_order.groupBy("tramite_id").agg(
         F.coalesce(F.min(F.when(F.col("p") == 1, F.col("tarea_orden"))),
                    F.min(F.when(F.col("f") == 1, F.col("tarea_orden")))).alias("anchor"))
@@ -119,18 +126,18 @@ def stream_case_totals(spark: SparkSession, landing: str, calendar: DataFrame, o
                        checkpoint: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Keep per-case totals current as lines arrive; late lines may move a case's anchor.
 
-    Each batch appends its per-(case, order) partials, recomputes the totals of
-    the cases it touched from all their partials, and appends only those. A
-    case's newest totals replace its earlier ones when the table is read.
+    Each batch adds its per-(case, order) partials to a keyed state, recomputes
+    the totals of the cases it touched from their buckets, and appends only
+    those. A case's newest totals replace its earlier ones when the table is read.
     """
     index = worktime.holiday_index(calendar)
+    partials_of = lambda rows: case_order_partials(worktime.task_hours(staged_rows(rows), index, as_of)).withColumn("bucket", case_bucket(F.col("tramite_id")))
+    state = KeyedState(spark, out_root, "partials", partials_of(spark.createDataFrame([], TASK_LOG)).schema, lambda rows: merged_partials(rows, "bucket"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hours = worktime.task_hours(staged_rows(batch), index, as_of)
-        write_batch(case_order_partials(hours), out_root, "partials", batch_id)
-        partials = read_all(spark, out_root, "partials").where(F.col("batch") <= batch_id)
-        touched = partials.where(F.col("batch") == batch_id).select("tramite_id").distinct()
-        write_batch(totals_from_partials(partials.join(touched, "tramite_id", "left_semi")), out_root, "totals", batch_id)
+        new = state.add(partials_of(batch), batch_id)
+        earlier = state.before(batch_id).where(touched_buckets(new)).join(new.select("tramite_id").distinct(), "tramite_id", "left_semi")
+        write_batch(totals_from_partials(new.unionByName(earlier)), out_root, "totals", batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
     totals = read_all(spark, out_root, "totals")
@@ -234,25 +241,25 @@ def stream_group_counts(spark: SparkSession, landing: str, rules: groups.RuleSet
 def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: str) -> DataFrame:
     """Drop repeated task lines as they arrive, keeping the first copy in file order.
 
-    Seen lines are remembered by a 256-bit digest of their content in a
-    batch-keyed table; within a batch the least (source_file, source_row) of
-    each line wins.
+    Seen lines are remembered by a 256-bit digest of their content in a keyed
+    state; copies have the same case, so only the buckets of a batch's cases
+    are read. Within a batch the least (source_file, source_row) of each line wins.
     """
+    state = KeyedState(spark, out_root, "seen", StructType().add("__line", "string"), lambda rows: rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = with_row_key(batch)
-        first = keyed.groupBy("__line").agg(F.min(F.struct(*SOURCE)).alias("__first"))
-        seen = read_all(spark, out_root, "seen")
-        if seen is not None:
-            seen = seen.where(F.col("batch") < batch_id)
-            first = first.join(seen.select("__line"), "__line", "left_anti")
+        bucket = case_bucket(F.col("CODTRAMITE")).alias("bucket")
+        seen = state.before(batch_id).where(touched_buckets(batch.select(bucket)))
+        first = (keyed.groupBy("__line", bucket).agg(F.min(F.struct(*SOURCE)).alias("__first"))
+                 .join(seen.select("__line"), "__line", "left_anti"))
         kept = keyed.join(first.select("__line", F.col("__first.source_file").alias("__f"),
                                        F.col("__first.source_row").alias("__r")), "__line")
         kept = kept.where((F.col("source_file") == F.col("__f")) & (F.col("source_row") == F.col("__r")))
         # Exact repeats share file and row too; they are identical, so keep any one.
         kept = kept.dropDuplicates(["__line"])
         write_batch(kept.drop("__f", "__r"), out_root, "kept", batch_id)
-        write_batch(first.select("__line"), out_root, "seen", batch_id)
+        state.add(first, batch_id)
 
     run_batches(extract_stream(spark, landing), handle, checkpoint)
     kept = read_all(spark, out_root, "kept")

@@ -9,8 +9,11 @@ exactly-once results on plain Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseclock.tables import TASK_LOG
 
@@ -37,6 +40,53 @@ def read_all(spark: SparkSession, root: str, table: str, schema=None) -> DataFra
     return reader.parquet(path)
 
 
+#: Buckets of a keyed state, and how many consecutive cases share one: extracts come in case order, so a file touches few.
+BUCKETS, BUCKET_CASES = 1024, 1000
+
+
+def case_bucket(case: Column) -> Column:
+    return F.coalesce(F.pmod(F.floor(case / BUCKET_CASES), F.lit(BUCKETS)), F.lit(0)).cast("int")
+
+
+class KeyedState:
+    """What a stream remembers between batches, in folders by batch and bucket.
+
+    A batch reads the folders of its own buckets alone. Every `every` batches all rows are merged into one
+    new set of buckets, so at most that many folders of batches are open at a time. A replayed batch writes
+    the same folders again and never reads its own or later ones, so a restart gives the same state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], every: int = 20):
+        self.spark, self.root, self.table, self.merge, self.every = spark, root, table, merge, every
+        self.schema = StructType([f for f in schema if f.name != "bucket"]).add("bucket", "integer")
+
+    def _folders(self, table: str, batches: range) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root.rstrip('/')}/{table}")
+        return reader.parquet(*(batch_path(self.root, table, b) for b in batches)).select(self.schema.names)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """All rows of earlier batches; filter them by bucket to read no other folders."""
+        merged = batch_id // self.every * self.every
+        old = self._folders(f"{self.table}_merged", range(merged - 1, merged) if merged else range(0))
+        return old.unionByName(self._folders(self.table, range(merged, batch_id)))
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stores a batch's rows, which have a column `bucket`, and returns them as stored."""
+        plain = lambda df: df.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        write_batch(plain(rows), self.root, self.table, batch_id, by="bucket")
+        own = self._folders(self.table, range(batch_id, batch_id + 1))
+        if (batch_id + 1) % self.every == 0:
+            write_batch(plain(self.merge(self.before(batch_id).unionByName(own))), self.root, f"{self.table}_merged", batch_id, by="bucket")
+        return own
+
+
+def touched_buckets(rows: DataFrame) -> Column:
+    """Whether a row's bucket is one of those in `rows`; at most BUCKETS numbers reach the driver."""
+    return F.col("bucket").isin([r[0] for r in rows.select("bucket").distinct().collect()])
+
+
 def extract_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Task-log extract files arriving in ``landing`` as a stream.
 
