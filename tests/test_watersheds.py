@@ -54,8 +54,7 @@ def test_known_figures(report):
         assert r["casos"] == cases
 
 
-def test_seamless_shapes_share_out_every_line(spark, medium_folder):
-    """Lengths inside neighbouring shapes add up to the lengths inside their union, found by walking along the lines."""
+def test_lengths_equal_a_walk_along_every_line(spark, medium_folder):
     shapes = spark.read.parquet(f"{medium_folder}/subbasin_shapes.parquet").select("subbasin_id", watersheds.closed_rings(F.col("coords")).alias("coords"))
     rings = {r["subbasin_id"]: [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in r["coords"]] for r in shapes.collect()}
     segments = spark.read.parquet(f"{medium_folder}/river_segments.parquet")
