@@ -238,32 +238,48 @@ def stream_group_counts(spark: SparkSession, landing: str, rules: groups.RuleSet
 # --- de-duplication ------------------------------------------------------------------------------------
 
 
+#: Rows of a file whose marks are one bitmap, as numbered by bitmap_bucket_number.
+MARKS = 8 * 4096
+
+
+def marked_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose place (columns file and row) is in ``chosen``, found without a shuffle of ``rows``.
+
+    Chosen places are a bit each, in a bitmap per stretch of a file, so that even very many fit in a broadcast.
+    """
+    number = F.col("row") + 1
+    bitmaps = chosen.groupBy(F.col("file").alias("__file"), F.bitmap_bucket_number(number).alias("__stretch")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("__bits"))
+    at = (F.col("row") % MARKS).cast("int")
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    here = (F.col("file") == F.col("__file")) & (F.bitmap_bucket_number(number) == F.col("__stretch"))
+    return rows.join(F.broadcast(bitmaps), here).where(F.getbit(byte, at % 8) == 1).drop("__file", "__stretch", "__bits")
+
+
 def stream_dedup(spark: SparkSession, landing: str, out_root: str, checkpoint: str) -> DataFrame:
     """Drop repeated task lines as they arrive, keeping the first copy in file order.
 
     Seen lines are remembered by a 256-bit digest of their content in a keyed
     state; copies have the same case, so only the buckets of a batch's cases
     are read. Within a batch the least (source_file, source_row) of each line wins.
+    Only digests are shuffled: the winners' places in the landing files select the whole rows.
     """
     state = KeyedState(spark, out_root, "seen", StructType().add("__line", "string"), lambda rows: rows)
+    bucket = case_bucket(F.col("CODTRAMITE")).alias("bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_row_key(batch)
-        bucket = case_bucket(F.col("CODTRAMITE")).alias("bucket")
-        seen = state.before(batch_id).where(touched_buckets(batch.select(bucket)))
-        first = (keyed.groupBy("__line", bucket).agg(F.min(F.struct(*SOURCE)).alias("__first"))
-                 .join(seen.select("__line"), "__line", "left_anti"))
-        kept = keyed.join(first.select("__line", F.col("__first.source_file").alias("__f"),
-                                       F.col("__first.source_row").alias("__r")), "__line")
-        kept = kept.where((F.col("source_file") == F.col("__f")) & (F.col("source_row") == F.col("__r")))
-        # Exact repeats share file and row too; they are identical, so keep any one.
-        kept = kept.dropDuplicates(["__line"])
-        write_batch(kept.drop("__f", "__r"), out_root, "kept", batch_id)
-        state.add(first, batch_id)
-
-    run_batches(extract_stream(spark, landing), handle, checkpoint)
+        place = F.struct(*SOURCE, "file", "row")
+        keyed = with_row_key(batch, but=("file", "row")).select(F.unhex("__line").alias("__line"), place.alias("__place"))
+        seen = state.before(batch_id).where(touched_buckets(batch.select(bucket))).select(F.unhex("__line").alias("__line"))
+        first = keyed.groupBy("__line").agg(F.min("__place").alias("p")).join(seen, "__line", "left_anti")
+        path = write_batch(marked_rows(batch, first.select("p.file", "p.row")).select(*TASK_LOG.names), out_root, "kept", batch_id)
+        kept = spark.read.schema(TASK_LOG).parquet(path)
+        state.add(with_row_key(kept).select("__line", bucket), batch_id)
+
+    arriving = extract_stream(spark, landing).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    run_batches(arriving, handle, checkpoint)
     kept = read_all(spark, out_root, "kept")
-    return spark.createDataFrame([], TASK_LOG) if kept is None else kept.drop("batch", "__line")
+    return spark.createDataFrame([], TASK_LOG) if kept is None else kept.select(*TASK_LOG.names)
 
 
 # --- snapshot refresh ----------------------------------------------------------------------------------

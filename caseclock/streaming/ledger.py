@@ -103,7 +103,7 @@ def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Add a 256-bit digest of every column except the source ones (NULL distinct from '')."""
-    content = [c for c in df.columns if c not in ("source_file", "source_row")]
+def with_row_key(df: DataFrame, but: tuple[str, ...] = ()) -> DataFrame:
+    """Add a 256-bit digest of every column except the source ones and those in ``but`` (NULL distinct from '')."""
+    content = [c for c in df.columns if c not in ("source_file", "source_row", *but)]
     return df.withColumn("__line", F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256))
