@@ -1,7 +1,7 @@
 """Personal data: candidate spans scored by boosted trees over format and context.
 
 Strict patterns (email, ip, card, phone) always count. Looser generators propose every longer
-number and every spelled-out address. Boosted trees learn from a bounded sample what phone numbers
+number and every spelled-out address. Boosted trees learn from all candidates what phone numbers
 and addresses look like without the marks that make them strict, and a threshold that held-out strict
 ones pass selects what is added. The fitted trees become one Column expression, so redaction is a
 plain projection without a shuffle.
@@ -10,11 +10,10 @@ plain projection without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseclock.llm import spans as S
@@ -48,8 +47,8 @@ CUE = r"(?i)\b(?:phone|tel|call|fax|mobile|card|visa|account|mail|contact|addres
 
 @dataclass(frozen=True)
 class PrivacyParameters:
-    #: Upper bound on the candidates that the trees are fitted on.
-    sample: int = 20_000
+    #: Greatest weight of all candidates of one sort together, so that frequent sorts don't drown the others.
+    weight: int = 5_000
     trees: int = 8
     depth: int = 3
     #: Share of held-out phone numbers and addresses that the threshold must select without their marks.
@@ -144,11 +143,12 @@ def _tree(node) -> tuple | float:
 
 
 def fit_spans(candidates: DataFrame, p: PrivacyParameters = PrivacyParameters()) -> SpanModel | None:
-    """Fits the trees on at most `p.sample` candidates of a table from `add_candidates`.
+    """Fits the trees on all candidates of a table from `add_candidates`.
 
     Strict phone numbers and addresses are the positive examples. Candidates that no strict span
     overlaps are unlabelled: they may be personal data too, so they only shape the trees, and the
     threshold of each kind comes from positive examples alone. Every fifth of those is kept for it.
+    Candidates with equal features count as one example with their number as its weight.
     Without both sorts of examples there is no model and nothing is added.
     """
     c, strict = F.col("c"), F.col("strict")
@@ -157,21 +157,30 @@ def fit_spans(candidates: DataFrame, p: PrivacyParameters = PrivacyParameters())
     others = [x for x in candidates.columns if x not in ("loose", "strict")]  # equal spans of different rows are dealt apart
     each = (candidates.select(F.explode("loose").alias("c"), "strict", *others)
             .select(F.col("c.kind").alias("kind"), *(F.col(f"c.{f}").alias(f) for f in FEATURES),
-                    F.when(like, 1.0).when(~_overlaps(c, strict), 0.0).alias("label"), F.xxhash64("c", *others).alias("order")))
-    parts = [each.where((F.col("kind") == k) & (F.col("label") == y)).orderBy("order").limit(p.sample // 4) for k in LOOSE for y in (0.0, 1.0)]
-    sample = reduce(DataFrame.union, parts).coalesce(1).cache()
+                    F.when(like, 1.0).when(~_overlaps(c, strict), 0.0).alias("label"),
+                    (F.pmod(F.xxhash64("c", *others), F.lit(5)) == 0).alias("fifth")))
+    keys = ["kind", "label", "fifth", *FEATURES]
+    # A fixed layout, so that reruns fit the same trees.
+    examples = each.where("label is not null").groupBy(*keys).agg(F.count("*").alias("n")).repartition(8, *keys).sortWithinPartitions(*keys).cache()
     try:
-        if sample.select("label").distinct().count() < 2:
+        sorts = {(r["kind"], r["label"]): r["n"] for r in examples.groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()}
+        if len({label for _, label in sorts}) < 2:
             return None
-        held = (F.col("label") == 1) & (F.pmod("order", F.lit(5)) == 0)
+        share = F.lit(1.0)
+        for (kind, label), n in sorts.items():
+            share = F.when((F.col("kind") == kind) & (F.col("label") == label), min(1.0, p.weight / n)).otherwise(share)
+        held = (F.col("label") == 1) & F.col("fifth")
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        fitted = GBTClassifier(maxIter=p.trees, maxDepth=p.depth, seed=7).fit(vectors.transform(sample.where(~held)))
+        trainer = GBTClassifier(maxIter=p.trees, maxDepth=p.depth, seed=7, weightCol="weight")
+        fitted = trainer.fit(vectors.transform(examples.where(~held).withColumn("weight", F.col("n") * share)))
         trees = tuple((float(w), _tree(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees))
-        scored = (sample.where(held).select("kind", SpanModel(trees, {}).score(F.struct(*FEATURES)).alias("s"))
-                  .groupBy("kind").agg(F.percentile_approx("s", 1 - p.found, 10_000).alias("least")).collect())
-        return SpanModel(trees, {r["kind"]: r["least"] - 1e-9 for r in scored})
+        scored = (examples.where(held).groupBy("kind", SpanModel(trees, {}).score(F.struct(*FEATURES)).alias("s")).agg(F.sum("n").alias("n")))
+        kind = Window.partitionBy("kind")
+        reached = F.sum("n").over(kind.orderBy("s")) >= (1 - p.found) * F.sum("n").over(kind)
+        least = scored.withColumn("reached", reached).where("reached").groupBy("kind").agg(F.min("s").alias("least")).collect()
+        return SpanModel(trees, {r["kind"]: r["least"] - 1e-9 for r in least})
     finally:
-        sample.unpersist()
+        examples.unpersist()
 
 
 def private_spans(model: SpanModel | None) -> Column:
