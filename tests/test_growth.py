@@ -30,3 +30,9 @@ def plan(df) -> str:
 def test_task_rows_are_not_shuffled_by_case(spark, small_folder):
     with large_tables(spark):
         assert "SortMergeJoin" not in plan(inputs.task_mart(spark, small_folder))
+
+
+def test_task_rows_are_not_shuffled_for_their_group(spark, small_folder):
+    with large_tables(spark):
+        rows = CaseLayers(spark, small_folder, store=False).grouped_rows
+        assert not re.search(r"SortMergeJoin \[[^\]]*CODTRAMITE", plan(rows))
