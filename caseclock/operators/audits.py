@@ -11,6 +11,7 @@ from caseclock.config import FALLBACK_ANCHOR, POINT_BOX, PRIMARY_ANCHOR
 from caseclock.functions.text import anchor_key
 from caseclock.functions.timeparse import decision_form
 from caseclock.operators.cases import in_box
+from caseclock.streaming.ledger import with_row_key
 
 SOURCE_COLUMNS = ("source_file", "source_row")
 
@@ -63,15 +64,19 @@ def calendar_gaps(raw_calendar: DataFrame, first: date = date(2016, 1, 1),
 
 
 def duplicate_task_lines(raw: DataFrame) -> DataFrame:
-    """Sets of task lines equal in every column but the source ones, with more than one member."""
-    content = [c for c in raw.columns if c not in SOURCE_COLUMNS]
-    per_source = raw.groupBy(*content, *SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("__k"))
-    sets = per_source.groupBy(*content).agg(
-        F.sum("__k").alias("veces"),
-        F.count_distinct("source_file").alias("archivos"),
-        F.sum(F.when(F.col("__k") > 1, F.col("__k")).otherwise(0)).alias("exactos"))
-    return sets.where(F.col("veces") > 1).select(
-        "CODTRAMITE", "CODTAREA", "ORDEN", "veces", "archivos", F.col("exactos").cast("long"))
+    """Sets of task lines equal in every column but the source ones, with more than one member.
+
+    Lines are compared by a 256-bit digest, so only digests and places are shuffled.
+    """
+    # Zero and minus zero are equal, but not as text.
+    signless = {f.name: F.col(f.name) + F.lit(0.0) for f in raw.schema if f.dataType.typeName() == "double"}
+    lines = with_row_key(raw.withColumns(signless)).withColumn("__line", F.unhex("__line"))
+    line = ("__line", "CODTRAMITE", "CODTAREA", "ORDEN")
+    places = lines.groupBy(*line, *SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
+    files = places.groupBy(*line, "source_file").agg(
+        F.sum("k").alias("k"), F.sum(F.when(F.col("k") > 1, F.col("k")).otherwise(0)).alias("exactos"))
+    sets = files.groupBy(*line).agg(F.sum("k").alias("veces"), F.count("source_file").alias("archivos"), F.sum("exactos").alias("exactos"))
+    return sets.where(F.col("veces") > 1).select(*line[1:], "veces", "archivos", "exactos")
 
 
 def reversed_task_intervals(staged: DataFrame) -> DataFrame:

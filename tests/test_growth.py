@@ -36,3 +36,13 @@ def test_task_rows_are_not_shuffled_for_their_group(spark, small_folder):
     with large_tables(spark):
         rows = CaseLayers(spark, small_folder, store=False).grouped_rows
         assert not re.search(r"SortMergeJoin \[[^\]]*CODTRAMITE", plan(rows))
+
+
+def test_copies_are_found_by_digest(spark):
+    row = {"CODTRAMITE": 1, "CODTAREA": 2, "ORDEN": 3, "TAREA": "x", "source_file": "a", "source_row": 1}
+    rows = [row | {"LATITUD": 0.0}, row | {"LATITUD": -0.0, "source_row": 2}, row | {"LATITUD": -0.0, "source_row": 2},
+            row | {"LATITUD": None}, row | {"LATITUD": 0.0, "TAREA": "X"}]
+    raw = spark.createDataFrame([tuple(r.get(c) for c in TASK_LOG.names) for r in rows], TASK_LOG)
+    found = audits.duplicate_task_lines(raw)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 3, 3, 1, 2)]
+    assert not re.search(r"hashpartitioning\([^)]*TAREA#\d+, PROCESOTRAMITE", plan(found))
