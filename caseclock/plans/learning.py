@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseclock.operators import learn
-from caseclock.plans.context import CaseLayers
+from caseclock.plans.context import CaseLayers, materialize
 
 
 def learn_unit_for_blank_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,5 +18,6 @@ def learn_unit_for_blank_tasks(spark: SparkSession, folder: str) -> DataFrame:
 def predict_case_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast counted business days of open cases."""
     p = CaseLayers(spark, folder, store=False)
-    preds, _ = learn.predict_case_duration(learn.case_features(p.case_mart, p.task_mart))
+    features = materialize(learn.case_features(p.case_mart, p.task_mart), "case_features")  # training reads them many times
+    preds, _ = learn.predict_case_duration(features)
     return preds

@@ -38,6 +38,10 @@ def test_task_rows_are_not_shuffled_for_their_group(spark, small_folder):
         assert not re.search(r"SortMergeJoin \[[^\]]*CODTRAMITE", plan(rows))
 
 
+def test_forecasts_read_stored_features(spark, small_folder):
+    assert not [f for f in learning.predict_case_duration(spark, small_folder).inputFiles() if "task_log" in f]
+
+
 def test_copies_are_found_by_digest(spark):
     row = {"CODTRAMITE": 1, "CODTAREA": 2, "ORDEN": 3, "TAREA": "x", "source_file": "a", "source_row": 1}
     rows = [row | {"LATITUD": 0.0}, row | {"LATITUD": -0.0, "source_row": 2}, row | {"LATITUD": -0.0, "source_row": 2},
