@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
-from caseclock.operators import audits
+from caseclock.operators import audits, groups
 from caseclock.plans import inputs, learning
 from caseclock.plans.context import CaseLayers
 from caseclock.tables import TASK_LOG
@@ -50,3 +50,10 @@ def test_copies_are_found_by_digest(spark):
     found = audits.duplicate_task_lines(raw)
     assert [tuple(r) for r in found.collect()] == [(1, 2, 3, 3, 1, 2)]
     assert not re.search(r"hashpartitioning\([^)]*TAREA#\d+, PROCESOTRAMITE", plan(found))
+
+
+def test_groups_are_found_without_combining_texts(spark, small_folder):
+    layers = CaseLayers(spark, small_folder, store=False)
+    rows = groups.classify(layers.raw, layers.rules, folded_task="norm", out_without_signer="unsigned")
+    assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#", plan(rows))
+    assert rows.columns == [*layers.raw.columns, "grupo_sgc", "norm", "unsigned"]
