@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from caseclock.config import TransverseMercator
 from caseclock.functions.geo import lonlat_to_grid
 from caseclock.operators.nearest import finite_vertices, on_tiles, shortened, straight_pieces, tiled
-from caseclock.operators.places import contains
 from caseclock.session import fresh_folder
 from caseclock.sources.tables import publish
 
 #: Tiles in which lines meet borders, and those in which points meet shapes, in metres.
-LINE_TILE, SHAPE_TILE = 500.0, 2000.0
+LINE_TILE, SHAPE_TILE = 500.0, 500.0
 #: Borders reach this share of their length beyond their ends, so that a line through a vertex is always cut.
 SLACK = 1e-9
 
@@ -75,14 +74,42 @@ def bits_between_borders(lines: DataFrame, borders: DataFrame, kind: str) -> Dat
         (F.hypot(dx, dy) * (F.col("e.b") - F.col("e.a")) * F.col("times")).alias("weight"))
 
 
+def edges(ring: Column) -> Column:
+    """The straight pieces (x1, y1, x2, y2) of a closed ring."""
+    pair = lambda v, w: F.struct(v["x"].alias("x1"), v["y"].alias("y1"), w["x"].alias("x2"), w["y"].alias("y2"))
+    return F.zip_with(F.slice(ring, F.lit(1), F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, F.lit(2), F.greatest(F.size(ring) - 1, F.lit(0))), pair)
+
+
+def _inside(parts: Column, x: Column, y: Column) -> Column:
+    """Whether an eastward ray from the point shows it in a part's outer ring and in none of its holes, rings given as edges."""
+    def odd(ring: Column) -> Column:
+        def crossed(e: Column) -> Column:
+            return F.when((e["y1"] > y) != (e["y2"] > y), x < e["x2"] + (e["x1"] - e["x2"]) * (y - e["y2"]) / (e["y1"] - e["y2"])).otherwise(False)
+        return F.aggregate(ring, F.lit(False), lambda a, e: a != crossed(e))
+
+    return F.exists(parts, lambda part: odd(F.get(part, F.lit(0))) & ~F.exists(F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))), odd))
+
+
+def shapes_on_tiles(shapes: DataFrame, key: str) -> DataFrame:
+    """Closed shapes once for every tile (tx, ty) around them, with only the edges that eastward rays from that tile can meet."""
+    flat = F.flatten(F.flatten("coords"))
+    span = lambda axis: F.sequence(*(F.floor(f(F.transform(flat, lambda v: v[axis])) / SHAPE_TILE) for f in (F.array_min, F.array_max)))
+    each_ring = lambda parts, f: F.transform(parts, lambda part: F.transform(part, f))
+    south, west = F.col("ty") * SHAPE_TILE, F.col("tx") * SHAPE_TILE
+    # A metre to spare, as a point's tile is found by a division.
+    level = lambda e: (F.greatest(e["y1"], e["y2"]) >= south - 1) & (F.least(e["y1"], e["y2"]) <= south + SHAPE_TILE + 1)
+    ahead = lambda e: F.greatest(e["x1"], e["x2"]) >= west - 1
+    rows = (shapes.where(F.size(flat) > 0).select(key, each_ring(F.col("coords"), edges).alias("parts"), span("x").alias("columns"), span("y").alias("rows"))
+            .select(key, "parts", "columns", F.explode("rows").alias("ty"))
+            .withColumn("parts", each_ring(F.col("parts"), lambda ring: F.filter(ring, level))))
+    return rows.select(key, "parts", "ty", F.explode("columns").alias("tx")).withColumn("parts", each_ring(F.col("parts"), lambda ring: F.filter(ring, ahead)))
+
+
 def sums_inside(shapes: DataFrame, points: DataFrame, key: str, kinds: list[str]) -> DataFrame:
     """Per shape with closed rings, the summed weight of the points (kind, x, y, weight) inside, a column per kind."""
-    flat = F.flatten(F.flatten("coords"))
-    span = lambda axis: F.explode(F.sequence(*(F.floor(f(F.transform(flat, lambda v: v[axis])) / SHAPE_TILE) for f in (F.array_min, F.array_max))))
-    areas = shapes.where(F.size(flat) > 0).select(key, "coords", span("x").alias("tx")).select("*", span("y").alias("ty"))
     tile = lambda c: F.floor(F.col(c) / SHAPE_TILE)
     placed = points.groupBy("kind", "x", "y").agg(F.sum("weight").alias("weight")).withColumns({"tx": tile("x"), "ty": tile("y")})
-    inside = areas.join(placed, ["tx", "ty"]).where(contains(F.col("coords"), F.col("x"), F.col("y")))
+    inside = shapes_on_tiles(shapes, key).join(placed, ["tx", "ty"]).where(_inside(F.col("parts"), F.col("x"), F.col("y")))
     return inside.groupBy(key).agg(*(F.sum(F.when(F.col("kind") == k, F.col("weight")).otherwise(0.0)).alias(k) for k in kinds))
 
 

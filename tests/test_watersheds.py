@@ -89,3 +89,11 @@ def test_lengths_equal_a_walk_along_every_line(spark, medium_folder):
                     if any(inside(x, y, part[0]) and not any(inside(x, y, h) for h in part[1:]) for part in rings[key]):
                         total += (t - s) * math.hypot(q[0] - p[0], q[1] - p[1])
         assert found[key] == pytest.approx(total / 1000, abs=1e-6), key
+
+
+def test_tiles_hold_only_the_edges_near_them(spark):
+    n = 2000
+    circle = ring(*((5000 * math.cos(2 * math.pi * i / n), 5000 * math.sin(2 * math.pi * i / n)) for i in range(n)))
+    shapes = spark.createDataFrame([(1, [[circle]])], f"subbasin_id long, {COORDS}").withColumn("coords", watersheds.closed_rings(F.col("coords")))
+    sizes = watersheds.shapes_on_tiles(shapes, "subbasin_id").select(F.size(F.flatten(F.flatten("parts"))).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < n / 4
