@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseclock.llm import words
+from caseclock.llm.membership import rows_without
 from caseclock.llm.storage import stored
 from caseclock.operators.components import components
 
@@ -204,6 +205,17 @@ def _probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.where("id is not null").select("id", "text", slot.alias("s")).mapInArrow(search, "id long, text string")
 
 
+def _needed_groups(met: DataFrame) -> DataFrame:
+    """The groups (home, id, n) in which a document has to be compared, of those that it shares `c` shingles with.
+
+    Similar sets meet in at least `least_shared` shingles of the larger one. Each of the two may leave its
+    smallest groups while these hold less than half of that, and both still meet in another group.
+    """
+    own = Window.partitionBy("id", "n")
+    return (met.withColumn("all", F.sum("c").over(own)).withColumn("upto", F.sum("c").over(own.orderBy("c", "home").rowsBetween(Window.unboundedPreceding, 0)))
+            .where((F.col("all") >= least_shared(F.col("n"))) & (2 * F.col("upto") >= least_shared(F.col("n")))).select("home", "id", "n"))
+
+
 def _links_in_group(p: JoinParameters):
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -226,13 +238,13 @@ def similar_documents(docs: DataFrame, p: JoinParameters = JoinParameters(), tex
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(_signatures(rows, _common_shingles(rows, rows.count(), p), p), "shingle-signatures")
-    classes = stored(signed.where("n > 0 and id is not null").groupBy("n", "k1", "k2").agg(F.min("id").alias("rep")), "equal-sets")
-    heads = (signed.join(classes.withColumnRenamed("rep", "id"), ["id", "n", "k1", "k2"], "left_semi")
-             .select("id", "n", F.explode("head").alias("shingle")))
+    sets = signed.where("n > 0 and id is not null").withColumn("set", F.struct("id", "n", "k1", "k2"))
+    classes = stored(sets.groupBy("n", "k1", "k2").agg(F.min("id").alias("rep")), "equal-sets")
+    copies = stored(sets.drop("head").join(classes, ["n", "k1", "k2"]).where("id != rep").select("set"), "copied-sets")
+    heads = rows_without(sets, copies, "set").select("id", "n", F.explode("head").alias("shingle"))
     shared = stored(heads.groupBy("shingle").agg(F.count("*").alias("c"), F.min("id").alias("home")).where("c > 1").select("shingle", "home"), "shared-shingles")
     met = stored(heads.join(shared, "shingle").groupBy("home", "id", "n").agg(F.count("*").alias("c")), "groups")
-    near = met.groupBy("id", "n").agg(F.sum("c").alias("c")).where(F.col("c") >= least_shared(F.col("n"))).select("id")
-    met = stored(met.join(near, "id").select("home", "id", "n"), "near-groups")
+    met = stored(_needed_groups(met), "near-groups")
     blocks = (met.groupBy("home").agg(F.ceil(F.sum(F.col("n") + 500) / p.block_shingles).alias("m"), F.count("*").alias("c"))
               .where("c > 1").drop("c"))
     dealt = (met.join(blocks, "home").withColumn("own", F.pmod(F.xxhash64("id"), "m"))

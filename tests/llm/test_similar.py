@@ -65,6 +65,12 @@ def test_components_match_every_pair(spark):
         assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_go_only_to_the_groups_they_need(spark):
+    met = [(1, 10, 200, 60), (2, 10, 200, 3), (3, 10, 200, 2), (4, 10, 200, 1), (1, 11, 200, 4), (1, 12, 8, 1), (2, 12, 8, 1)]
+    got = similar._needed_groups(spark.createDataFrame(met, "home long, id long, n long, c long"))
+    assert {(r["id"], r["home"]) for r in got.collect()} == {(10, 1), (10, 2), (12, 1), (12, 2)}
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (3, None)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
